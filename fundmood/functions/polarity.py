@@ -1,21 +1,19 @@
-"""Rule-based sentiment of a short text, as array expressions over its tokens.
+"""Rule-based sentiment of a short text, as Spark SQL over arrays of its tokens.
 
 The rules cover capitals, degree words, negation, contrast and punctuation, after Hutto and
 Gilbert, "A Parsimonious Rule-based Model for Sentiment Analysis of Social Media Text" (2014).
 They run inside the row, so scoring needs neither a shuffle nor a Python worker.
+
+The expressions here refer to ``text`` and to three aligned arrays: its ``tokens``, their
+lower-cased ``keys``, and their ``entries`` in the lexicon, null where there is none.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import NamedTuple
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import string
 
-from fundmood.functions.arrays import bind
-from fundmood.functions.measures import round_half_even
-from fundmood.functions.text import SPACE_CLASS, or_empty
+from fundmood.functions.sql_text import let, quoted
+from fundmood.functions.text import SPACE_CLASS
 
 # The strengths of the rules.
 CAPITALS_SHIFT = 0.733
@@ -27,102 +25,81 @@ EXCLAMATION_SHIFT, MAX_EXCLAMATIONS = 0.292, 4
 QUESTION_SHIFT, MANY_QUESTIONS_SHIFT = 0.18, 0.96
 SQUASH = 15
 
-CONTRAST_WORD = "but"
-
 # What the lexicon says about a token: a word has a valence, any other kind is a modifier.
 ENTRY_TYPE = "struct<valence: double, modifier: string>"
 
+# The tokens that can modify a word, nearest first.
+LOOK_BACK = "array({})".format(
+    ", ".join(f"({n} AS distance, {w}D AS weight)" for n, w in enumerate(DISTANCE_WEIGHTS, 1))
+)
+
 # A token is a run without white space. Its core is the part between the outer punctuation,
 # if that has three characters or more; shorter tokens stay whole, which keeps emoticons.
 _ANY = f"[^{SPACE_CLASS}]"
 _EDGE = rf"[^\p{{Punct}}{SPACE_CLASS}]"
 _CORE = f"{_EDGE}{_ANY}+{_EDGE}"
-_TOKEN = rf"(?:\p{{Punct}}++(?={_CORE}))?({_CORE}|{_ANY}+){_ANY}*"
-
-
-class Sentence(NamedTuple):
-    """A text with three aligned arrays: its tokens, their lower case and their entries."""
-
-    text: Column
-    tokens: Column
-    keys: Column
-    entries: Column
+_PLAIN = f"[{string.ascii_letters}]++(?![^ ])"  # a shortcut for the commonest case
+_TOKEN = quoted(rf"(?:\p{{Punct}}++(?={_CORE}))?({_PLAIN}|{_CORE}|{_ANY}+){_ANY}*+ ?")
+_IN_CAPITALS = quoted(r"\A(?=\P{Ll}*+\z)\P{Lu}*+\p{Lu}")
 
 
-WordRule = Callable[[Sentence, Column, Column], Column]
-
-
-def tokenize(text: Column | str) -> Column:
+def tokens_of(text: str) -> str:
     """The text's tokens without outer ASCII punctuation, in their original case."""
-    return F.regexp_extract_all(or_empty(text), F.lit(_TOKEN), 1)
+    return f"regexp_extract_all({text}, {_TOKEN}, 1)"
 
 
-def outward(value: Column, shift: Column) -> Column:
+def outward(value: str, shift: str) -> str:
     """The value moved away from zero, or towards and past it for a negative shift."""
-    return value + F.signum(value) * shift
-
-
-def is_stressed(sentence: Sentence, place: Column) -> Column:
-    """Whether a token is in capitals while the text as a whole is not."""
-
-    def in_capitals(token: Column) -> Column:
-        return F.rlike(token, F.lit(r"\A(?=\P{Ll}*+\z)\P{Lu}*+\p{Lu}"))
-
-    return in_capitals(F.get(sentence.tokens, place)) & ~F.forall(sentence.tokens, in_capitals)
-
-
-def word_in_context(sentence: Sentence, valence: Column, place: Column) -> Column:
-    """A word's valence after capitals and the three tokens before it, nearest first."""
-
-    def modify(value: Column, distance: Column) -> Column:
-        modifier = F.get(sentence.entries, place - distance)["modifier"]
-        shift = F.element_at(F.lit([DEGREE_SHIFT * w for w in DISTANCE_WEIGHTS]), distance)
-        return (
-            F.when(F.isnull(modifier), value)
-            .when(modifier == "booster", outward(value, shift))
-            .when(modifier == "dampener", outward(value, -shift))
-            .otherwise(value * NEGATION_FACTOR)
-        )
-
-    stress = F.when(is_stressed(sentence, place), CAPITALS_SHIFT).otherwise(0.0)
-    distances = F.lit(list(range(1, len(DISTANCE_WEIGHTS) + 1)))
-    return F.aggregate(distances, outward(valence, stress), modify)
-
-
-def compound_score(sentence: Sentence, word_rule: WordRule = word_in_context) -> Column:
-    """The sentence's score from -1 to 1, to four places, as a 32-bit float."""
-
-    def word_values(contrast: Column) -> Column:
-        def value(entry: Column, place: Column) -> Column:
-            valence = entry["valence"]
-            weighted = word_rule(sentence, valence, place) * _contrast_weight(place, contrast)
-            return F.when(F.isnull(valence), 0.0).otherwise(weighted)
-
-        return F.transform(sentence.entries, value)
-
-    def finish(total: Column) -> Column:
-        settled = round_half_even(total, 9)
-        emphasised = outward(settled, _punctuation_shift(sentence.text))
-        squashed = bind(emphasised, lambda s: s / F.sqrt(s * s + SQUASH))
-        return F.when(settled == 0, 0.0).otherwise(round_half_even(squashed, 4))
-
-    values = bind(F.array_position(sentence.keys, CONTRAST_WORD) - 1, word_values)
-    return F.aggregate(values, F.lit(0.0), lambda total, v: total + v, finish).cast("float")
-
-
-def _contrast_weight(place: Column, contrast: Column) -> Column:
-    unaffected = (contrast < 0) | (place == contrast)
-    return F.when(unaffected, 1.0).when(place < contrast, BEFORE_CONTRAST).otherwise(AFTER_CONTRAST)
-
-
-def _punctuation_shift(text: Column) -> Column:
-    def marks(mark: str) -> Column:
-        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
-
-    questions = marks("?")
-    asking = (
-        F.when(questions < 2, 0.0)
-        .when(questions <= 3, questions * QUESTION_SHIFT)
-        .otherwise(MANY_QUESTIONS_SHIFT)
+    return f"({value} + signum({value}) * ({shift}))"
+
+
+def stress(place: str) -> str:
+    """The shift for a token in capitals, unless the whole text is."""
+    return f"""if(
+        mixed_case AND tokens[{place}] != keys[{place}] AND tokens[{place}] RLIKE {_IN_CAPITALS},
+        {CAPITALS_SHIFT}D, 0D
+    )"""
+
+
+# The value of the word with this ``entry`` at this ``place``.
+WORD_IN_CONTEXT = f"""aggregate(
+    {LOOK_BACK},
+    {outward("entry.valence", stress("place"))},
+    (value, back) -> CASE get(entries, place - back.distance).modifier
+        WHEN 'booster' THEN {outward("value", f"{DEGREE_SHIFT}D * back.weight")}
+        WHEN 'dampener' THEN {outward("value", f"-{DEGREE_SHIFT}D * back.weight")}
+        WHEN 'negator' THEN value * {NEGATION_FACTOR}D
+        ELSE value
+    END
+)"""
+
+_CONTRAST_WEIGHT = f"""CASE
+    WHEN turn < 0 OR place = turn THEN 1D
+    WHEN place < turn THEN {BEFORE_CONTRAST}D
+    ELSE {AFTER_CONTRAST}D
+END"""
+
+_COUNT_OF = "if(contains(text, '{mark}'), length(text) - length(replace(text, '{mark}')), 0)"
+_PUNCTUATION_SHIFT = let(
+    f"""least(cries, {MAX_EXCLAMATIONS}) * {EXCLAMATION_SHIFT}D + CASE
+        WHEN questions < 2 THEN 0D
+        WHEN questions <= 3 THEN questions * {QUESTION_SHIFT}D
+        ELSE {MANY_QUESTIONS_SHIFT}D
+    END""",
+    cries=_COUNT_OF.format(mark="!"),
+    questions=_COUNT_OF.format(mark="?"),
+)
+
+
+def compound_score(word_rule: str = WORD_IN_CONTEXT) -> str:
+    """The text's score from -1 to 1, to four places, as a 32-bit float."""
+    values = f"""transform(
+        entries, (entry, place) -> if(entry.valence IS NULL, 0D, {word_rule} * {_CONTRAST_WEIGHT})
+    )"""
+    return let(
+        f"float(rint(strength / sqrt(strength * strength + {SQUASH}) * 1e4) / 1e4 + 0D)",
+        mixed_case=f"NOT forall(tokens, token -> token RLIKE {_IN_CAPITALS})",
+        turn="array_position(keys, 'but') - 1",
+        total=f"rint(aggregate({values}, 0D, (so_far, value) -> so_far + value) * 1e9) / 1e9",
+        strength=f"if(total = 0, 0D, {outward('total', _PUNCTUATION_SHIFT)})",
     )
-    return F.least(marks("!"), F.lit(MAX_EXCLAMATIONS)) * EXCLAMATION_SHIFT + asking

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fundmood.functions.text import contains_any, or_empty
+from fundmood.functions.sql_text import contains_any, identifier, quoted
 
 
 @dataclass(frozen=True)
@@ -35,15 +35,15 @@ class Taxonomy:
 
     def text(self) -> Column:
         """The text that is searched: the fields joined by single spaces, lower-cased."""
-        return F.lower(F.concat_ws(" ", *map(or_empty, self.fields)))
+        return F.expr(self._text_sql())
 
     def sector(self) -> Column:
         """The first sector with a keyword in the row's text, else the fallback."""
-        text = self.text()
-        cases = F.when(F.lit(False), self.fallback)
-        for sector, keywords in self.deciding_keywords().items():
-            cases = cases.when(contains_any(text, keywords), sector)
-        return cases.otherwise(self.fallback)
+        cases = (
+            f"WHEN {contains_any(self._text_sql(), keywords)} THEN {quoted(sector)}"
+            for sector, keywords in self.deciding_keywords().items()
+        )
+        return F.expr(f"CASE {' '.join(cases)} ELSE {quoted(self.fallback)} END")
 
     def deciding_keywords(self) -> dict[str, list[str]]:
         """The keywords worth searching for.
@@ -61,6 +61,10 @@ class Taxonomy:
             earlier.update(keywords)
         return deciding
 
+    def _text_sql(self) -> str:
+        fields = (f"coalesce({identifier(name)}, '')" for name in self.fields)
+        return "lower(" + " || ' ' || ".join(fields) + ")"
+
 
 # The seven broad sectors given at ingest, and their keywords.
 BROAD = Taxonomy.from_text(

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,11 +30,6 @@ def full_text(title: Column | str, description: Column | str) -> Column:
     return F.concat(or_empty(title), F.lit(" "), or_empty(description))
 
 
-def contains_any(text: Column, keywords: Iterable[str]) -> Column:
-    """Whether any keyword is a substring of the text."""
-    return reduce(operator.or_, (text.contains(keyword) for keyword in keywords), F.lit(False))
-
-
 def words(text: Column | str) -> Column:
     """The longest runs of letters and digits in the lower-cased text, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundmood.functions.arrays import as_rows
 from fundmood.functions.measures import LABELS
-from fundmood.functions.polarity import tokenize
+from fundmood.functions.polarity import tokens_of
 from fundmood.operators.lookup import Lookup
 from fundmood.operators.ranks import top_per_group
 from fundmood.operators.sectors import tag_title_sector
@@ -50,7 +50,7 @@ def sentiment_drivers(headlines: DataFrame, lexicon: DataFrame, k: int = 10) ->
     tokens = (
         tag_title_sector(headlines)
         .withColumn("row_hash", F.xxhash64("fetch_id", "pos"))
-        .select("sector", "row_hash", F.explode(tokenize("title")).alias("token"))
+        .select("sector", "row_hash", F.explode(F.expr(tokens_of("title"))).alias("token"))
         .withColumn("token", F.lower("token"))
     )
     weight = F.col("weight")

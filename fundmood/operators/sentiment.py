@@ -3,22 +3,16 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from fundmood.functions.arrays import bind
+from fundmood.functions.idioms import spell_out_emoji, word_with_idioms
 from fundmood.functions.measures import SCORE_THRESHOLD, sentiment_label
-from fundmood.functions.polarity import (
-    ENTRY_TYPE,
-    Sentence,
-    WordRule,
-    compound_score,
-    tokenize,
-    word_in_context,
-)
+from fundmood.functions.polarity import ENTRY_TYPE, WORD_IN_CONTEXT, compound_score, tokens_of
+from fundmood.functions.sql_text import identifier, let, quoted
 from fundmood.functions.text import fingerprint, or_empty
 from fundmood.functions.times import clock, format_time
 from fundmood.operators.lookup import Lookup
@@ -28,12 +22,14 @@ from fundmood.schemas import SCORED_COLUMNS
 # A lexicon of up to this many tokens travels with the tasks; a larger one is joined.
 MAX_INLINE_TOKENS = 100_000
 
+_TOKENIZED = {"tokens": tokens_of("text"), "keys": "transform(tokens, token -> lower(token))"}
+
 
 def score_sentiment(
     df: DataFrame,
     lexicon: DataFrame,
     text_col: str = "title",
-    word_rule: WordRule = word_in_context,
+    word_rule: str = WORD_IN_CONTEXT,
     max_inline_tokens: int = MAX_INLINE_TOKENS,
 ) -> DataFrame:
     """Add ``sentiment_score`` to every row; a null or empty text scores 0.
@@ -50,10 +46,16 @@ def score_sentiment(
     )
     head = entries.withColumn("code", F.hash("token")).take(max_inline_tokens + 1)
     if len(head) <= max_inline_tokens:
-        return _score_in_place(df, _hash_table(head), F.col(text_col), word_rule)
+        return _score_in_place(df, head, text_col, word_rule)
     if df.isStreaming:
         raise ValueError(f"score inside foreachBatch with more than {max_inline_tokens} tokens")
-    return _score_by_join(df, entries, F.col(text_col), word_rule)
+    return _score_by_join(df, entries, text_col, word_rule)
+
+
+def score_with_full_rules(df: DataFrame, lexicon: DataFrame, text_col: str = "title") -> DataFrame:
+    """Like ``score_sentiment``, but also reading idioms, special words and emoji."""
+    spelled = df.withColumn("spelled_out", spell_out_emoji(text_col))
+    return score_sentiment(spelled, lexicon, "spelled_out", word_with_idioms()).drop("spelled_out")
 
 
 def label_sentiment(scored: DataFrame, threshold: float = SCORE_THRESHOLD) -> DataFrame:
@@ -84,67 +86,44 @@ def enrich_headlines(
     return project_sentiment(stamp_job_time(classify_titles(headlines, lexicon), at), keep)
 
 
-def _hash_table(entries: Sequence[Row]) -> Callable[[Column], Column]:
-    """A constant-time lookup. Spark searches a map key by key, so each holds only a few."""
+def _score_in_place(
+    df: DataFrame, entries: Sequence[Row], text_col: str, word_rule: str
+) -> DataFrame:
+    # Spark searches a map key by key, so the tokens are hashed into many maps of about two.
     buckets = [{} for _ in range(len(entries) // 2 + 1)]
     for token, valence, modifier, code in entries:
         entry = {"modifier": modifier} if modifier else {"valence": valence}
         buckets[code % len(buckets)][token] = entry
-    table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, {ENTRY_TYPE}>>")
-    return lambda key: F.try_element_at(F.get(table, F.pmod(F.hash(key), len(buckets))), key)
-
-
-def _score_in_place(
-    df: DataFrame, look_up: Callable[[Column], Column], text: Column, word_rule: WordRule
-) -> DataFrame:
-    def score(tokens: Column) -> Column:
-        return bind(
-            _lower_all(tokens),
-            lambda keys: bind(
-                F.transform(keys, look_up),
-                lambda entries: compound_score(Sentence(text, tokens, keys, entries), word_rule),
-            ),
-        )
-
+    table = f"from_json({quoted(json.dumps(buckets))}, 'array<map<string, {ENTRY_TYPE}>>')"
+    score = let(
+        compound_score(word_rule),
+        text=f"coalesce({identifier(text_col)}, '')",
+        **_TOKENIZED,
+        entries=f"transform(keys, key -> {table}[pmod(hash(key), {len(buckets)})][key])",
+    )
     # As the output of a generator, the score is never copied into later filters and recomputed.
-    return df.withColumn("sentiment_score", F.explode(F.transform(F.array(tokenize(text)), score)))
+    return df.withColumn("sentiment_score", F.expr(f"explode(array({score}))"))
 
 
-def _score_by_join(
-    df: DataFrame, entries: DataFrame, text: Column, word_rule: WordRule
-) -> DataFrame:
+def _score_by_join(df: DataFrame, entries: DataFrame, text_col: str, word_rule: str) -> DataFrame:
     """Score each distinct text once, joining its tokens with a lexicon of any size."""
-    texts = df.select(or_empty(text).alias("text")).distinct()
-    texts = texts.select(
-        fingerprint("text").alias("text_id"), "text", tokenize("text").alias("tokens")
-    )
-    tokens = texts.select("text_id", F.posexplode(_lower_all("tokens")).alias("place", "token"))
+    texts = df.select(or_empty(text_col).alias("text")).distinct()
+    texts = texts.withColumn("text_id", fingerprint("text"))
+    keys = F.posexplode(F.expr(let("keys", **_TOKENIZED))).alias("place", "token")
     placed_entry = F.struct("place", F.struct("valence", "modifier"))
     known = (
         Lookup(entries, "token")
-        .join_onto(tokens, spread_by="text_id")
+        .join_onto(texts.select("text_id", keys), spread_by="text_id")
         .groupBy("text_id")
         .agg(F.map_from_entries(F.collect_list(placed_entry)).alias("known"))
     )
-
-    def score(aligned: Column) -> Column:
-        sentence = Sentence(F.col("text"), F.col("tokens"), F.col("keys"), aligned)
-        return compound_score(sentence, word_rule)
-
-    in_order = F.transform("tokens", lambda _, place: F.try_element_at("known", place))
-    scores = (
-        texts.join(known, "text_id")
-        .withColumn("keys", _lower_all("tokens"))
-        .select("text_id", bind(in_order, score).alias("text_score"))
-    )
-    rows = df.withColumn("text_id", fingerprint(or_empty(text)))
+    in_order = "transform(keys, (key, place) -> known[place])"
+    score = F.expr(let(compound_score(word_rule), **_TOKENIZED, entries=in_order))
+    scores = texts.join(known, "text_id").select("text_id", score.alias("text_score"))
+    rows = df.withColumn("text_id", fingerprint(or_empty(text_col)))
     return (
         Lookup(scores, "text_id")
         .join_onto(rows, spread_by=F.struct(*df.columns), how="left")
         .withColumn("sentiment_score", F.coalesce("text_score", F.lit(0.0).cast("float")))
         .drop("text_id", "text_score")
     )
-
-
-def _lower_all(tokens: Column | str) -> Column:
-    return F.transform(tokens, lambda token: F.lower(token))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmood.operators import lexicon, macro, mood, outlets, timeline, titles
+from fundmood.operators.sentiment import score_with_full_rules
 from fundmood.plans.inputs import Inputs
 
 
@@ -13,6 +14,12 @@ def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).scored.select("fetch_id", "pos", "title", "sentiment_score")
 
 
+def score_sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every headline's score with idioms, special words and emoji, by the folder's lexicon."""
+    data = Inputs(spark, data_dir)
+    return score_with_full_rules(data.texts.select("fetch_id", "pos", "title"), data.lexicon)
+
+
 def label_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every headline's label beside its score."""
     scored = Inputs(spark, data_dir).scored

@@ -14,15 +14,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_files(
+    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that a folder has and gains, with the schema of a standard table."""
+    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(TABLES[name]).options(**limits).parquet(path)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """One of the standard tables as a stream of the files it has and those it gains."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """One of the standard tables as a stream."""
     # A file stream takes a single file only through a pattern.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return stream_files(spark, f"{data_dir}/{{{name}.parquet}}", name, files_per_batch)
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:

@@ -10,7 +10,8 @@ import pytest
 from fundmood.operators.lookup import BROADCAST_SETTING
 from fundmood.schemas import TABLES
 from fundmood.session import build_session, temporary_settings
-from tests.support import LEXICON
+from tests.awkward_rows import copy_with_awkward_rows
+from tests.support import LEXICON, add_file
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,20 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, sample_dir, spark) -> str:
+    """The sample tables, each with one more file of awkward rows."""
+    return copy_with_awkward_rows(Path(sample_dir), tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory, spark) -> str:
+    data_dir = tmp_path_factory.mktemp("empty")
+    for table in TABLES:
+        add_file(data_dir, table, [])
+    return str(data_dir)
+
+
 @pytest.fixture(scope="session")
 def lexicon(spark):
     return spark.createDataFrame(LEXICON, TABLES["sentiment_lexicon"]).cache()
