@@ -30,6 +30,11 @@ def full_text(title: Column | str, description: Column | str) -> Column:
     return F.concat(or_empty(title), F.lit(" "), or_empty(description))
 
 
+def enclose(opening: str, text: Column | str, closing: str) -> Column:
+    """The text between two constants; null stays null."""
+    return F.concat(F.lit(opening), text, F.lit(closing))
+
+
 def words(text: Column | str) -> Column:
     """The longest runs of letters and digits in the lower-cased text, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)

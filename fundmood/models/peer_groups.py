@@ -37,7 +37,10 @@ def _assign(records: DataFrame, k: int, seed: int) -> DataFrame:
     profiles = checkpoint(records.groupBy("profile").count().withColumn("features", features))
     if profiles.isEmpty():
         return records.withColumn("cluster_no", F.lit(0))
-    model = KMeans(k=k, seed=seed, weightCol="count", predictionCol="cluster_no", tol=0.01)
+    # The default block solver fails when it starts from fewer than k centres.
+    model = KMeans(
+        k=k, seed=seed, tol=0.01, solver="row", weightCol="count", predictionCol="cluster_no"
+    )
     return model.fit(profiles).transform(records.withColumn("features", features))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmood.functions.arrays import bind
+from fundmood.functions.text import enclose
 from fundmood.schemas import RESPONSE_BODY
 
 _ENVELOPE = f"response {RESPONSE_BODY}, complete boolean, unparsed string"
@@ -29,7 +30,7 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
 def parse_response(body: Column | str) -> Column:
     """The decoded body; null unless the text is exactly one complete JSON object."""
     # The decoder stops after the first value. Inside an envelope, trailing text is an error too.
-    enveloped = F.concat(F.lit('{"response":'), body, F.lit(',"complete":true}'))
+    enveloped = enclose('{"response":', body, ',"complete":true}')
     return bind(
         F.from_json(enveloped, _ENVELOPE, _STRICT_JSON),
         lambda parsed: F.when(parsed["complete"] & parsed["unparsed"].isNull(), parsed["response"]),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmood.schemas import AMOUNT_COLUMNS, SCORED_COLUMNS, TABLES
+from fundmood.sources.files import file_stream_reader
 from fundmood.sources.published import Published
 
 
@@ -18,8 +19,7 @@ def stream_files(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that a folder has and gains, with the schema of a standard table."""
-    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(TABLES[name]).options(**limits).parquet(path)
+    return file_stream_reader(spark, files_per_batch).schema(TABLES[name]).parquet(path)
 
 
 def stream_table(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fundmood.schemas import TABLES
+from fundmood.schemas import FUNDING_COLUMNS, TABLES
 
 LEXICON = [
     ("good", "word", 2.0),
@@ -60,6 +61,26 @@ def headline(title: str | None, pos: int = 0, **fields: object) -> dict:
     return {**defaults, "pos": pos, "title": title, **fields}
 
 
+def response(fetch_id: int, *titles: str) -> tuple:
+    return fetch_id, utc(2024, 2, 1), json.dumps({"articles": [{"title": t} for t in titles]})
+
+
+def delivery(delivery_id: int, day: int, *lines: str | None) -> list[tuple]:
+    """The rows of one CSV file, delivered on a day of January."""
+    numbered = enumerate([",".join(FUNDING_COLUMNS), *lines], start=1)
+    return [(delivery_id, line_no, utc(2024, 1, day), line) for line_no, line in numbered]
+
+
+def contents(folder: Path) -> dict[str, bytes]:
+    files = (path for path in folder.rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.read_bytes() for path in files}
+
+
+def fail(*_: object) -> None:
+    """Stands in for a step at which a job is stopped."""
+    raise InterruptedError("stopped by the test")
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows in the order delivered, with times as zoneless UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -99,7 +120,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
             if path.exists():
                 pattern = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(
