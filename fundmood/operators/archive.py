@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fundmood.functions.text import full_text, or_empty
 from fundmood.functions.times import parse_instant, refresh_slot
 from fundmood.operators.ranks import top_per_group
+from fundmood.sources.scratch import checkpoint
 
 # What a fetch asks the service for.
 SEARCH_TERMS = ("startup", "funding", "venture", "capital", "investor", "series")
@@ -61,19 +62,12 @@ def latest_articles(
         .withColumn("fetch_time", refresh_slot("published_time", slots_ahead=1))
     )
     newest_first = [F.desc("published_time"), "article_id"]
-    slots = (
-        top_per_group(dated, ["fetch_time"], newest_first, page_size, "slot_rank")
-        .groupBy("fetch_time")
-        .agg(F.collect_list(F.struct("slot_rank", "article_id", "published_time")).alias("newest"))
-    )
-    # One row per slot of the calendar, however large the archive is.
-    ends = slots.select(
-        "fetch_time", F.sum(F.size("newest")).over(Window.orderBy("fetch_time")).alias("end")
-    )
-    numbered = (
-        slots.join(ends, "fetch_time")
-        .select("end", F.inline_outer("newest"))
-        .withColumn("serial", F.col("end") - F.col("slot_rank"))
+    newest = checkpoint(top_per_group(dated, ["fetch_time"], newest_first, page_size, "slot_rank"))
+    # This window has one row per slot of the calendar, however large the archive is.
+    end = F.sum("count").over(Window.orderBy("fetch_time")).alias("end")
+    ends = newest.groupBy("fetch_time").count().select("fetch_time", end)
+    numbered = newest.join(ends, "fetch_time").select(
+        (F.col("end") - F.col("slot_rank")).alias("serial"), "article_id", "published_time"
     )
     places = ends.withColumn(
         "page_rank", F.explode(F.sequence(F.lit(1), F.lit(page_size)))

@@ -9,10 +9,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundmood.functions.text import fingerprint
 from fundmood.operators.lookup import Lookup
 from fundmood.operators.mentions import NameIndex, with_name_key
 from fundmood.sources.scratch import checkpoint
@@ -23,7 +22,7 @@ TOLERANCE = 0.001
 # A startup's memberships are spread over as many join keys as keep each below this size.
 MEMBERSHIPS_PER_KEY = 50_000
 
-_STEPS_PER_CYCLE = 8
+_MAX_CYCLE_STEPS = 8
 _MAX_CYCLES = 40
 
 
@@ -48,29 +47,27 @@ def rank_casts(
     memberships_per_key: int = MEMBERSHIPS_PER_KEY,
 ) -> DataFrame:
     """Rank the ``members`` of distinct, weighted casts to within a relative ``tolerance``."""
-    memberships = checkpoint(
-        casts.withColumns(
-            {"cast_id": fingerprint(F.to_json("members")), "others": F.size("members") - 1}
-        ).select("cast_id", "weight", "others", F.explode("members").alias("name_key"))
+    serial = F.monotonically_increasing_id()
+    named = checkpoint(
+        casts.withColumns({"cast_id": serial, "others": F.size("members") - 1}).select(
+            "cast_id", "weight", "others", F.explode("members").alias("name_key")
+        )
     )
     signature = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "cast_id")) for seed in range(2)))
-    startups = Lookup(
-        memberships.groupBy("name_key").agg(
-            F.sum(F.col("weight") * F.col("others")).alias("total_weight"),
-            F.ceil(F.count("*") / memberships_per_key).alias("salts"),
-            signature.alias("signature"),
-        ),
-        "name_key",
+    totals = named.groupBy("name_key").agg(
+        F.sum(F.col("weight") * F.col("others")).alias("total_weight"),
+        F.ceil(F.count("*") / memberships_per_key).alias("salts"),
+        signature.alias("signature"),
     )
+    startups = Lookup(totals.withColumn("startup_id", serial), "name_key")
     memberships = checkpoint(
-        startups.join_onto(memberships, spread_by="cast_id").withColumn(
-            "salt", F.pmod(F.xxhash64("cast_id"), F.col("salts"))
-        )
+        startups.join_onto(named, spread_by="cast_id")
+        .withColumn("salt", F.pmod(F.xxhash64("cast_id"), F.col("salts")))
+        .drop("name_key", "others")
     )
-    attention = _solve(startups.table, memberships, damping, tolerance)
     return (
         startups.table.join(_partner_counts(memberships), "signature")
-        .join(attention, "name_key")
+        .join(_solve(startups.table, memberships, damping, tolerance), "startup_id")
         .select("name_key", "partner_count", "total_weight", "attention")
     )
 
@@ -102,36 +99,46 @@ def _solve(
     """Iterate until the residual proves that every value is within the tolerance.
 
     The graph is undirected, so Chebyshev step sizes apply; they need about a third of the
-    steps of plain power iteration. A residual below ``tolerance * (1 - damping)`` everywhere
-    bounds every relative error by ``tolerance``.
+    steps of plain power iteration. Lineage is cut after each cycle of steps.
     """
-    angles = (math.pi * (step + 0.5) / _STEPS_PER_CYCLE for step in range(_STEPS_PER_CYCLE))
-    step_sizes = [1 / (1 - damping * math.cos(angle)) for angle in angles]
     state = _with_residual(startups.withColumn("attention", F.lit(1.0)), memberships, damping)
+    steps = _MAX_CYCLE_STEPS
     for _ in range(_MAX_CYCLES):
-        for step_size in step_sizes:
+        for step in range(steps):
+            step_size = 1 / (1 - damping * math.cos(math.pi * (step + 0.5) / steps))
             moved = F.col("attention") + step_size * F.col("residual")
             state = _with_residual(state.withColumn("attention", moved), memberships, damping)
         state = checkpoint(state)
-        if state.where(F.abs("residual") > tolerance * (1 - damping)).isEmpty():
-            return state.select("name_key", "attention")
+        excess = _error_bound(state, damping) / tolerance
+        if excess <= 1:
+            return state.select("startup_id", "attention")
+        steps = min(_MAX_CYCLE_STEPS, math.ceil(math.acosh(excess) / math.acosh(1 / damping)) + 1)
     raise ArithmeticError(f"PageRank did not reach a tolerance of {tolerance}")
 
 
+def _error_bound(state: DataFrame, damping: float) -> float:
+    """A bound on the relative error of every startup's attention.
+
+    A residual of ``c`` everywhere would shift each value by ``c / (1 - damping)`` of itself, and
+    one of ``c * total_weight`` by ``c * total_weight / (1 - damping)``. The actual residual is
+    covered by a sum of the two, so that a hub's larger residual does not prolong the iteration.
+    """
+    weight = F.col("total_weight")
+    attention_per_weight = state.agg(F.min(F.abs("attention") / weight)).scalar()
+    cover = state.agg(F.max(F.abs("residual") / (1 + weight * attention_per_weight))).first()[0]
+    shift = (cover or 0.0) / (1 - damping)
+    return 2 * shift / (1 - shift) if shift < 0.5 else 4 * shift
+
+
 def _with_residual(state: DataFrame, memberships: DataFrame, damping: float) -> DataFrame:
     """Add how far each startup's attention is from what its partners give it."""
-    offers = state.selectExpr("name_key", "attention", "explode(sequence(0, salts - 1)) AS salt")
-    member = F.struct("name_key", "total_weight", "salts", "attention")
+    offers = state.selectExpr("startup_id", "attention", "explode(sequence(0, salts - 1)) AS salt")
     share = F.col("attention") / F.col("total_weight")
-    received = F.sum(F.col("weight") * (F.col("pool") - share))
+    from_others = F.sum(share).over(Window.partitionBy("cast_id")) - share
+    due = 1 - damping + damping * F.sum("received")
     return (
-        memberships.join(offers, ["name_key", "salt"])
-        .groupBy("cast_id", "weight")
-        .agg(F.collect_list(member).alias("members"), F.sum(share).alias("pool"))
-        .select("weight", "pool", F.inline_outer("members"))
-        .groupBy("name_key", "total_weight", "salts")
-        .agg(
-            F.max("attention").alias("attention"),
-            (1 - damping + damping * received - F.max("attention")).alias("residual"),
-        )
+        memberships.join(offers, ["startup_id", "salt"])
+        .withColumn("received", F.col("weight") * from_others)
+        .groupBy("startup_id", "total_weight", "salts")
+        .agg(F.max("attention").alias("attention"), (due - F.max("attention")).alias("residual"))
     )

@@ -12,8 +12,11 @@ from fundmood.sources.scratch import checkpoint
 BROADCAST_SETTING = "spark.fundmood.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
-# A key is hot above this share of the rows, so there are never more than a thousand.
+# A key is hot above this share of the rows, so there are never more than a thousand. They are
+# looked for in a sample: that decides only where rows are sent, never which rows are joined.
 _HOT_SHARE = 0.001
+_GLIMPSE_SHARE = 0.01
+
 _FIELD_BYTES = 16
 
 
@@ -30,22 +33,32 @@ class Lookup:
         limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.is_small = _size_in_bytes(self.table) <= limit
 
-    def join_onto(self, rows: DataFrame, spread_by: Column | str, how: str = "inner") -> DataFrame:
+    def join_onto(
+        self, rows: DataFrame, spread_by: Column | str | None, how: str = "inner"
+    ) -> DataFrame:
         """Join ``rows``, on the left, with the table.
 
-        ``spread_by`` must differ among the rows of one key. The salt is a hash of it and not a
-        random number, so that a retried task sends each row where it went before.
+        ``spread_by`` must differ among the rows of one key; ``None`` says that no key is hot.
+        The salt is a hash of it and not a random number, so that a retried task sends each row
+        where it went before.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
+        if spread_by is None:
+            return rows.join(self.table, self.keys, how)
 
         key_hash = F.xxhash64(*self.keys)
-        hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-        width = shuffle_width(rows.sparkSession)
-        salts = F.when(key_hash.isin(hot_hashes), width).otherwise(1)
-        salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
-        copied = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copied, [*self.keys, "salt"], how).drop("salt")
+        glimpse = rows.select(key_hash.alias("key")).sample(_GLIMPSE_SHARE, seed=0)
+        hot_hashes = glimpse.freqItems(["key"], _HOT_SHARE).first()[0]
+        is_hot = F.expr(f"key_hash IN ({', '.join(map(str, hot_hashes)) or 'NULL'})")
+        salts = F.when(is_hot, shuffle_width(rows.sparkSession)).otherwise(1)
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            return side.withColumn("key_hash", key_hash).withColumn("salt", salt).drop("key_hash")
+
+        dealt = salted(rows, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+        copied = salted(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return dealt.join(copied, [*self.keys, "salt"], how).drop("salt")
 
 
 def _size_in_bytes(table: DataFrame) -> int:

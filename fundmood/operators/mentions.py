@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundmood.functions.measures import correlation, net_index
@@ -10,9 +12,10 @@ from fundmood.functions.text import fingerprint, name_key, words
 from fundmood.operators.divergence import with_divergence
 from fundmood.operators.funding import country_rollup, funding_by_sector_country
 from fundmood.operators.lookup import Lookup
-from fundmood.operators.mood import label_counts
+from fundmood.operators.mood import COUNT_COLUMNS, label_counts
 from fundmood.operators.ranks import mean_rank, percent_rank, with_positions
 from fundmood.operators.sentiment import classify_titles
+from fundmood.sources.scratch import checkpoint
 
 
 class NameIndex:
@@ -21,34 +24,56 @@ class NameIndex:
     The first join asks of each word which lengths the names starting with it have. Only those
     few phrases are cut out and looked up, so the work does not grow with the number of names
     that share a first word, and names of any length are found.
+
+    ``titles`` is always a frame of distinct rows with a ``title``.
     """
 
     def __init__(self, names: DataFrame):
-        """``names`` has one row per ``name_key``; its other columns travel with each mention."""
+        """The other columns of ``names`` travel with each mention of its ``name_key``."""
         self._names = Lookup(names, "name_key")
         parts = F.split("name_key", " ")
-        shapes = self._names.table.select(parts[0].alias("word"), F.size(parts).alias("length"))
-        self._openings = Lookup(shapes.distinct(), "word")
-        self._longest = self._openings.table.agg(F.max("length")).first()[0] or 1
+        shapes = self._names.table.where(F.col("name_key") != "").select(
+            F.xxhash64(parts[0]).alias("opening"), F.size(parts).alias("length")
+        )
+        self._openings = Lookup(shapes.distinct(), "opening")
 
     def find(self, titles: DataFrame) -> DataFrame:
-        """One row per distinct input row and name in its ``title``, which becomes ``title_id``."""
-        # A shuffled word must not drag its whole title along. Unshuffled, the title is the
-        # better id, since the input's partitioning by title then serves the final distinct.
-        unshuffled = self._openings.is_small and self._names.is_small
-        title_id = F.col("title") if unshuffled else fingerprint("title")
-        carried = ["title_id", *(name for name in titles.columns if name != "title")]
-        ahead = F.slice("words", F.col("place") + 1, self._longest)
-        starts = (
-            titles.withColumns({"title_id": title_id, "words": words("title")})
-            .select("*", F.posexplode_outer("words").alias("place", "word"))
-            .select(*carried, "word", ahead.alias("ahead"))
-        )
-        phrase = F.array_join(F.slice("ahead", 1, F.col("length")), " ")
-        phrases = self._openings.join_onto(starts, spread_by="title_id").select(
-            *carried, phrase.alias("name_key")
-        )
-        return self._names.join_onto(phrases, spread_by="title_id").distinct()
+        """One row per input row and name in its title, which is replaced by a ``title_id``."""
+        phrases = self._phrases(titles)
+        if not self._names.is_small:
+            # A shuffled phrase must not drag its whole title along.
+            short_id = fingerprint(F.col("title_id").cast("string"))
+            phrases = checkpoint(phrases.withColumn("title_id", short_id))
+        return self._names.join_onto(phrases, spread_by="title_id")
+
+    def summarize(self, titles: DataFrame, *aggregates: Column, per: Sequence[str] = ()) -> DataFrame:
+        """Aggregates over the rows that mention each name.
+
+        They are taken before the names are joined, so a hot name is a single row by then.
+        """
+        summaries = self._phrases(titles).groupBy("name_key", *per).agg(*aggregates)
+        return self._names.join_onto(summaries, spread_by=None)
+
+    def _phrases(self, titles: DataFrame) -> DataFrame:
+        """Each row's distinct phrases that start like a name and are as long as it."""
+        each_word = F.posexplode_outer("words").alias("place", "word")
+        if self._openings.is_small:
+            # With the title as its own id, a partitioning by title also serves the distinct.
+            rows = titles.withColumns({"title_id": F.col("title"), "words": words("title")})
+            placed = self._with_lengths(rows.select("*", each_word))
+        else:
+            # Each word is shuffled as three numbers, and only the hits return to their titles.
+            numbered = checkpoint(titles.withColumn("title_id", F.monotonically_increasing_id()))
+            rows = numbered.withColumn("words", words("title"))
+            hits = self._with_lengths(rows.select("title_id", each_word))
+            placed = numbered.join(hits, "title_id").withColumn("words", words("title"))
+        phrase = F.array_join(F.slice("words", F.col("place") + 1, F.col("length")), " ")
+        carried = titles.drop("title").columns
+        return placed.select("title_id", *carried, phrase.alias("name_key")).distinct()
+
+    def _with_lengths(self, placed_words: DataFrame) -> DataFrame:
+        hashed = placed_words.withColumn("opening", F.xxhash64("word")).drop("word")
+        return self._openings.join_onto(hashed, spread_by="title_id")
 
 
 def with_name_key(funding: DataFrame) -> DataFrame:
@@ -85,9 +110,9 @@ def country_sentiment(funding: DataFrame, headlines: DataFrame, lexicon: DataFra
     news = (
         NameIndex(names)
         .find(_labelled_titles(headlines, lexicon))
-        .withColumn("country_code", F.explode("countries"))
-        .select("title_id", "country_code", "count", "sentiment_label")
-        .distinct()
+        .groupBy("title_id", "count", "sentiment_label")
+        .agg(F.flatten(F.collect_list("countries")).alias("countries"))
+        .withColumn("country_code", F.explode(F.array_distinct("countries")))
         .groupBy("country_code")
         .agg(*label_counts("count"))
     )
@@ -130,5 +155,6 @@ def _labelled_titles(headlines: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def _coverage(names: DataFrame, headlines: DataFrame, lexicon: DataFrame) -> DataFrame:
-    found = NameIndex(names).find(_labelled_titles(headlines, lexicon))
-    return found.groupBy(*names.columns).agg(*label_counts("count")).select("*", net_index())
+    titles = _labelled_titles(headlines, lexicon)
+    counts = NameIndex(names).summarize(titles, *label_counts("count"))
+    return counts.select(*names.columns, *COUNT_COLUMNS, net_index())

@@ -65,8 +65,7 @@ def daily_spans(headlines: DataFrame, lexicon: DataFrame, names: NameIndex) -> D
         .agg(*_extent(), F.count("*").alias("count"))
     )
     labelled = classify_titles(titles, lexicon).drop("sentiment_score", "sector")
-    days = names.find(labelled).groupBy("name_key", "day")
-    return days.agg(*_extent(), *label_counts("count")).drop("day")
+    return names.summarize(labelled, *_extent(), *label_counts("count"), per=["day"]).drop("day")
 
 
 def merge_spans(spans: DataFrame) -> DataFrame:
