@@ -42,7 +42,9 @@ def word_with_idioms(idioms: Mapping[str, float] = IDIOMS) -> str:
         {_key(0)} = 'kind' AND {_key(1)} = 'of'
         OR {_key(0)} = 'no' AND get(entries, place + 1).valence IS NOT NULL
     """
-    follows_no = f"'no' IN ({_key(-1)}, {_key(-2)}) OR {_key(-3)} = 'no' AND {_key(-1)} IN ('or', 'nor')"
+    follows_no = f"""
+        'no' IN ({_key(-1)}, {_key(-2)}) OR {_key(-3)} = 'no' AND {_key(-1)} IN ('or', 'nor')
+    """
     degree = f"({DEGREE_SHIFT}D + {stress('other')}) * back.weight"
     modified = let(
         f"""CASE
@@ -78,7 +80,8 @@ def spell_out_emoji(text_col: str) -> Column:
         listing = ";".join(f" {unicodedata.name(chr(code), '').lower()} " for code in block)
         names.append(f"get(split({quoted(listing)}, ';'), ascii(piece) - {block[0]})")
     pieces = f"regexp_extract_all({identifier(text_col)}, {quoted(f'[^{symbols}]+|.')}, 0)"
-    return F.array_join(F.expr(f"transform({pieces}, piece -> coalesce({', '.join(names)}, piece))"), "")
+    spelled = f"transform({pieces}, piece -> coalesce({', '.join(names)}, piece))"
+    return F.array_join(F.expr(spelled), "")
 
 
 def _key(offset: int) -> str:

@@ -1,18 +1,13 @@
-"""Building blocks for expressions that work on arrays inside a row."""
+"""Reshaping columns into rows."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` evaluated once, however often lambdas refer to it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     """A generator that turns each input row into these rows of named columns or constants."""
     structs = [F.struct(*(F.lit(value).alias(name) for name, value in r.items())) for r in rows]

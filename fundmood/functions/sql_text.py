@@ -12,12 +12,12 @@ from collections.abc import Iterable
 def quoted(text: str) -> str:
     """A string literal that stands for exactly this text."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    # Spark would take ${...} for a reference to a setting, even inside a literal.
+    # Spark would replace ${...} by the value of a setting, even inside a literal.
     return "'" + escaped.replace("${", "$\\{") + "'"
 
 
 def identifier(name: str) -> str:
-    """A reference to the column with this name."""
+    """The column with exactly this name."""
     return "`" + name.replace("`", "``") + "`"
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmood.operators.deliveries import funding_history, latest_records, upsert_funding
+from fundmood.session import run_together
 from fundmood.sources.funding_csv import LINE_KEY, parse_funding_lines, unusable_lines
 from fundmood.sources.published import Published, append_missing
-from fundmood.sources.scratch import cached
 
 
 def run_csv_load(lines: DataFrame, records_dir: str, rejects_dir: str) -> DataFrame:
@@ -17,27 +17,40 @@ def run_csv_load(lines: DataFrame, records_dir: str, rejects_dir: str) -> DataFr
     Malformed lines go to ``rejects_dir`` with their file and line number.
     """
     malformed = unusable_lines(lines).where(F.col("reason") == "malformed")
-    append_missing(malformed, rejects_dir, LINE_KEY)
-    return append_missing(parse_funding_lines(lines.distinct()), records_dir, LINE_KEY)
+    records, _ = run_together(
+        lines.sparkSession,
+        lambda: append_missing(parse_funding_lines(lines.distinct()), records_dir, LINE_KEY),
+        lambda: append_missing(malformed, rejects_dir, LINE_KEY),
+    )
+    return records
 
 
 def run_upsert(funding: DataFrame, lines: DataFrame, store_dir: str) -> DataFrame:
-    """Merge deliveries into the funding table and return the merged table as stored.
+    """Merge deliveries into the funding table, publish it as ``merged`` and return it.
 
-    ``funding`` is the table before any delivery. Under ``store_dir`` the job publishes
-    ``latest``, the winning record of every name delivered so far, and from it ``merged``;
-    ``rejects`` takes malformed and nameless lines. Because winners are remembered, deliveries
-    may come in any order or twice.
+    ``funding`` is the table before any delivery.
     """
-    spark = funding.sparkSession
+    merged = upsert_funding(funding, record_deliveries(lines, store_dir))
+    return Published(funding.sparkSession, f"{store_dir}/merged").replace(merged)
+
+
+def record_deliveries(lines: DataFrame, store_dir: str) -> DataFrame:
+    """Publish and return ``latest``, the winning record of every name delivered so far.
+
+    Because the winners are remembered, deliveries may come in any order or twice. Malformed
+    and nameless lines go to ``rejects``.
+    """
+    spark = lines.sparkSession
     winners = Published(spark, f"{store_dir}/latest")
-    with cached(lines):
-        append_missing(unusable_lines(lines), f"{store_dir}/rejects", LINE_KEY)
-        records = parse_funding_lines(lines)
-        if winners.exists():
-            records = records.unionByName(winners.read())
-        latest = winners.replace(latest_records(records))
-    return Published(spark, f"{store_dir}/merged").replace(upsert_funding(funding, latest))
+    records = parse_funding_lines(lines)
+    if winners.exists():
+        records = records.unionByName(winners.read())
+    latest, _ = run_together(
+        spark,
+        lambda: winners.replace(latest_records(records)),
+        lambda: append_missing(unusable_lines(lines), f"{store_dir}/rejects", LINE_KEY),
+    )
+    return latest
 
 
 def run_history(lines: DataFrame, store_dir: str) -> DataFrame:

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmood.schemas import STAGE_COLUMNS
+from fundmood.session import run_together
 from fundmood.sources.published import Published
 from fundmood.sources.scratch import checkpoint
 
+# A single start now and then ends in a poor optimum, so the best of several is kept.
+STARTS = 3
+
 
 def funding_profile_clusters(
     funding: DataFrame, clusters_dir: str, k: int = 8, seed: int = 0
@@ -28,7 +34,8 @@ def funding_profile_clusters(
     )
     members, clusters = _fill_empty_clusters(_assign(records, k, seed), k)
     stored = Published(funding.sparkSession, clusters_dir).replace(clusters.drop("is_mixed"))
-    return _with_distance(members, stored).select("record_id", "stage_count", "cluster_no", "distance")
+    placed = _with_distance(members, stored)
+    return placed.select("record_id", "stage_count", "cluster_no", "distance")
 
 
 def _assign(records: DataFrame, k: int, seed: int) -> DataFrame:
@@ -38,10 +45,10 @@ def _assign(records: DataFrame, k: int, seed: int) -> DataFrame:
     if profiles.isEmpty():
         return records.withColumn("cluster_no", F.lit(0))
     # The default block solver fails when it starts from fewer than k centres.
-    model = KMeans(
-        k=k, seed=seed, tol=0.01, solver="row", weightCol="count", predictionCol="cluster_no"
-    )
-    return model.fit(profiles).transform(records.withColumn("features", features))
+    options = {"solver": "row", "weightCol": "count", "predictionCol": "cluster_no", "tol": 0.01}
+    fits = (partial(KMeans(k=k, seed=seed + n, **options).fit, profiles) for n in range(STARTS))
+    best = min(run_together(records.sparkSession, *fits), key=lambda m: m.summary.trainingCost)
+    return best.transform(records.withColumn("features", features))
 
 
 def _fill_empty_clusters(members: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:

@@ -13,7 +13,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundmood.functions.arrays import as_rows
+from fundmood.functions.reshape import as_rows
 from fundmood.functions.text import or_empty
 from fundmood.operators.lookup import Lookup
 from fundmood.sources.published import Published

@@ -83,7 +83,8 @@ class TitleClassifier:
         if not self._pipeline.stages:
             return df.selectExpr("*", "string(null) AS predicted", "double(null) AS confidence")
         confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-        return self._pipeline.transform(_with_terms(df)).select(*df.columns, "predicted", confidence)
+        classified = self._pipeline.transform(_with_terms(df))
+        return classified.select(*df.columns, "predicted", confidence)
 
 
 def fit_sentiment_model(ratings: DataFrame, test_from: datetime = TEST_FROM) -> TitleClassifier:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundmood.functions.measures import percent
 from fundmood.functions.text import SPACE_CLASS, name_key
+from fundmood.operators.funding import valid_funding
+from fundmood.operators.mentions import NameIndex, with_name_key
 from fundmood.operators.sectors import tag_title_sector
 
 # The power of ten that each unit stands for.
@@ -47,3 +50,37 @@ def announced_rounds(headlines: DataFrame) -> DataFrame:
         "sector",
         "headline_count",
     )
+
+
+def fresh_capital_by_sector(funding: DataFrame, headlines: DataFrame) -> DataFrame:
+    """Each funding sector's share of the money announced in the news, against its share so far.
+
+    An announcement belongs to the startup named before the verb; of several, to the one with
+    the longest name. Its sector is that of its best-funded record. However many headlines
+    report one startup, amount and stage, they are one deal.
+    """
+    funded = valid_funding(funding)
+    best_funded = F.max(F.struct("funding_total_usd", "sector"))["sector"]
+    names = with_name_key(funded).groupBy("name_key").agg(best_funded.alias("sector"))
+    subjects = announcing(headlines).select(
+        F.split(F.lower("title"), _ANNOUNCEMENT, 2)[0].alias("title"),
+        announced_amount("title").alias("amount_usd"),
+        announced_stage("title").alias("stage"),
+    )
+    longest = F.max(F.struct(F.length("name_key"), "name_key", "sector")).alias("startup")
+    fresh = (
+        NameIndex(names)
+        .find(subjects.distinct())
+        .groupBy("title_id", "amount_usd", "stage")
+        .agg(longest)
+        .select("startup.name_key", "startup.sector", "amount_usd", "stage")
+        .distinct()
+        .groupBy("sector")
+        .agg(F.count("*").alias("deal_count"), F.sum("amount_usd").alias("fresh_funding"))
+    )
+    past = funded.groupBy("sector").agg(F.sum("funding_total_usd").alias("past_funding"))
+    shares = {
+        f"{era}_share_pct": percent(F.col(column), F.sum(column).over(Window.partitionBy()))
+        for era, column in (("past", "past_funding"), ("fresh", "fresh_funding"))
+    }
+    return past.join(fresh, "sector", "left").fillna(0).withColumns(shares)

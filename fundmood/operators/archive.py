@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundmood.functions.measures import percent
 from fundmood.functions.text import full_text, or_empty
-from fundmood.functions.times import parse_instant, refresh_slot
+from fundmood.functions.times import parse_instant, refresh_slot, utc_day
 from fundmood.operators.ranks import top_per_group
 from fundmood.sources.scratch import checkpoint
 
@@ -54,13 +55,7 @@ def latest_articles(
     Only a slot's own newest ``page_size`` articles can ever be on a page. Those are numbered
     through all slots, which turns every page into a range of numbers and so into an equi-join.
     """
-    dated = (
-        articles.where(F.col("lang") == language)
-        .select("article_id", parse_instant("published_at").alias("published_time"))
-        .dropna()
-        .distinct()
-        .withColumn("fetch_time", refresh_slot("published_time", slots_ahead=1))
-    )
+    dated = _by_fetch_time(articles, language)
     newest_first = [F.desc("published_time"), "article_id"]
     newest = checkpoint(top_per_group(dated, ["fetch_time"], newest_first, page_size, "slot_rank"))
     # This window has one row per slot of the calendar, however large the archive is.
@@ -75,3 +70,28 @@ def latest_articles(
     return places.join(numbered, "serial").select(
         "fetch_time", "page_rank", "article_id", "published_time"
     )
+
+
+def missed_articles(
+    articles: DataFrame, page_sizes: Sequence[int] = (10, 50, PAGE_SIZE), language: str = LANGUAGE
+) -> DataFrame:
+    """Per day of fetches and page size: the articles that were pushed off the page unseen."""
+    slots = _by_fetch_time(articles, language).groupBy("fetch_time").count()
+    overflow = F.greatest(F.col("count") - F.col("page_size"), F.lit(0))
+    return (
+        slots.withColumn("page_size", F.explode(F.lit(list(page_sizes))))
+        .groupBy(utc_day("fetch_time").alias("fetch_day"), "page_size")
+        .agg(F.sum("count").alias("article_count"), F.sum(overflow).alias("missed_count"))
+        .withColumn("missed_pct", percent(F.col("missed_count"), F.col("article_count")))
+    )
+
+
+def _by_fetch_time(articles: DataFrame, language: str) -> DataFrame:
+    """Each dated article of the language once, with the first ``fetch_time`` that can see it."""
+    return (
+        articles.where(F.col("lang") == language)
+        .select("article_id", parse_instant("published_at").alias("published_time"))
+        .dropna()
+        .distinct()
+        .withColumn("fetch_time", refresh_slot("published_time", slots_ahead=1))
+    )

@@ -7,8 +7,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundmood.functions.arrays import as_rows
 from fundmood.functions.measures import percent
+from fundmood.functions.reshape import as_rows
 from fundmood.operators.funding import FIRST_YEAR, LAST_YEAR, valid_funding
 from fundmood.operators.ranks import top_per_group, value_at_percentile, value_positions
 from fundmood.schemas import STAGES

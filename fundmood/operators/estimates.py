@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundmood.functions.arrays import as_rows
 from fundmood.functions.measures import net_index
+from fundmood.functions.reshape import as_rows
 from fundmood.functions.times import publish_day
 from fundmood.operators.funding import Selection, is_selected, valid_funding
 from fundmood.operators.mood import tally
@@ -18,6 +18,7 @@ from fundmood.operators.sectors import tag_title_sector
 from fundmood.operators.sentiment import label_sentiment, score_sentiment
 from fundmood.operators.timeline import WEEK_DAYS, sector_days
 from fundmood.schemas import STAGES
+from fundmood.sources.scratch import checkpoint
 
 # 2**14 HyperLogLog registers: 16 kB per sketch at most, and a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -41,7 +42,7 @@ def estimate_startups(
     def estimate(grain: str, groups: DataFrame, item: Column, *keys: str) -> DataFrame:
         merged = groups.groupBy(*keys).agg(
             F.zeroifnull(F.sum("record_count")).alias("record_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("names")).alias("startup_estimate"),
+            _estimate(F.hll_union_agg("names")).alias("startup_estimate"),
         )
         return merged.select(
             F.lit(grain).alias("grain"), item.alias("item"), "record_count", "startup_estimate"
@@ -83,8 +84,8 @@ def approx_distinct_titles(headlines: DataFrame) -> DataFrame:
         "sector",
         "publish_day",
         "headline_count",
-        F.hll_sketch_estimate("titles").alias("day_estimate"),
-        F.hll_sketch_estimate(week).alias("week_estimate"),
+        _estimate(F.col("titles")).alias("day_estimate"),
+        _estimate(week).alias("week_estimate"),
     )
 
 
@@ -98,11 +99,13 @@ def sampled_sentiment_index(
     """
     draw = F.xxhash64(F.lit(seed), row_id) / 2.0**64 + 0.5
     rows = tag_title_sector(headlines).select("sector", "title", draw.alias("draw"))
-    sizes = rows.groupBy("sector").agg(F.count("*").alias("population"))
-    # Only low draws are shuffled. The chance that too few pass this bar is below 1e-20.
+    sizes = checkpoint(rows.groupBy("sector").agg(F.count("*").alias("population")))
+    # Only low draws go on. The chance that too few of a sector's rows do is below 1e-20.
     expected = sample_size + 10 * math.sqrt(sample_size) + 100
-    candidates = rows.join(F.broadcast(sizes), "sector").where(  # one row per taxonomy sector
-        F.col("draw") * F.col("population") <= expected
+    candidates = (
+        rows.where(F.col("draw") * sizes.agg(F.min("population")).scalar() <= expected)
+        .join(F.broadcast(sizes), "sector")  # one row per sector of the taxonomy
+        .where(F.col("draw") * F.col("population") <= expected)
     )
     sample = top_per_group(candidates, ["sector"], ["draw"], sample_size, "drawn")
     return tally(label_sentiment(score_sentiment(sample, lexicon)), "sector", "population").select(
@@ -116,3 +119,8 @@ def sampled_sentiment_index(
 def _sketch(text: str) -> Column:
     # The sketch would skip an empty string, so it is given hashes.
     return F.hll_sketch_agg(F.when(F.isnotnull(text), F.xxhash64(text)), SKETCH_BITS)
+
+
+def _estimate(sketch: Column) -> Column:
+    # Merged with itself, a sketch forgets the order of its updates and so the partitioning.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

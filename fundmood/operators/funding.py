@@ -11,9 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundmood.functions.arrays import as_rows
 from fundmood.functions.display import format_kpi
 from fundmood.functions.measures import log_funding, percent, safe_ratio
+from fundmood.functions.reshape import as_rows
 from fundmood.schemas import STAGES
 
 # The catch-all sector, which is never offered for selection, and the years of the trend chart.

@@ -37,7 +37,7 @@ def story_groups(headlines: DataFrame) -> DataFrame:
     stories = connected_components(edges.toDF("a", "b"))
 
     # A url counts for every title that has it, and so once too often per edge.
-    counted = sightings.select("node", "title", "count", F.isnotnull("url").cast("long").alias("urls"))
+    counted = sightings.withColumn("urls", F.isnotnull("url").cast("long"))
     surplus = edges.select("node", F.lit(-1).alias("urls"))
     titles = checkpoint(
         counted.unionByName(surplus, allowMissingColumns=True)

@@ -7,9 +7,9 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundmood.functions.arrays import as_rows
 from fundmood.functions.measures import LABELS
 from fundmood.functions.polarity import tokens_of
+from fundmood.functions.reshape import as_rows
 from fundmood.operators.lookup import Lookup
 from fundmood.operators.ranks import top_per_group
 from fundmood.operators.sectors import tag_title_sector
@@ -26,17 +26,14 @@ def apply_lexicon_updates(lexicon: DataFrame, updates: DataFrame) -> DataFrame:
 
 def rescore(scored: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Score and label the rows again, keeping ``old_score`` and ``old_label`` beside."""
-    kept = scored.withColumnsRenamed(
-        {"sentiment_score": "old_score", "sentiment_label": "old_label"}
-    )
-    return label_sentiment(score_sentiment(kept, lexicon))
+    return label_sentiment(score_sentiment(_prefixed(scored, "old"), lexicon))
 
 
 def score_changes(rescored: DataFrame) -> DataFrame:
     """The distinct titles whose score ``rescore`` changed, with their number of rows."""
     outcome = ("old_score", "new_score", "old_label", "new_label")
     return (
-        rescored.withColumnsRenamed({"sentiment_score": "new_score", "sentiment_label": "new_label"})
+        _prefixed(rescored, "new")
         .where(F.col("old_score") != F.col("new_score"))
         .groupBy("title", *outcome)
         .agg(F.count("*").alias("headline_count"))
@@ -85,9 +82,10 @@ def lexicon_vs_ratings(ratings: DataFrame, lexicon: DataFrame) -> DataFrame:
         }
         for rated, scored in product(LABELS, repeat=2)
     )
+    margins = {"share_of_rated": "rated_label", "share_of_scored": "sentiment_label"}
     shares = {
         share: F.try_divide("rating_count", F.sum("rating_count").over(Window.partitionBy(label)))
-        for share, label in (("share_of_rated", "rated_label"), ("share_of_scored", "sentiment_label"))
+        for share, label in margins.items()
     }
     return classify_titles(judged, lexicon).agg(as_rows(cells)).withColumns(shares)
 
@@ -109,3 +107,8 @@ def learn_word_polarity(ratings: DataFrame, lexicon: DataFrame, min_rows: int =
         .withColumn("polarity", F.log(good / bad))
         .join(valences, "term", "left")
     )
+
+
+def _prefixed(scored: DataFrame, prefix: str) -> DataFrame:
+    names = {"sentiment_score": f"{prefix}_score", "sentiment_label": f"{prefix}_label"}
+    return scored.withColumnsRenamed(names)

@@ -46,7 +46,9 @@ class NameIndex:
             phrases = checkpoint(phrases.withColumn("title_id", short_id))
         return self._names.join_onto(phrases, spread_by="title_id")
 
-    def summarize(self, titles: DataFrame, *aggregates: Column, per: Sequence[str] = ()) -> DataFrame:
+    def summarize(
+        self, titles: DataFrame, *aggregates: Column, per: Sequence[str] = ()
+    ) -> DataFrame:
         """Aggregates over the rows that mention each name.
 
         They are taken before the names are joined, so a hot name is a single row by then.

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmood.functions.arrays import as_rows
 from fundmood.functions.measures import index_label, isi_score, net_count, net_index, percent
-from fundmood.functions.text import or_empty
+from fundmood.functions.reshape import as_rows
+from fundmood.functions.text import fingerprint, or_empty
 from fundmood.functions.times import MICROS, REFRESH_SECONDS, parse_instant
+from fundmood.operators.lookup import Lookup
 from fundmood.operators.mood import label_counts
 from fundmood.operators.ranks import value_at_percentile, value_positions
 from fundmood.operators.sentiment import classify_titles
+from fundmood.operators.titles import usable_titles
 from fundmood.sources.scratch import checkpoint
 
 ALL_SECTORS = "all"
@@ -94,3 +96,33 @@ def fetch_freshness(headlines: DataFrame) -> DataFrame:
             F.max("lag").alias("max_lag"),
         )
     )
+
+
+def outlet_scoops(headlines: DataFrame) -> DataFrame:
+    """Per outlet: of the titles that others carried too, how many it had first, and its delay.
+
+    This tells the outlets that break news from those that reprint it.
+    """
+    carried = checkpoint(
+        usable_titles(headlines)
+        .groupBy(fingerprint("title").alias("title_id"), or_empty("source").alias("source"))
+        .agg(F.min(F.unix_micros(parse_instant("published_at"))).alias("published"))
+        .dropna(subset="published")
+    )
+    shared = (
+        carried.groupBy("title_id")
+        .agg(F.min("published").alias("broke"), F.count("*").alias("outlets"))
+        .where(F.col("outlets") > 1)
+        .drop("outlets")
+    )
+    delay = (F.col("published") - F.col("broke")) / MICROS
+    return (
+        Lookup(shared, "title_id")
+        .join_onto(carried, spread_by="source")
+        .groupBy("source")
+        .agg(
+            F.count("*").alias("shared_titles"),
+            F.count_if(delay == 0).alias("first_count"),
+            F.avg(delay).alias("mean_delay"),
+        )
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundmood.functions.arrays import as_rows
+from fundmood.functions.reshape import as_rows
 from fundmood.functions.text import is_usable_title, or_empty, strip_text
 from fundmood.functions.times import parse_instant
 from fundmood.operators.funding import CATCH_ALL_SECTOR, FIRST_YEAR, LAST_YEAR

@@ -9,8 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmood.functions.arrays import as_rows
 from fundmood.functions.display import format_kpi
+from fundmood.functions.reshape import as_rows
 from fundmood.operators import funding, mood
 from fundmood.operators.funding import Selection
 

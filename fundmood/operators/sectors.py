@@ -6,12 +6,17 @@ import json
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundmood.functions.measures import percent
 from fundmood.functions.taxonomy import BROAD, MARKET, Taxonomy
-from fundmood.functions.text import WORD_PATTERN
+
+# A keyword is replaced by a capital, which lower-cased text cannot hold, so that one compiled
+# pattern serves all keywords. Java looks behind by whole code points only if the pattern has a
+# character beyond U+FFFF, hence the letter U+10400.
+_MARK = "X"
+_LONE_MARK = rf"{_MARK}(?<![\p{{L}}\p{{N}}{chr(0x10400)}]{_MARK})(?![\p{{L}}\p{{N}}])"
 
 
 def tag_article_sector(df: DataFrame, taxonomy: Taxonomy = BROAD) -> DataFrame:
@@ -56,23 +61,15 @@ def _audit(headlines: DataFrame, taxonomy: Taxonomy) -> DataFrame:
     hits = (
         headlines.select(taxonomy.text().alias("text"))
         .withColumn("hits", F.filter(entries, lambda e: F.col("text").contains(e["keyword"])))
-        .select(
-            F.when(F.size("hits") > 0, _bracket_words("text")).alias("bracketed"),
-            F.get("hits", 0)["sector"].alias("winner"),
-            "hits",
-        )
-        .select("bracketed", "winner", F.inline_outer("hits"))
+        .withColumn("winner", F.get("hits", 0)["sector"])
+        .select("text", "winner", F.inline_outer("hits"))
     )
+    marked = F.replace("text", "keyword", F.lit(_MARK))
     counts = hits.groupBy("sector", "keyword").agg(
         F.count("*").alias("hit_count"),
-        F.count_if(F.contains("bracketed", _bracket_words("keyword"))).alias("whole_word_count"),
+        F.count_if(marked.rlike(_LONE_MARK)).alias("whole_word_count"),
         F.count_if(F.col("winner") == F.col("sector")).alias("won_count"),
     )
     keywords = headlines.sparkSession.range(1, numPartitions=1).select(F.inline(entries))
     audited = keywords.join(counts, ["sector", "keyword"], "left").fillna(0)
     return audited.select(F.lit(taxonomy.name).alias("taxonomy"), "*")
-
-
-def _bracket_words(text: str) -> Column:
-    """With every word in brackets, a whole-word search is a plain substring search."""
-    return F.regexp_replace(text, WORD_PATTERN, "<$0>")

@@ -23,7 +23,8 @@ def daily_sector_tally(scored: DataFrame) -> DataFrame:
 
 def sector_days(first: int, last: int) -> WindowSpec:
     """The row's sector from ``first`` to ``last`` calendar days after the row's own day."""
-    return Window.partitionBy("sector").orderBy(F.unix_date("publish_day")).rangeBetween(first, last)
+    calendar = Window.partitionBy("sector").orderBy(F.unix_date("publish_day"))
+    return calendar.rangeBetween(first, last)
 
 
 def pooled_index(days: WindowSpec) -> Column:

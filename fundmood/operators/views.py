@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundmood.functions.arrays import as_rows
+from fundmood.functions.reshape import as_rows
 from fundmood.operators.reports import Rollups, compute_rollups
 from fundmood.schemas import FUNDING_COLUMNS, SCORED_COLUMNS
 

@@ -230,7 +230,7 @@ near AS (
     WHERE length(x.plain) - length(y.plain) IN (0, 1) AND levenshtein(x.plain, y.plain) <= 4
         AND list_bool_or([
             left(x.plain, i) = left(y.plain, i)
-                AND right(x.plain, length(x.plain) - i - 1) = right(y.plain, length(x.plain) - i - 1)
+                AND substr(x.plain, i + 2) = right(y.plain, length(x.plain) - i - 1)
             FOR i IN range(length(x.plain))
         ])
 ),

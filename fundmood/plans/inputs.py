@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundmood.operators.funding import funding_by_sector_country
 from fundmood.operators.sentiment import classify_titles
 from fundmood.sources.responses import decode_responses
-from fundmood.sources.tables import read_table, use_all_cores
+from fundmood.sources.tables import read_table, stream_table, use_all_cores
 
 # The job time of the named queries, fixed so that their results can be compared between runs.
 JOB_TIME = datetime(2024, 5, 1, tzinfo=timezone.utc)
@@ -53,6 +53,11 @@ class Inputs:
         """The headlines, for queries that do heavy text work before their first shuffle."""
         return use_all_cores(self.headlines)
 
+    @property
+    def headline_stream(self) -> DataFrame:
+        stream = stream_table(self._spark, self._data_dir, "headlines")
+        return use_all_cores(stream, like=self.headlines)
+
     @property
     def scored(self) -> DataFrame:
         """Every headline with its score, label and market sector."""

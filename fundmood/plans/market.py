@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundmood.operators import attention, divergence, mentions, reports, views
+from fundmood.operators import announcements, attention, divergence, mentions, reports, views
 from fundmood.operators.funding import sector_rollup
 from fundmood.operators.mood import tally
 from fundmood.operators.sentiment import enrich_headlines
@@ -43,6 +43,12 @@ def weekly_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return divergence.weekly_divergence(by_sector, data.scored, data.crosswalk)
 
 
+def fresh_capital_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sector's share of the money announced in headlines beside its historical share."""
+    data = Inputs(spark, data_dir)
+    return announcements.fresh_capital_by_sector(data.funding, data.headlines)
+
+
 def startup_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage and sentiment of each funded startup that the headlines name."""
     data = Inputs(spark, data_dir)

@@ -5,9 +5,11 @@ from fundmood.plans.funding_sql import (
     FUNDING_KPIS,
     SECTOR_ROLLUP,
     TOP_FUNDED_SECTOR,
+    VALID_FUNDING,
 )
+from fundmood.plans.news_sql import ANNOUNCED_ROUNDS
 from fundmood.plans.sentiment_sql import AVG_SCORE, SCORED_HEADLINES, SENTIMENT_INDEX
-from fundmood.plans.shared_sql import COUNTS, ISI_SCORE, NET_INDEX, pearson, words
+from fundmood.plans.shared_sql import COUNTS, ISI_SCORE, NET_INDEX, SPACES, pearson, words
 from fundmood.schemas import AMOUNT_COLUMNS
 
 KEYED_FUNDING = f"""(
@@ -101,6 +103,34 @@ SELECT week_start, sector, headline_count, isi_score, divergence, emerging,
 FROM runs
 """
 
+FRESH_CAPITAL_BY_SECTOR = rf"""
+WITH funded AS (FROM {KEYED_FUNDING} SEMI JOIN ({VALID_FUNDING}) USING (record_id)),
+startups AS (
+    SELECT DISTINCT ON (name_key) name_key, sector FROM funded WHERE name_key != ''
+    ORDER BY funding_total_usd DESC, sector DESC
+),
+announced AS (
+    SELECT title, amount_usd, stage,
+        regexp_replace(title, '(?is)(raises|secures|closes)[{SPACES}]+\$\d.*', '') AS subject,
+        ' ' || array_to_string({words("subject")}, ' ') || ' ' AS spaced
+    FROM ({ANNOUNCED_ROUNDS})
+),
+deals AS (
+    SELECT DISTINCT name_key, sector, amount_usd, stage
+    FROM announced JOIN startups ON contains(spaced, ' ' || name_key || ' ')
+    QUALIFY row_number() OVER (PARTITION BY title ORDER BY length(name_key) DESC, name_key DESC) = 1
+),
+totals AS (
+    SELECT sector, past_funding, count(name_key) AS deal_count,
+        coalesce(sum(amount_usd), 0) AS fresh_funding
+    FROM (SELECT sector, sum(funding_total_usd) AS past_funding FROM funded GROUP BY sector)
+    LEFT JOIN deals USING (sector) GROUP BY sector, past_funding
+)
+SELECT *, 100 * past_funding / sum(past_funding) OVER () AS past_share_pct,
+    100 * fresh_funding / nullif(sum(fresh_funding) OVER (), 0) AS fresh_share_pct
+FROM totals
+"""
+
 STARTUP_MENTIONS = f"""
 SELECT *, {NET_INDEX} AS net_index
 FROM (

@@ -44,6 +44,11 @@ def latest_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.latest_articles(Inputs(spark, data_dir).table("news_articles"))
 
 
+def missed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many articles one page per fetch misses each day, for pages of 10, 50 and 100."""
+    return archive.missed_articles(Inputs(spark, data_dir).table("news_articles"))
+
+
 def dedupe_titles_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first landed row of each title over all fetches."""
     return titles.dedupe_titles_global(Inputs(spark, data_dir).headlines)
@@ -101,3 +106,8 @@ def validate_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each outlet's articles wait for their first fetch."""
     return outlets.fetch_freshness(Inputs(spark, data_dir).headlines)
+
+
+def outlet_scoops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each outlet was first with a title that others reprinted."""
+    return outlets.outlet_scoops(Inputs(spark, data_dir).headlines)

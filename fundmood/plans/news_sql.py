@@ -66,6 +66,23 @@ SELECT fetch_time,
 FROM fetches JOIN dated ON published_time < fetch_time QUALIFY page_rank <= 100
 """
 
+MISSED_ARTICLES = f"""
+WITH dated AS (
+    SELECT DISTINCT article_id,
+        time_bucket(INTERVAL 3 HOUR, {PUBLISHED}) + INTERVAL 3 HOUR AS fetch_time
+    FROM news_articles WHERE lang = 'en' AND fetch_time NOTNULL
+)
+SELECT fetch_time::DATE AS fetch_day, page_size, count(*) AS article_count,
+    count(*) FILTER (place > page_size) AS missed_count,
+    100 * missed_count::DOUBLE / article_count AS missed_pct
+FROM (
+    SELECT fetch_time, row_number() OVER (PARTITION BY fetch_time) AS place,
+        unnest([10, 50, 100]) AS page_size
+    FROM dated
+)
+GROUP BY fetch_day, page_size
+"""
+
 DEDUPE_TITLES_GLOBAL = f"""
 SELECT title, fetch_id, pos, ingested_at, source, url,
     count(*) OVER (PARTITION BY title) AS copy_count
@@ -129,7 +146,7 @@ WITH found AS (
     SELECT title, count(*) AS headline_count, {words("title")} AS terms,
         regexp_extract(
             {lower("title")},
-            '(?s)(?:raises|secures|closes)[{SPACES}]+\$(\d+(?:,\d\d\d)*(?:\.\d+)?)[{SPACES}]*(\pL*)',
+            '(?:raises|secures|closes)[{SPACES}]+\$(\d+(?:,\d\d\d)*(?:\.\d+)?)[{SPACES}]*(\pL*)',
             ['digits', 'unit']
         ) AS hit
     FROM headlines GROUP BY title
@@ -217,3 +234,17 @@ SELECT source, n AS article_count, count(*) FILTER (wait > 10800) AS late_count,
     max(wait) FILTER (place = (95 * n + 99) // 100) AS p95_lag, max(wait) AS max_lag
 FROM placed GROUP BY source, n
 """
+
+OUTLET_SCOOPS = f"""
+WITH carried AS (
+    SELECT title, coalesce(source, '') AS source, epoch_us(min({PUBLISHED})) AS published
+    FROM {USABLE_HEADLINES} GROUP BY 1, 2 HAVING published NOTNULL
+)
+SELECT source, count(*) AS shared_titles, count(*) FILTER (delay = 0) AS first_count,
+    avg(delay) AS mean_delay
+FROM (
+    SELECT source, (published - min(published) OVER (PARTITION BY title)) / 1e6 AS delay
+    FROM carried QUALIFY count(*) OVER (PARTITION BY title) > 1
+)
+GROUP BY source
+"""

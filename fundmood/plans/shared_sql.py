@@ -85,7 +85,8 @@ def scored(rows: str, lexicon: str = "sentiment_lexicon") -> str:
     tokens AS (
         SELECT title, place, trim(piece, '{punctuation}') AS core,
             if(length(core) < 3, piece, core) AS spelling, {lower("spelling")} AS token,
-            regexp_matches(spelling, '\p{{Lu}}') AND NOT regexp_matches(spelling, '\p{{Ll}}') AS loud
+            regexp_matches(spelling, '\p{{Lu}}')
+                AND NOT regexp_matches(spelling, '\p{{Ll}}') AS loud
         FROM pieces
     ),
     context AS (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmood.jobs import enrich, funding, ingest, rollups, titles
-from fundmood.operators import reports
+from fundmood.operators import deliveries, reports
 from fundmood.operators.sentiment import enrich_headlines
 from fundmood.plans.inputs import JOB_TIME, Inputs
 from fundmood.schemas import LANDED_TYPES
@@ -61,6 +61,11 @@ def funding_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return funding.run_history(lines, new_workspace(spark, "history"))
 
 
+def funding_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sector's delivered startups and capital as they stood after each day of deliveries."""
+    return deliveries.funding_as_of(funding_history(spark, data_dir))
+
+
 def merge_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of distinct titles after the new fetches are merged into it."""
     data, table_dir = Inputs(spark, data_dir), new_workspace(spark, "titles")

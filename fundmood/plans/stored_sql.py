@@ -94,6 +94,18 @@ SELECT name, (row_number() OVER timeline)::INT AS version_no, delivered_at AS va
 FROM changes WINDOW timeline AS (PARTITION BY name ORDER BY delivered_at)
 """
 
+FUNDING_AS_OF = f"""
+WITH versions AS (
+    FROM ({FUNDING_HISTORY}) WHERE country_code NOTNULL AND sector NOTNULL AND funding_total_usd > 0
+),
+days AS (SELECT DISTINCT sector, unnest([valid_from, valid_to])::DATE AS as_of_day FROM versions)
+SELECT days.sector, as_of_day, count(name) AS startup_count,
+    coalesce(sum(funding_total_usd), 0) AS total_funding
+FROM days LEFT JOIN versions ON days.sector = versions.sector
+    AND valid_from::DATE <= as_of_day AND coalesce(valid_to::DATE > as_of_day, true)
+WHERE as_of_day NOTNULL GROUP BY ALL
+"""
+
 _TITLE_SIGHTINGS = f"""(
     SELECT title, min({INGESTED}) AS first_seen, max({INGESTED}) AS last_seen,
         count(DISTINCT (is_new, fetch_id)) AS fetch_count,

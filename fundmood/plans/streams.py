@@ -24,7 +24,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sentiment_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label distribution and the index as last published."""
     data, output_dir = Inputs(spark, data_dir), new_workspace(spark, "index")
-    headlines = stream_table(spark, data_dir, "headlines")
+    headlines = data.headline_stream
     indexes.stream_sentiment_index(headlines, data.lexicon, output_dir).awaitTermination()
     return Published(spark, output_dir).read()
 
@@ -32,7 +32,7 @@ def stream_sentiment_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sector_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's rolling 24-hour index as stored."""
     data, output_dir = Inputs(spark, data_dir), new_workspace(spark, "windows")
-    headlines = stream_table(spark, data_dir, "headlines")
+    headlines = data.headline_stream
     indexes.stream_sector_windows(headlines, data.lexicon, output_dir).awaitTermination()
     return Published(spark, output_dir).read()
 
@@ -40,7 +40,7 @@ def stream_sector_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_market_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparison of sentiment and funding as last published."""
     data, output_dir = Inputs(spark, data_dir), new_workspace(spark, "divergence")
-    headlines = stream_table(spark, data_dir, "headlines")
+    headlines = data.headline_stream
     indexes.stream_market_divergence(
         headlines, data.lexicon, data.funding, data.crosswalk, output_dir
     ).awaitTermination()

@@ -10,14 +10,16 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundmood.session import run_together
 from fundmood.sources.files import Folder
 from fundmood.sources.scratch import cached
 
-_VERSION_NAME = re.compile(r"v(\d{8})(?:_(.+))?")
+_VERSION_NAME = re.compile(r"v\d{8}")
 _COMPLETE = "_PUBLISHED"
 
 
@@ -43,37 +45,30 @@ class Published:
             raise FileNotFoundError(f"nothing is published in {self._folder.path}")
         return self._folder.child(current)
 
-    def tag(self) -> str | None:
-        """The tag with which the current version was published."""
-        current = self._current()
-        return current and _VERSION_NAME.fullmatch(current)[2]
-
     def read(self, part: str = "") -> DataFrame:
         """The current table, or the named one of a set."""
         return self._spark.read.parquet(f"{self.location()}/{part}")
 
-    def replace(self, df: DataFrame, tag: str | None = None) -> DataFrame:
+    def replace(self, df: DataFrame) -> DataFrame:
         """Publish ``df`` as the new version and return it as stored."""
-        return self.replace_all({"": df}, tag)[""]
+        return self.replace_all({"": df})[""]
 
-    def replace_all(
-        self, parts: Mapping[str, DataFrame], tag: str | None = None
-    ) -> dict[str, DataFrame]:
+    def replace_all(self, parts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Publish named tables that become visible together, and return them as stored."""
-        with self.new_version(tag) as folder:
-            for name, df in parts.items():
-                df.write.parquet(f"{folder}/{name}", compression="snappy")
+        with self.new_version() as folder:
+            writes = (partial(_write, df, f"{folder}/{name}") for name, df in parts.items())
+            run_together(self._spark, *writes)
         return {
             name: self._spark.read.schema(df.schema).parquet(f"{folder}/{name}")
             for name, df in parts.items()
         }
 
     @contextmanager
-    def new_version(self, tag: str | None = None) -> Iterator[str]:
+    def new_version(self) -> Iterator[str]:
         """An unused folder that becomes the current version if the block ends without error."""
         versions = self._versions()
-        number = int(_VERSION_NAME.fullmatch(versions[-1])[1]) + 1 if versions else 1
-        version = f"v{number:08d}_{tag}" if tag else f"v{number:08d}"
+        number = int(versions[-1].removeprefix("v")) + 1 if versions else 1
+        version = f"v{number:08d}"
         yield self._folder.child(version)
         self._folder.touch(f"{version}/{_COMPLETE}")
 
@@ -113,14 +108,18 @@ def append_missing(
         append(df)
         return stored()
     with cached(df):
-        low, high = df.agg(F.min(keys[0]), F.max(keys[0])).first()
-        known = stored().where(F.col(keys[0]).between(low, high)).select(*keys)
+        known = stored().where(in_range_of(df, keys[0])).select(*keys)
         with cached(df.join(known, list(keys), "left_anti").select(*df.columns)) as missing:
             if not missing.isEmpty():
                 append(missing)
     return stored()
 
 
+def in_range_of(df: DataFrame, key: str) -> Column:
+    """Whether ``key`` lies between its extremes in ``df``. Parquet skips row groups by it."""
+    return F.col(key).between(*df.agg(F.min(key), F.max(key)).first())
+
+
 def add_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
     """Add a stream's batch as a folder that appears whole. A replayed batch adds nothing."""
     table, name = Folder(df.sparkSession, path), f"batch_{batch_id:08d}"
@@ -129,5 +128,14 @@ def add_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
         df.count()
         return
     draft = f"_{name}_{uuid.uuid4().hex}"
-    df.write.parquet(table.child(draft), compression="snappy")
+    _write(df, table.child(draft))
     table.rename(draft, name)
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All the batches that ``add_batch_once`` has added."""
+    return spark.read.parquet(path, recursiveFileLookup=True)
+
+
+def _write(df: DataFrame, new_path: str) -> None:
+    df.write.parquet(new_path, compression="snappy")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundmood.functions.arrays import bind
 from fundmood.functions.text import enclose
 from fundmood.schemas import RESPONSE_BODY
 
@@ -31,10 +30,10 @@ def parse_response(body: Column | str) -> Column:
     """The decoded body; null unless the text is exactly one complete JSON object."""
     # The decoder stops after the first value. Inside an envelope, trailing text is an error too.
     enveloped = enclose('{"response":', body, ',"complete":true}')
-    return bind(
-        F.from_json(enveloped, _ENVELOPE, _STRICT_JSON),
-        lambda parsed: F.when(parsed["complete"] & parsed["unparsed"].isNull(), parsed["response"]),
-    )
+    # Filtering an array of one tests the result without decoding the text again.
+    decoded = F.array(F.from_json(enveloped, _ENVELOPE, _STRICT_JSON))
+    intact = F.filter(decoded, lambda it: it["complete"] & it["unparsed"].isNull())
+    return F.get(intact, 0)["response"]
 
 
 def decode_responses(responses: DataFrame, skip: DataFrame | None = None) -> DataFrame:

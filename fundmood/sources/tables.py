@@ -54,10 +54,12 @@ def write_sentiment(scored: DataFrame, path: str) -> DataFrame:
     return Published(scored.sparkSession, path).replace(scored.select(*SCORED_COLUMNS))
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
+def use_all_cores(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Spread a scan that has too few splits to occupy the cores, ahead of heavy text work.
 
     A table of any real size has enough splits and is returned as it is, without a shuffle.
+    A stream is judged by ``like``, a batch scan of the same files.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    splits = (scan if like is None else like).rdd.getNumPartitions()
+    return scan.repartition(cores) if splits * 2 <= cores else scan

@@ -30,4 +30,5 @@ def read_word_list(spark: SparkSession, path: str) -> DataFrame:
     )
     kinds = {token: kind for kind, tokens in MODIFIERS.items() for token in tokens.split()}
     modifiers = spark.createDataFrame(list(kinds.items()), "token string, kind string")
-    return words.where(~F.col("token").isin(*kinds)).unionByName(modifiers, allowMissingColumns=True)
+    scoring = words.where(~F.col("token").isin(*kinds))
+    return scoring.unionByName(modifiers, allowMissingColumns=True)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fundmood.jobs.funding import run_upsert
+from fundmood.jobs.funding import record_deliveries
+from fundmood.operators.deliveries import upsert_funding
 from fundmood.operators.funding import funding_by_sector_country
 from fundmood.sources.published import Published
 from fundmood.streaming.runner import start
@@ -19,12 +20,13 @@ def stream_funding_rollup(
     """Merge each batch of delivered lines into the funding table and publish its rollup.
 
     A correction moves a startup between groups, which a streaming aggregate cannot take back.
-    Each batch is therefore a run of the upsert job, which replays and late files cannot upset.
+    The state is therefore the latest record per name, which replays and late files cannot upset.
     """
 
     def apply(batch: DataFrame, _: int) -> None:
-        rollup = funding_by_sector_country(run_upsert(funding, batch, store_dir))
-        _rollup_table(batch.sparkSession, store_dir).replace(rollup.select(*_ROLLUP_COLUMNS))
+        merged = upsert_funding(funding, record_deliveries(batch, store_dir))
+        rollup = funding_by_sector_country(merged).select(*_ROLLUP_COLUMNS)
+        _rollup_table(batch.sparkSession, store_dir).replace(rollup)
 
     return start(lines.sparkSession, lines.writeStream.foreachBatch(apply), store_dir, every)
 

@@ -9,7 +9,9 @@ from fundmood.jobs.ingest import run_ingest
 from fundmood.streaming.runner import start
 
 
-def stream_ingest(responses: DataFrame, landing_dir: str, every: str | None = None) -> StreamingQuery:
+def stream_ingest(
+    responses: DataFrame, landing_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Land the headlines of a stream of responses.
 
     Each batch is a run of the ingest job. Its ledger drops replayed batches and fetches that

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fundmood.operators.sentiment import classify_titles
 from fundmood.operators.titles import usable_titles
-from fundmood.sources.published import add_batch_once
+from fundmood.sources.published import add_batch_once, read_batches
 from fundmood.streaming.runner import LARGE_STATE, start
 
 
@@ -39,4 +39,4 @@ def stream_dedupe_titles(
 
 def read_passed_titles(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every title that the stream has passed on."""
-    return spark.read.parquet(output_dir, recursiveFileLookup=True)
+    return read_batches(spark, output_dir)

@@ -14,11 +14,11 @@ from tests.support import add_file, utc
 TITLES = [
     None,
     "",
-    " \t\x1c　\x85",
-    "​",
-    " [Removed] ",
+    " \t\x1c\u3000\x85",
+    "\u200b",
+    " [Removed]\u2009",
     "[removed]",
-    "not very\x1fGOOD, BUT...  slightly bad?? :) !!!!!",
+    "not\u00a0very\x1fGOOD, BUT...  slightly bad?? :) !!!!!",
     "GREAT GREAT",
     "GREAT 24",
     "(:( :(! ''good'' <3",
@@ -26,11 +26,11 @@ TITLES = [
     "İSTANBUL ΟΔΟΣ Labs wins 🚀",
     "odd co, odd co and Odd-Co Two meet 雲砂",
     "Odd Co Two Three is good for Ödd Co",
-    "Odd Co SECURES $1,200,0005k seed",
+    "Odd Co SECURES\u2009$1,200,0005k seed",
     "Odd Co forecloses $2.50 billions, raises $3M Series-B before seed",
     "Odd Co raises $ 5M, then closes $7.  M series e; pre-seed",
     "Odd Co raises $0.07b. Series  D",
-    'quote " backslash \\ ${env} line\nbreak\rand   more',
+    'quote " backslash \\ ${env} line\nbreak\rand \u2028 more',
     "𝐀pp 𝐀app <ai> green  tech machine learning",
     "good " * 3000 + "but Odd Co is bad",
 ]

@@ -48,7 +48,16 @@ def test_selection_counts_a_name_once(spark):
     records = [(0, name, *group, None, 1.0) for name in ("Acme", "", None) for group in groups]
     sketches = startup_sketches(frame(spark, "startup_funding", records * 2))
     for sectors, expected in ((["Fintech", "Education"], (18, 2)), (["Aerospace"], (0, 0))):
-        assert by_key(estimate_startups(sketches, sectors, "mine"), 2)["selection", "mine"] == expected
+        estimated = by_key(estimate_startups(sketches, sectors, "mine"), 2)
+        assert estimated["selection", "mine"] == expected
+
+
+def test_repeats_and_order_do_not_move_an_estimate(spark):
+    rows = [(n, str(n), "Fintech", "USA", None, 1.0) for n in range(20_000)]
+    records = frame(spark, "startup_funding", rows).coalesce(1)
+    once = estimate_startups(startup_sketches(records))
+    twice = estimate_startups(startup_sketches(records.union(records).repartition(5)))
+    assert_same_rows(twice, [(*key, 2 * rows, names) for *key, rows, names in rows_of(once)])
 
 
 def test_quantiles_stand_near_their_place(spark, awkward_dir):

@@ -31,7 +31,8 @@ def test_text_fields_survive_a_csv_writer(spark):
         csv.writer(text, quoting=quoting, lineterminator="").writerow(fields + ["1"] * 7)
         return text.getvalue()
 
-    parsed = parse_funding_lines(frame(spark, "funding_lines", delivery(1, 1, *map(encoded, records))))
+    lines = delivery(1, 1, *map(encoded, records))
+    parsed = parse_funding_lines(frame(spark, "funding_lines", lines))
     assert_same_rows(
         parsed.select("line_no", "name", "sector", "country_code", "round_d"),
         [(n, *(f.strip(" ") or None for f in fields), 1.0) for n, fields in enumerate(records, 2)],
@@ -53,12 +54,14 @@ def test_rerun_stores_no_record_or_reject_twice(spark, tmp_path):
     jobs.run_csv_load(frame(spark, "funding_lines", first * 2), *paths)
     records = jobs.run_csv_load(frame(spark, "funding_lines", first + second), *paths)
     assert_same_rows(records.select("delivery_id", "line_no"), [(1, 2), (1, 6), (2, 2)])
-    assert_same_rows(spark.read.parquet(paths[1]).select("delivery_id", "line_no"), [(1, 3), (2, 3)])
+    rejects = spark.read.parquet(paths[1])
+    assert_same_rows(rejects.select("delivery_id", "line_no"), [(1, 3), (2, 3)])
 
 
 @pytest.mark.parametrize("order", [(0, 1, 0), (1, 0)])
 def test_deliveries_apply_in_any_order(spark, tmp_path, either_join, order):
-    stored = [{"record_id": n, "name": name, "funding_total_usd": 1.0} for n, name in enumerate(["a", "a", "A", None, None])]
+    names = ["a", "a", "A", None, None]
+    stored = [(n, name, None, None, None, 1.0) for n, name in enumerate(names)]
     deliveries = [
         delivery(9, 1, record("a", 2), record("b", 3), record("b", 4), record("", 5), "short"),
         delivery(1, 2, record("a", "-")),
@@ -68,7 +71,7 @@ def test_deliveries_apply_in_any_order(spark, tmp_path, either_join, order):
         merged = jobs.run_upsert(frame(spark, "startup_funding", stored), lines, str(tmp_path))
     assert_same_rows(
         merged.select("name", "funding_total_usd", "outcome"),
-        [("a", None, "updated"), ("b", 4.0, "inserted"), ("A", 1.0, "kept")] + [(None, 1.0, "kept")] * 2,
+        [("a", None, "updated"), ("b", 4.0, "inserted"), *((n, 1.0, "kept") for n in names[2:])],
     )
     rejects = spark.read.parquet(str(tmp_path / "rejects"))
     assert_same_rows(rejects.select("line_no", "reason"), [(5, "nameless"), (6, "malformed")])

@@ -59,7 +59,8 @@ def test_name_groups(spark, either_join):
 
     plain = ["".join(rng.choices("ab", k=k)) for k in [7, 8, 9, 12, 63, 64, 65] * 3]
     for _ in range(120):
-        plain.append(typo(typo(rng.choice(plain))) if rng.random() < 0.3 else typo(rng.choice(plain)))
+        misspelled = typo(rng.choice(plain))
+        plain.append(typo(misspelled) if rng.random() < 0.3 else misspelled)
     plain += ["", ""]
     countries = rng.choices(["USA"] * 8 + ["usa", "", None], k=len(plain))
 
@@ -114,7 +115,8 @@ def test_attention_counts_distinct_titles(spark):
     titles = ["A meets B", "A meets B", "b, a and B", "A B C", "C buys D Labs", "E alone", None]
     funding = frame(spark, "startup_funding", enumerate(["A", "a", "B", "C", "D", "D Labs", "E"]))
     ranked = startup_attention_rank(funding, frame(spark, "headlines", map(headline, titles)))
-    assert_is_pagerank(ranked, Counter({("a", "b"): 2, ("a", "b", "c"): 1, ("c", "d", "d labs"): 1}))
+    casts = Counter({("a", "b"): 2, ("a", "b", "c"): 1, ("c", "d", "d labs"): 1})
+    assert_is_pagerank(ranked, casts)
 
 
 def test_attention_with_a_salted_hub_and_long_lists(spark, no_broadcast):

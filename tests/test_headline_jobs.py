@@ -62,8 +62,9 @@ def test_lexicon_update_equals_a_full_rescore(spark, lexicon, tmp_path):
     at, scored, edited = utc(2024, 1, 1), str(tmp_path / "scored"), str(tmp_path / "lexicon")
     rows = frame(spark, "headlines", map(headline, ["not good", "not good", "bad", "novel", None]))
     write_sentiment(enrich_headlines(rows, lexicon, at), scored)
-    updates = [(1, "novel", -1.0), (3, "novel", 1.0), (2, "not", None), (4, "bad", -2.0)]
-    changes = enrich.run_lexicon_update(lexicon, frame(spark, "lexicon_updates", updates), edited, scored)
+    edits = [(1, "novel", -1.0), (3, "novel", 1.0), (2, "not", None), (4, "bad", -2.0)]
+    updates = frame(spark, "lexicon_updates", edits)
+    changes = enrich.run_lexicon_update(lexicon, updates, edited, scored)
     assert_same_rows(
         changes.drop("old_score", "new_score"),
         [("not good", 2, "negative", "positive"), ("novel", 1, "neutral", "positive")],
@@ -90,14 +91,16 @@ def test_late_file_changes_only_its_own_day_of_the_archive(spark, tmp_path):
     expected = [(date(2024, 1, 1), 2, 40, 0), (date(2024, 1, 2), 1, 20, 20)]
     assert_same_rows(run(landed + fetch(2, 1)), expected)
     after = contents(archive)
-    assert {name.split("/")[0] for name, _ in after.items() ^ before.items()} == {"ingest_day=2024-01-01"}
+    changed_folders = {name.split("/")[0] for name, _ in after.items() ^ before.items()}
+    assert changed_folders == {"ingest_day=2024-01-01"}
     assert_same_rows(run(landed + fetch(2, 1)), expected)
     assert contents(archive) == after
 
 
 def test_merging_a_fetch_again_changes_nothing(spark, lexicon, tmp_path):
     def merge(*responses):
-        table = titles.run_title_merge(frame(spark, "news_responses", responses), lexicon, str(tmp_path))
+        fetched = frame(spark, "news_responses", responses)
+        table = titles.run_title_merge(fetched, lexicon, str(tmp_path))
         return table.select("title", "fetch_count", "outcome")
 
     history = frame(spark, "headlines", [headline("old", 0), headline(" both", 1)] * 2)
@@ -125,5 +128,8 @@ def test_refresh_after_failed_scoring_lands_nothing_twice(spark, lexicon, tmp_pa
     after = refresh.run_refresh(responses, funding, lexicon, lake)
     assert_same_rows(
         refresh.compare_refresh(before, after),
-        [("before", 1, 0, 1, -100.0, "Bearish", 1, 5.0), ("after", 3, 2, 1, 33.33, "Bullish", 1, 5.0)],
+        [
+            ("before", 1, 0, 1, -100.0, "Bearish", 1, 5.0),
+            ("after", 3, 2, 1, 33.33, "Bullish", 1, 5.0),
+        ],
     )

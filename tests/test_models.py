@@ -17,6 +17,8 @@ from fundmood.models.peer_groups import funding_profile_clusters
 from fundmood.models.series_a import predict_series_a, score_new_records
 from fundmood.models.title_classifier import TitleClassifier
 from fundmood.models.topics import headline_topics
+from fundmood.operators.mood import COUNT_COLUMNS
+from fundmood.operators.sentiment import label_sentiment
 from fundmood.plans import learned
 from fundmood.plans.inputs import Inputs
 from fundmood.schemas import STAGE_COLUMNS
@@ -41,7 +43,8 @@ def test_sentiment_model_beats_the_baseline_and_can_be_loaded(spark, data, tmp_p
 
     held_out = data.ratings.join(predictions, "rating_id", "left_semi")
     again = TitleClassifier.load(saved).predict(held_out)
-    assert_same_rows(again.select("rating_id", "rated_label", "predicted", "confidence"), rows_of(predictions))
+    expected = rows_of(predictions.drop("rated_label"))
+    assert_same_rows(again.select("rating_id", "predicted", "confidence"), expected)
 
 
 def test_sector_model_beats_both_baselines(spark, data, tmp_path):
@@ -52,7 +55,8 @@ def test_sector_model_beats_both_baselines(spark, data, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "training, expected", [([], (None, None)), ([(0, "?", "negative", None, BEFORE)], ("negative", 1.0))]
+    "training, expected",
+    [([], (None, None)), ([(0, "?", "negative", None, BEFORE)], ("negative", 1.0))],
 )
 def test_later_verdicts_teach_nothing(spark, tmp_path, training, expected):
     later = [(n, "up", "positive", None, AFTER) for n in range(1, 9)]
@@ -137,8 +141,9 @@ def test_forecast_is_about_as_good_as_the_better_baseline(spark, awkward_dir):
 def test_forecast_sees_neither_its_own_day_nor_later_ones(spark):
     def forecasts(last_day_positives):
         days = [("web", date(2024, 3, 20) + timedelta(n), 20, n, 0) for n in range(10)]
-        days += [("web", date(2024, 4, 2), 20, last_day_positives, 0), ("new", date(2024, 4, 1), 1, 1, 0)]
-        schema = "sector string, publish_day date, headline_count long, positive_count long, negative_count long"
+        days.append(("web", date(2024, 4, 2), 20, last_day_positives, 0))
+        days.append(("new", date(2024, 4, 1), 1, 1, 0))
+        schema = "sector string, publish_day date, " + ", ".join(f"{c} long" for c in COUNT_COLUMNS)
         result = forecast_sector_index(frame(spark, schema, days))
         return sorted(rows_of(result, "sector", "last_index", "mean_index", "forecast"))
 
@@ -147,18 +152,17 @@ def test_forecast_sees_neither_its_own_day_nor_later_ones(spark):
 
 def test_outlet_and_sector_effects_solve_the_ridge_problem(spark):
     rng = random.Random(12)
-    rows = [
-        (rng.choice([None, "", "a", "b", "web"]), rng.choice(["web", "other", "mobile"]), rng.random(), "neutral")
-        for _ in range(300)
-    ]
-    levels = [[("source", source or ""), ("sector", sector)] for source, sector, _, _ in rows]
+    sources, sectors = [None, "", "a", "b", "web"], ["web", "other", "mobile"]
+    rows = [(rng.choice(sources), rng.choice(sectors), rng.random()) for _ in range(300)]
+    levels = [[("source", source or ""), ("sector", sector)] for source, sector, _ in rows]
     counts = Counter(level for pair in levels for level in pair)
     design = np.array([[level in pair for level in counts] for pair in levels], dtype=float)
     scores = np.array([row[2] for row in rows])
-    effects = np.linalg.solve(design.T @ design + 10 * np.eye(len(counts)), design.T @ (scores - scores.mean()))
-    scored = frame(spark, "source string, sector string, sentiment_score double, sentiment_label string", rows)
+    penalised = design.T @ design + 10 * np.eye(len(counts))
+    effects = np.linalg.solve(penalised, design.T @ (scores - scores.mean()))
+    scored = frame(spark, "source string, sector string, sentiment_score double", rows)
     assert_same_rows(
-        source_adjusted_sentiment(scored),
+        source_adjusted_sentiment(label_sentiment(scored)),
         [(*level, n, scores.mean(), effect) for (level, n), effect in zip(counts.items(), effects)],
     )
 

@@ -81,7 +81,7 @@ def test_random_titles_against_a_loop(spark, lexicon, either_join, max_inline_to
     def piece() -> str:
         word = rng.choice([str, str, str.upper, str.title])(rng.choice(vocabulary))
         before, after = rng.choices(["", "", "", "", "!", "?", '"', "...", "“"], k=2)
-        return before + word + after + rng.choice("    \t\n\xa0\x1d ​")
+        return before + word + after + rng.choice("    \t\n\xa0\x1d \u200b")
 
     titles = ["".join(piece() for _ in range(rng.randrange(12))) for _ in range(3000)]
     actual = scores(spark, titles, score_sentiment, lexicon, max_inline_tokens=max_inline_tokens)

@@ -87,5 +87,6 @@ def test_custom_taxonomy_against_trying_every_keyword(spark, max_broadcast):
 
 
 def test_custom_taxonomy_without_keywords(spark):
-    tagged = tag_custom_sector(frame(spark, "title string", [("a",)]), frame(spark, "sector_keywords", []))
+    rows = frame(spark, "title string", [("a",)])
+    tagged = tag_custom_sector(rows, frame(spark, "sector_keywords", []))
     assert rows_of(tagged) == [("a", "other", None, 0)]

@@ -78,8 +78,9 @@ def test_components_of_chains_stars_and_cliques(spark, edges_per_task):
         *zip(pairs[::2], pairs[1::2]),
         (-1, -1),
     ]
+    components = connected_components(frame(spark, "a long, b long", edges), edges_per_task)
     found = {}
-    for node, component in rows_of(connected_components(frame(spark, "a long, b long", edges), edges_per_task)):
+    for node, component in rows_of(components):
         found.setdefault(component, []).append(node)
     expected = [chain, star, clique, *zip(pairs[::2], pairs[1::2])]
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundmood.session import temporary_settings
-from fundmood.sources.published import Published, add_batch_once, append_missing
+from fundmood.sources.published import Published, add_batch_once, append_missing, read_batches
 from fundmood.sources.scratch import CHECKPOINT_SETTING, new_workspace, shared_root
 from tests.support import assert_same_rows, contents, frame
 
@@ -16,14 +16,14 @@ from tests.support import assert_same_rows, contents, frame
 def test_failed_replacement_leaves_the_earlier_version(spark, tmp_path):
     table = Published(spark, str(tmp_path))
     assert not table.exists()
-    table.replace_all({"a": spark.range(1), "b": spark.range(1)}, tag="first")
+    table.replace_all({"a": spark.range(1), "b": spark.range(1)})
     broken = spark.range(1).select(F.raise_error("stop").cast("long").alias("id"))
     with pytest.raises(Exception, match="stop"):
         table.replace_all({"a": spark.range(2), "b": broken})
-    assert (table.tag(), table.read("a").count(), table.superseded()) == ("first", 1, [])
+    assert (table.read("a").count(), table.superseded()) == (1, [])
 
     table.replace_all({"a": table.read("a").union(table.read("b"))})
-    assert (table.tag(), table.read("a").count(), len(table.superseded())) == (None, 2, 2)
+    assert (table.read("a").count(), len(table.superseded())) == (2, 2)
 
 
 def test_append_takes_only_missing_keys(spark, tmp_path):
@@ -43,7 +43,7 @@ def test_append_takes_only_missing_keys(spark, tmp_path):
 def test_replayed_batch_adds_nothing(spark, tmp_path):
     for batch_id in (0, 1, 1):
         add_batch_once(spark.range(3), str(tmp_path), batch_id)
-    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 6
+    assert read_batches(spark, str(tmp_path)).count() == 6
 
 
 def session_stub(master: str, settings: dict):
