@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,19 +62,30 @@ def cohort_progression(
 
 
 def funding_subtotals(funding: DataFrame) -> DataFrame:
-    """Funding and true distinct startups for every combination of sector, country and year."""
-    letters = (F.when(F.grouping(name) == 0, letter) for name, letter in GRAIN_LETTERS.items())
-    grain = F.coalesce(F.nullif(F.concat_ws("", *letters), F.lit("")), F.lit("all"))
+    """Funding and true distinct startups for every combination of sector, country and year.
+
+    A cube would shuffle each name once per grain. Here a name's cells are brought together
+    first, so that all eight grains count it where it already is.
+    """
+    grains = [
+        {
+            "grain": "".join(GRAIN_LETTERS[name] for name in kept) or "all",
+            **{name: F.col(name) if name in kept else None for name in GRAIN_LETTERS},
+        }
+        for size in range(len(GRAIN_LETTERS) + 1)
+        for kept in combinations(GRAIN_LETTERS, size)
+    ]
+    records, capital = (F.sum(name).alias(name) for name in ("record_count", "total_funding"))
     return (
         valid_funding(funding)
-        .cube(*GRAIN_LETTERS)
-        .agg(
-            grain.alias("grain"),
-            F.count("*").alias("record_count"),
-            F.count_distinct("name").alias("startup_count"),
-            F.sum("funding_total_usd").alias("total_funding"),
-        )
-        .select("grain", *GRAIN_LETTERS, "record_count", "startup_count", "total_funding")
+        .groupBy("name", *GRAIN_LETTERS)
+        .agg(F.count("*").alias("record_count"), F.sum("funding_total_usd").alias("total_funding"))
+        .repartition("name")
+        .select("name", "record_count", "total_funding", as_rows(grains))
+        .groupBy("name", "grain", *GRAIN_LETTERS)
+        .agg(records, capital)
+        .groupBy("grain", *GRAIN_LETTERS)
+        .agg(records, F.count("name").alias("startup_count"), capital)
     )
 
 

@@ -30,8 +30,11 @@ class Lookup:
     def __init__(self, table: DataFrame, *keys: str):
         self.keys = list(keys)
         self.table = checkpoint(table)
-        limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self.is_small = _size_in_bytes(self.table) <= limit
+        spark, size = table.sparkSession, _size_in_bytes(self.table)
+        limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self.is_small = size <= limit
+        # While a task's share of the table fits in memory, the rows need not be sorted.
+        self._strategy = "shuffle_hash" if size <= limit * shuffle_width(spark) else "merge"
 
     def join_onto(
         self, rows: DataFrame, spread_by: Column | str | None, how: str = "inner"
@@ -45,7 +48,7 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
         if spread_by is None:
-            return rows.join(self.table, self.keys, how)
+            return rows.join(self.table.hint(self._strategy), self.keys, how)
 
         key_hash = F.xxhash64(*self.keys)
         glimpse = rows.select(key_hash.alias("key")).sample(_GLIMPSE_SHARE, seed=0)
@@ -58,7 +61,7 @@ class Lookup:
 
         dealt = salted(rows, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
         copied = salted(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return dealt.join(copied, [*self.keys, "salt"], how).drop("salt")
+        return dealt.join(copied.hint(self._strategy), [*self.keys, "salt"], how).drop("salt")
 
 
 def _size_in_bytes(table: DataFrame) -> int:

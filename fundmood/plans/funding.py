@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmood.operators import cohorts, funding, grouping, macro, quality
-from fundmood.plans.inputs import Inputs
+from fundmood.plans.inputs import EXAMPLE_SELECTION, Inputs
 
 KPI_SELECTIONS = {
     "default": None,
@@ -47,9 +47,14 @@ def funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return funding.funnel_counts(Inputs(spark, data_dir).funding)
 
 
+def funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stage counts as five rows, from Seed to Series D."""
+    return funding.funnel_stages(funnel_counts(spark, data_dir))
+
+
 def funnel_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel from Seed to Series D, relative to Seed."""
-    return funding.funnel_conversion(funding.funnel_stages(funnel_counts(spark, data_dir)))
+    return funding.funnel_conversion(funnel_stages(spark, data_dir))
 
 
 def sector_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +62,23 @@ def sector_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return funding.sector_options(Inputs(spark, data_dir).by_sector_country)
 
 
+def select_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures per sector and country of the ``EXAMPLE_SELECTION``."""
+    return funding.select_sectors(Inputs(spark, data_dir).by_sector_country, EXAMPLE_SELECTION)
+
+
 def sector_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The selectable sectors with their rank by capital, least capital first."""
     by_sector = funding.sector_rollup(Inputs(spark, data_dir).by_sector_country)
     return funding.sectors_by_funding(by_sector)
 
 
+def sectors_by_funding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars of the sector chart for the ``EXAMPLE_SELECTION``, least capital first."""
+    by_sector = funding.sector_rollup(Inputs(spark, data_dir).by_sector_country, EXAMPLE_SELECTION)
+    return funding.sectors_by_funding(by_sector).select("sector", "total_funding")
+
+
 def top_funded_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The selectable sector that has raised the most."""
     by_sector = funding.sector_rollup(Inputs(spark, data_dir).by_sector_country)

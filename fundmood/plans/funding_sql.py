@@ -47,6 +47,16 @@ FROM (
 )
 """
 
+FUNNEL_STAGES = f"SELECT stage_order, stage, stage_count FROM ({FUNNEL_CONVERSION})"
+
+SELECT_SECTORS = f"""
+FROM ({FUNDING_BY_SECTOR_COUNTRY}) WHERE sector IN ('Technology', 'Healthcare', 'CleanTech')
+"""
+
+SECTORS_BY_FUNDING = f"""
+SELECT sector, sum(total_funding) AS total_funding FROM ({SELECT_SECTORS}) GROUP BY sector
+"""
+
 SECTOR_ROLLUP = f"""
 SELECT *, (row_number() OVER (ORDER BY total_funding DESC, sector))::INT AS funding_rank
 FROM (

@@ -14,6 +14,9 @@ from fundmood.sources.tables import read_table, stream_table, use_all_cores
 # The job time of the named queries, fixed so that their results can be compared between runs.
 JOB_TIME = datetime(2024, 5, 1, tzinfo=timezone.utc)
 
+# The sectors chosen by the named queries that show a selection other than the default.
+EXAMPLE_SELECTION = ("Technology", "Healthcare", "CleanTech")
+
 
 class Inputs:
     """The standard tables in one folder. Nothing is read until a result is asked for."""

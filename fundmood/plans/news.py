@@ -29,9 +29,19 @@ def normalize_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.normalize_articles(explode_articles(spark, data_dir))
 
 
+def drop_invalid_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The normalized articles whose title is neither empty nor withdrawn."""
+    return articles.drop_invalid_titles(normalize_articles(spark, data_dir))
+
+
 def dedupe_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first article of each usable title within each fetch."""
-    return articles.dedupe_titles(articles.drop_invalid_titles(normalize_articles(spark, data_dir)))
+    return articles.dedupe_titles(drop_invalid_titles(spark, data_dir))
+
+
+def stamp_fetch_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept articles with their fetch's time as landed rows and file names show it."""
+    return articles.stamp_fetch_time(dedupe_titles(spark, data_dir))
 
 
 def search_articles(spark: SparkSession, data_dir: str) -> DataFrame:

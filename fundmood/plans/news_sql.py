@@ -5,6 +5,8 @@ from fundmood.plans.shared_sql import SPACES, instant, lower, searched_text, sec
 
 PUBLISHED = instant("published_at")
 INGESTED = instant("ingested_at")
+FETCH_TIME = "strftime(fetched_at, '%Y-%m-%dT%H:%M:%S.%f+00:00')"
+FILE_STAMP = "strftime(fetched_at, '%Y%m%d_%H%M%S')"
 
 FETCHES = """(
     SELECT fetch_id, timezone('UTC', fetched_at) AS fetched_at,
@@ -36,11 +38,17 @@ SELECT fetch_id, pos, fetched_at, coalesce({strip("title")}, '') AS title,
 FROM ({EXPLODE_ARTICLES})
 """
 
+DROP_INVALID_TITLES = f"FROM ({NORMALIZE_ARTICLES}) WHERE title NOT IN ('', '[Removed]')"
+
 DEDUPE_TITLES = f"""
-FROM ({NORMALIZE_ARTICLES}) WHERE title NOT IN ('', '[Removed]')
+FROM ({DROP_INVALID_TITLES})
 QUALIFY row_number() OVER (PARTITION BY fetch_id, title ORDER BY pos) = 1
 """
 
+STAMP_FETCH_TIME = f"""
+SELECT *, {FETCH_TIME} AS ingested_at, {FILE_STAMP} AS batch_ts FROM ({DEDUPE_TITLES})
+"""
+
 SEARCH_ARTICLES = f"""
 SELECT DISTINCT article_id, title, coalesce(source.name, '') AS source,
     len([

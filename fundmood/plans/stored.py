@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fundmood.jobs import enrich, funding, ingest, rollups, titles
 from fundmood.operators import deliveries, reports
 from fundmood.operators.sentiment import enrich_headlines
-from fundmood.plans.inputs import JOB_TIME, Inputs
+from fundmood.plans.inputs import EXAMPLE_SELECTION, JOB_TIME, Inputs
 from fundmood.schemas import LANDED_TYPES
 from fundmood.sources.landing import read_headlines
 from fundmood.sources.scratch import new_workspace
 from fundmood.sources.tables import write_sentiment
 
-REPORT_SELECTION = ("Technology", "Healthcare", "CleanTech")
-
 
 def ingest_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headlines that ingest lands from the raw responses."""
@@ -87,8 +85,8 @@ def materialize_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every number that the dashboard charts for the ``REPORT_SELECTION``."""
-    tables = reports.report_tables(_stored_rollups(spark, data_dir), REPORT_SELECTION)
+    """Every number that the dashboard charts for the ``EXAMPLE_SELECTION``."""
+    tables = reports.report_tables(_stored_rollups(spark, data_dir), EXAMPLE_SELECTION)
     return reports.report_measures(tables)
 
 

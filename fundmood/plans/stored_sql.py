@@ -5,7 +5,9 @@ from fundmood.plans.funding_sql import FUNDING_BY_SECTOR_COUNTRY, FUNNEL_CONVERS
 from fundmood.plans.news_sql import (
     DEDUPE_TITLES,
     EXPLODE_ARTICLES,
+    FETCH_TIME,
     FETCHES,
+    FILE_STAMP,
     INGESTED,
     USABLE_HEADLINES,
 )
@@ -13,20 +15,19 @@ from fundmood.plans.sentiment_sql import SENTIMENT_DISTRIBUTION, SENTIMENT_INDEX
 from fundmood.plans.shared_sql import scored, sector, strip
 from fundmood.schemas import AMOUNT_COLUMNS, FUNDING_COLUMNS
 
-_FETCH_TIME = "strftime(fetched_at, '%Y-%m-%dT%H:%M:%S.%f+00:00')"
 _RECORD = ", ".join(FUNDING_COLUMNS)
 _VALUES = ", ".join(FUNDING_COLUMNS[1:])
 
 INGESTED_HEADLINES = f"""
 SELECT fetch_id, pos, title, description, {sector(BROAD)} AS sector, published_at,
-    {_FETCH_TIME} AS ingested_at, source, url
+    {FETCH_TIME} AS ingested_at, source, url
 FROM ({DEDUPE_TITLES})
 """
 
 INGEST_SUMMARY_FIGURES = f"""
 SELECT fetch_id, if(readable, 'ok', 'failed') AS status, len(articles) AS articles_fetched,
-    coalesce(saved, 0) AS headlines_saved, {_FETCH_TIME} AS ingestion_time,
-    strftime(fetched_at, '%Y%m%d_%H%M%S') AS batch_ts
+    coalesce(saved, 0) AS headlines_saved, {FETCH_TIME} AS ingestion_time,
+    {FILE_STAMP} AS batch_ts
 FROM {FETCHES}
 LEFT JOIN (SELECT fetch_id, count(*) AS saved FROM ({DEDUPE_TITLES}) GROUP BY ALL) USING (fetch_id)
 """

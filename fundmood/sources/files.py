@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import secrets
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 
@@ -12,6 +14,15 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
+def appender(df: DataFrame) -> DataFrameWriter:
+    """A writer that adds ``df`` to a folder, and nothing that a killed job has left there.
+
+    By default all jobs are attempt 0, so a commit would also take in the other's finished tasks.
+    """
+    attempt = secrets.randbelow(2**31)
+    return df.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 class Folder:
     """A location named by a path or URI. It need not exist yet."""
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmood.session import run_together
-from fundmood.sources.files import Folder
+from fundmood.sources.files import Folder, appender
 from fundmood.sources.scratch import cached
 
 _VERSION_NAME = re.compile(r"v\d{8}")
@@ -102,7 +102,7 @@ def append_missing(
         if partition_by:
             # Gathers each partition into few files, and splits one that is too large for a task.
             rows = rows.hint("rebalance", *partition_by)
-        rows.write.partitionBy(*partition_by).parquet(path, mode="append", compression="snappy")
+        appender(rows).partitionBy(*partition_by).parquet(path, compression="snappy")
 
     if not Folder(spark, path).exists():
         append(df)

@@ -55,7 +55,9 @@ def test_global_dedupe_merges_copies_before_the_shuffle(data):
     assert "partial_min" in plan and "Window" not in plan
 
 
-def test_top_lists_are_cut_before_the_shuffle(data):
+def test_top_lists_are_cut_before_the_shuffle(data, monkeypatch):
+    # A checkpoint would hide the part of the plan that lies before it.
+    monkeypatch.setattr("fundmood.operators.archive.checkpoint", lambda df: df)
     for top_list in (
         top_startups(data.funding),
         trending_terms(data.headlines),

@@ -40,6 +40,12 @@ def test_append_takes_only_missing_keys(spark, tmp_path):
     assert contents(tmp_path) == files
 
 
+def test_append_ignores_the_finished_tasks_of_a_killed_job(spark, tmp_path):
+    rows = frame(spark, "a long", [(1,)])
+    rows.write.parquet(str(tmp_path / "_temporary" / "0" / "task_1_0000_m_000000"))
+    assert_same_rows(append_missing(rows, str(tmp_path), ["a"]), [(1,)])
+
+
 def test_replayed_batch_adds_nothing(spark, tmp_path):
     for batch_id in (0, 1, 1):
         add_batch_once(spark.range(3), str(tmp_path), batch_id)
