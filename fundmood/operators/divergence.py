@@ -1,4 +1,7 @@
-"""Where the mood of the news and the history of capital part ways, sector by sector."""
+"""Where the mood of the news and the history of capital part ways, sector by sector.
+
+Both sides are reduced to one row per sector, or per sector and week, before they meet.
+"""
 
 from __future__ import annotations
 

@@ -1,7 +1,8 @@
 """The dashboard's funding figures.
 
 Each base result has its own population, so their totals need not agree. The second-level
-rollups add up the first level's distinct counts: a name in two groups counts twice.
+rollups add up the first level's distinct counts: a name in two groups counts twice. Their
+windows have one row per sector or stage.
 """
 
 from __future__ import annotations

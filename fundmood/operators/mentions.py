@@ -41,9 +41,7 @@ class NameIndex:
         """One row per input row and name in its title, which is replaced by a ``title_id``."""
         phrases = self._phrases(titles)
         if not self._names.is_small:
-            # A shuffled phrase must not drag its whole title along.
-            short_id = fingerprint(F.col("title_id").cast("string"))
-            phrases = checkpoint(phrases.withColumn("title_id", short_id))
+            phrases = checkpoint(phrases)  # read twice: to find the hot names, and to join
         return self._names.join_onto(phrases, spread_by="title_id")
 
     def summarize(
@@ -58,24 +56,34 @@ class NameIndex:
 
     def _phrases(self, titles: DataFrame) -> DataFrame:
         """Each row's distinct phrases that start like a name and are as long as it."""
-        each_word = F.posexplode_outer("words").alias("place", "word")
+        carried = ["title_id", *titles.drop("title").columns]
         if self._openings.is_small:
-            # With the title as its own id, a partitioning by title also serves the distinct.
-            rows = titles.withColumns({"title_id": F.col("title"), "words": words("title")})
-            placed = self._with_lengths(rows.select("*", each_word))
-        else:
-            # Each word is shuffled as three numbers, and only the hits return to their titles.
-            numbered = checkpoint(titles.withColumn("title_id", F.monotonically_increasing_id()))
-            rows = numbered.withColumn("words", words("title"))
-            hits = self._with_lengths(rows.select("title_id", each_word))
-            placed = numbered.join(hits, "title_id").withColumn("words", words("title"))
-        phrase = F.array_join(F.slice("words", F.col("place") + 1, F.col("length")), " ")
-        carried = titles.drop("title").columns
-        return placed.select("title_id", *carried, phrase.alias("name_key")).distinct()
-
-    def _with_lengths(self, placed_words: DataFrame) -> DataFrame:
-        hashed = placed_words.withColumn("opening", F.xxhash64("word")).drop("word")
-        return self._openings.join_onto(hashed, spread_by="title_id")
+            placed = self._openings_in(titles.withColumn("title_id", fingerprint("title")))
+            phrase = _phrase(F.col("place"), F.col("length"))
+            return placed.select(*carried, phrase.alias("name_key")).distinct()
+
+        # Each word is shuffled as three numbers, and only the hits return to their titles.
+        numbered = checkpoint(titles.withColumn("title_id", F.monotonically_increasing_id()))
+        hits = (
+            self._openings_in(numbered)
+            .groupBy("title_id")
+            .agg(F.collect_list(F.struct("place", "length")).alias("hits"))
+        )
+        phrases = F.transform("hits", lambda hit: _phrase(hit["place"], hit["length"]))
+        return (
+            numbered.join(hits, "title_id")
+            .withColumn("words", words("title"))
+            .select(*carried, F.explode(F.array_distinct(phrases)).alias("name_key"))
+        )
+
+    def _openings_in(self, titles: DataFrame) -> DataFrame:
+        """One row per ``place`` among a title's ``words`` and ``length`` of a name begun there."""
+        placed = (
+            titles.withColumn("words", words("title"))
+            .select("*", F.posexplode_outer("words").alias("place", "word"))
+            .withColumn("opening", F.xxhash64("word"))
+        )
+        return self._openings.join_onto(placed, spread_by="title_id")
 
 
 def with_name_key(funding: DataFrame) -> DataFrame:
@@ -150,6 +158,10 @@ def funding_sentiment_correlation(
     )
 
 
+def _phrase(place: Column, length: Column) -> Column:
+    return F.array_join(F.slice("words", place + 1, length), " ")
+
+
 def _labelled_titles(headlines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each title once, so that its copies are scored and searched together."""
     titles = classify_titles(headlines.groupBy("title").count(), lexicon)

@@ -124,6 +124,15 @@ def test_attention_with_a_salted_hub_and_long_lists(spark, no_broadcast):
     names = [f"n{n}" for n in range(300)]
     casts = Counter(tuple(sorted(rng.sample(names[:100], rng.randrange(2, 5)))) for _ in range(80))
     casts.update(("hub", name) for name in names[50:250])
-    casts.update({tuple(names[240:]): 3, tuple(names[245:]): 1})
+    casts.update({tuple(names[240:]): 3, tuple(names[245:]): 1, tuple(names[230:246]): 1})
+    casts.update([tuple(names[298:]), (names[235], names[290])])
     rows = frame(spark, "members array<string>, weight long", casts.items())
     assert_is_pagerank(rank_casts(rows, memberships_per_key=20), casts)
+
+
+def test_one_huge_title_costs_no_pairs(spark, either_join):
+    names = [f"name{n}" for n in range(30_000)]
+    titles = [" ".join(names), *(f"{name} meets outsider" for name in names)]
+    funding = frame(spark, "startup_funding", enumerate([*names, "outsider"]))
+    ranked = startup_attention_rank(funding, frame(spark, "headlines", map(headline, titles)))
+    assert Counter(rows_of(ranked, "partner_count", "total_weight")) == {(30_000, 30_000): 30_001}
