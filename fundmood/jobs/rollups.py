@@ -8,12 +8,15 @@ from fundmood.operators.estimates import startup_sketches
 from fundmood.operators.funding import Selection
 from fundmood.operators.reports import Rollups, compute_rollups, report_tables
 from fundmood.sources.published import Published
+from fundmood.sources.scratch import cached
 
 
 def materialize_rollups(funding: DataFrame, scored: DataFrame, rollups_dir: str) -> Rollups:
     """Replace the five stored results at once, and return them as stored."""
-    results = compute_rollups(funding, scored)._asdict()
-    return Rollups(**Published(funding.sparkSession, rollups_dir).replace_all(results))
+    results, store = compute_rollups(funding, scored), Published(funding.sparkSession, rollups_dir)
+    # The headline total comes from the distribution, so the headlines are read once.
+    with cached(results.sentiment):
+        return Rollups(**store.replace_all(results._asdict()))
 
 
 def load_rollups(spark: SparkSession, rollups_dir: str) -> Rollups:

@@ -52,12 +52,13 @@ class Rollups(NamedTuple):
 
 def compute_rollups(records: DataFrame, scored: DataFrame) -> Rollups:
     """The base results of the funding records and the scored headlines."""
+    distribution = mood.sentiment_share(mood.sentiment_distribution(scored))
     return Rollups(
         funding=funding.funding_by_sector_country(records),
         trends=funding.sector_trends(records),
         funnel=funding.funnel_counts(records),
-        sentiment=mood.sentiment_share(mood.sentiment_distribution(scored)),
-        headlines=mood.total_headlines(scored),
+        sentiment=distribution,
+        headlines=distribution.agg(F.zeroifnull(F.sum("headline_count")).alias("total")),
     )
 
 

@@ -51,7 +51,9 @@ def stream_dedupe_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title once, as the stream passed it on."""
     data, output_dir = Inputs(spark, data_dir), new_workspace(spark, "titles")
     headlines = stream_table(spark, data_dir, "headlines")
-    titles.stream_dedupe_titles(headlines, data.lexicon, output_dir).awaitTermination()
+    titles.stream_dedupe_titles(
+        headlines, data.lexicon, output_dir, state_partitions=spark.sparkContext.defaultParallelism
+    ).awaitTermination()
     return titles.read_passed_titles(spark, output_dir)
 
 

@@ -15,8 +15,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Text work is heavy per byte, so even a small shuffle partition is worth a core of its own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Without this, a small cached result is written as one file per shuffle partition.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes building a plan ten times slower.

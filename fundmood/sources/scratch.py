@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundmood.session import temporary_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Without this, a small cached result keeps one task, and one file, per shuffle partition.
+_COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_PERSISTING = threading.Lock()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -39,7 +46,8 @@ def checkpoint(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` for several actions. Blocks lost with an executor are recomputed."""
-    df.persist()
+    with _PERSISTING, temporary_settings(df.sparkSession, _COALESCE_CACHED):
+        df.persist()
     try:
         yield df
     finally:

@@ -8,18 +8,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fundmood.operators.sentiment import classify_titles
 from fundmood.operators.titles import usable_titles
+from fundmood.session import shuffle_width
 from fundmood.sources.published import add_batch_once, read_batches
 from fundmood.streaming.runner import LARGE_STATE, start
 
 
 def stream_dedupe_titles(
-    headlines: DataFrame, lexicon: DataFrame, output_dir: str, every: str | None = None
+    headlines: DataFrame,
+    lexicon: DataFrame,
+    output_dir: str,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Add each stripped title, scored, to a table in the batch that first brings it.
 
     Titles are remembered for good. ``dropDuplicates`` would send every copy of a hot title to
     one task, so the state is an aggregate, which merges copies before the shuffle: a title is
-    new as long as only one batch has seen it.
+    new as long as only one batch has seen it. The first start fixes the number of
+    ``state_partitions``, by default at the session's shuffle width.
     """
     sightings = (
         usable_titles(headlines)
@@ -34,7 +40,9 @@ def stream_dedupe_titles(
     writer = new_titles.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: add_batch_once(batch, output_dir, batch_id)
     )
-    return start(headlines.sparkSession, writer, output_dir, every, LARGE_STATE)
+    spark = headlines.sparkSession
+    width = {"spark.sql.shuffle.partitions": str(state_partitions or shuffle_width(spark))}
+    return start(spark, writer, output_dir, every, LARGE_STATE | width)
 
 
 def read_passed_titles(spark: SparkSession, output_dir: str) -> DataFrame:
