@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmood.functions.times import parse_instant, utc_day
+from fundmood.session import temporary_settings
 from fundmood.sources.published import append_missing
 from fundmood.sources.scratch import cached, checkpoint
 
+# A day is split into several files only beyond this size.
+_LARGE_FILES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "512m"}
+
 
 def run_compaction(headlines: DataFrame, archive_dir: str) -> DataFrame:
     """Archive each landed row once under ``ingest_day=<day>``, and describe the archive by day.
@@ -18,9 +22,10 @@ def run_compaction(headlines: DataFrame, archive_dir: str) -> DataFrame:
     """
     dated = headlines.withColumn("ingest_day", utc_day(parse_instant("ingested_at")))
     with cached(dated.groupBy(*dated.columns).count()) as distinct_rows:
-        archive = append_missing(
-            distinct_rows.drop("count"), archive_dir, ["fetch_id", "pos"], ["ingest_day"]
-        )
+        with temporary_settings(headlines.sparkSession, _LARGE_FILES):
+            archive = append_missing(
+                distinct_rows.drop("count"), archive_dir, ["fetch_id", "pos"], ["ingest_day"]
+            )
         surplus = F.sum(F.col("count") - 1).alias("repeats_dropped")
         repeats = checkpoint(distinct_rows.groupBy("ingest_day").agg(surplus))
     return (
