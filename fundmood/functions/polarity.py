@@ -5,7 +5,8 @@ Gilbert, "A Parsimonious Rule-based Model for Sentiment Analysis of Social Media
 They run inside the row, so scoring needs neither a shuffle nor a Python worker.
 
 The expressions here refer to ``text`` and to three aligned arrays: its ``tokens``, their
-lower-cased ``keys``, and their ``entries`` in the lexicon, null where there is none.
+lower-cased ``keys``, and their ``entries`` in the lexicon, null where there is none. The entry
+of a word has a ``valence``, and any other entry names its kind of ``modifier``.
 """
 
 from __future__ import annotations
@@ -25,9 +26,6 @@ EXCLAMATION_SHIFT, MAX_EXCLAMATIONS = 0.292, 4
 QUESTION_SHIFT, MANY_QUESTIONS_SHIFT = 0.18, 0.96
 SQUASH = 15
 
-# What the lexicon says about a token: a word has a valence, any other kind is a modifier.
-ENTRY_TYPE = "struct<valence: double, modifier: string>"
-
 # The tokens that can modify a word, nearest first.
 LOOK_BACK = "array({})".format(
     ", ".join(f"({n} AS distance, {w}D AS weight)" for n, w in enumerate(DISTANCE_WEIGHTS, 1))

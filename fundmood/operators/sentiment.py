@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmood.functions.idioms import spell_out_emoji, word_with_idioms
 from fundmood.functions.measures import SCORE_THRESHOLD, sentiment_label
-from fundmood.functions.polarity import ENTRY_TYPE, WORD_IN_CONTEXT, compound_score, tokens_of
-from fundmood.functions.sql_text import identifier, let, quoted
+from fundmood.functions.polarity import WORD_IN_CONTEXT, compound_score, tokens_of
+from fundmood.functions.sql_text import identifier, let
 from fundmood.functions.text import fingerprint, or_empty
 from fundmood.functions.times import clock, format_time
+from fundmood.operators.inline_lookup import inline_lookup
 from fundmood.operators.lookup import Lookup
 from fundmood.operators.sectors import tag_title_sector
 from fundmood.schemas import SCORED_COLUMNS
@@ -39,14 +39,14 @@ def score_sentiment(
     skew and also works on a stream.
     """
     is_word = F.col("kind") == "word"
-    entries = lexicon.select(
-        "token",
-        F.when(is_word, F.col("valence")).alias("valence"),
+    entry = F.struct(
+        F.when(is_word, F.col("valence").cast("double")).alias("valence"),
         F.when(~is_word, F.col("kind")).alias("modifier"),
     )
-    head = entries.withColumn("code", F.hash("token")).take(max_inline_tokens + 1)
-    if len(head) <= max_inline_tokens:
-        return _score_in_place(df, head, text_col, word_rule)
+    entries = lexicon.select(F.col("token").alias("key"), entry.alias("value"))
+    token_count = lexicon.count()
+    if token_count <= max_inline_tokens:
+        return _score_in_place(df, entries, token_count, text_col, word_rule)
     if df.isStreaming:
         raise ValueError(f"score inside foreachBatch with more than {max_inline_tokens} tokens")
     return _score_by_join(df, entries, text_col, word_rule)
@@ -87,32 +87,27 @@ def enrich_headlines(
 
 
 def _score_in_place(
-    df: DataFrame, entries: Sequence[Row], text_col: str, word_rule: str
+    df: DataFrame, entries: DataFrame, token_count: int, text_col: str, word_rule: str
 ) -> DataFrame:
-    # Spark searches a map key by key, so the tokens are hashed into many maps of about two.
-    buckets = [{} for _ in range(len(entries) // 2 + 1)]
-    for token, valence, modifier, code in entries:
-        entry = {"modifier": modifier} if modifier else {"valence": valence}
-        buckets[code % len(buckets)][token] = entry
-    table = f"from_json({quoted(json.dumps(buckets))}, 'array<map<string, {ENTRY_TYPE}>>')"
-    score = let(
-        compound_score(word_rule),
-        text=f"coalesce({identifier(text_col)}, '')",
-        **_TOKENIZED,
-        entries=f"transform(keys, key -> {table}[pmod(hash(key), {len(buckets)})][key])",
-    )
-    # As the output of a generator, the score is never copied into later filters and recomputed.
-    return df.withColumn("sentiment_score", F.expr(f"explode(array({score}))"))
+    with inline_lookup(df.sparkSession, entries, token_count) as entry_of:
+        score = let(
+            compound_score(word_rule),
+            text=f"coalesce({identifier(text_col)}, '')",
+            **_TOKENIZED,
+            entries=f"transform(keys, key -> {entry_of('key')})",
+        )
+        # As a generator's output, the score is never copied into later filters and recomputed.
+        return df.withColumn("sentiment_score", F.expr(f"explode(array({score}))"))
 
 
 def _score_by_join(df: DataFrame, entries: DataFrame, text_col: str, word_rule: str) -> DataFrame:
     """Score each distinct text once, joining its tokens with a lexicon of any size."""
     texts = df.select(or_empty(text_col).alias("text")).distinct()
     texts = texts.withColumn("text_id", fingerprint("text"))
-    keys = F.posexplode(F.expr(let("keys", **_TOKENIZED))).alias("place", "token")
-    placed_entry = F.struct("place", F.struct("valence", "modifier"))
+    keys = F.posexplode(F.expr(let("keys", **_TOKENIZED))).alias("place", "key")
+    placed_entry = F.struct("place", "value")
     known = (
-        Lookup(entries, "token")
+        Lookup(entries, "key")
         .join_onto(texts.select("text_id", keys), spread_by="text_id")
         .groupBy("text_id")
         .agg(F.map_from_entries(F.collect_list(placed_entry)).alias("known"))

@@ -28,6 +28,11 @@ def test_scoring_reads_one_column_and_needs_no_shuffle_or_python(data):
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
+def test_lexicon_stays_out_of_the_printed_plan_and_the_catalog(spark, data):
+    assert len(physical_plan(enrich_headlines(data.headlines, data.lexicon))) < 20_000
+    assert spark.sql("SHOW VIEWS IN global_temp LIKE 'lookup*'").isEmpty()
+
+
 def test_filter_on_the_label_does_not_score_twice(data):
     scored = classify_titles(data.headlines, data.lexicon).where("sentiment_label = 'positive'")
     assert physical_plan(scored).count("regexp_extract_all") == 1
