@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fundmood.functions.text import is_usable_title, strip_text
 from fundmood.functions.times import parse_instant, publish_week
+from fundmood.operators.lookup import Lookup
 from fundmood.operators.ranks import top_per_group
 from fundmood.operators.sentiment import classify_titles, score_sentiment
 
@@ -56,24 +57,23 @@ def title_history(headlines: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def merge_title_history(history: DataFrame, headlines: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Merge the headlines of new fetches into a title table. Only new titles are scored."""
-    new = title_sightings(headlines).toDF("title", "new_first", "new_last", "new_count")
-    is_inserted = F.isnull("fetch_count")
-    outcome = F.when(is_inserted, "inserted").when(F.isnull("new_count"), "kept")
-    merged = history.join(new, "title", "full").select(
-        "title",
-        F.least("first_seen", "new_first").alias("first_seen"),
-        F.greatest("last_seen", "new_last").alias("last_seen"),
-        (F.zeroifnull("fetch_count") + F.zeroifnull("new_count")).alias("fetch_count"),
-        F.col("sentiment_score").alias("known_score"),
-        F.when(is_inserted, F.col("title")).alias("unscored"),
-        outcome.otherwise("updated").alias("outcome"),
-    )
-    return (
-        score_sentiment(merged, lexicon, text_col="unscored")
-        .withColumn("sentiment_score", F.coalesce("known_score", "sentiment_score"))
-        .select(*_HISTORY_COLUMNS)
+    """Merge the headlines of new fetches into a title table.
+
+    Only new titles are scored, and the table is not shuffled unless the fetches are large too.
+    """
+    new = Lookup(title_sightings(headlines).select("title", F.struct("*").alias("new")), "title")
+    stored = new.join_onto(history, spread_by=None, how="left").withColumns(
+        {
+            "first_seen": F.least("first_seen", "new.first_seen"),
+            "last_seen": F.greatest("last_seen", "new.last_seen"),
+            "fetch_count": F.col("fetch_count") + F.zeroifnull("new.fetch_count"),
+            "outcome": F.when(F.isnull("new"), "kept").otherwise("updated"),
+        }
     )
+    known = new.join_onto(history.select("title"), spread_by=None, how="left_semi")
+    unknown = new.table.join(known, "title", "left_anti").select("new.*")
+    inserted = score_sentiment(unknown, lexicon).withColumn("outcome", F.lit("inserted"))
+    return stored.select(*_HISTORY_COLUMNS).unionByName(inserted)
 
 
 def extreme_headlines(headlines: DataFrame, lexicon: DataFrame, k: int = 5) -> DataFrame:

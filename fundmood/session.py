@@ -16,6 +16,7 @@ DEFAULT_SETTINGS = {
     # Text work is heavy per byte, so even a small shuffle partition is worth a core of its own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes building a plan ten times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

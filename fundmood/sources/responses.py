@@ -43,9 +43,7 @@ def decode_responses(responses: DataFrame, skip: DataFrame | None = None) -> Dat
     """
     fetches = responses.dropDuplicates(["fetch_id"])
     if skip is not None:
-        # An anti-join would be planned ahead of the line above and shuffle every copy.
-        known = skip.select("fetch_id", F.lit(True).alias("known"))
-        fetches = fetches.join(known, "fetch_id", "left").where(F.isnull("known"))
+        fetches = fetches.join(skip, "fetch_id", "left_anti")
     decoded = fetches.withColumn("response", parse_response("body"))
     failed_body = F.when(F.isnull("response"), F.col("body")).alias("failed_body")
     return decoded.select("fetch_id", "fetched_at", "response", failed_body)

@@ -13,6 +13,7 @@ from fundmood.operators.sentiment import classify_titles, enrich_headlines
 from fundmood.operators.terms import trending_terms
 from fundmood.operators.titles import dedupe_titles_global, extreme_headlines
 from fundmood.plans.inputs import Inputs
+from fundmood.sources.responses import decode_responses
 from fundmood.sources.tables import use_all_cores
 from tests.support import physical_plan
 
@@ -49,6 +50,12 @@ def test_ingest_shuffles_and_decodes_once(data):
     assert headlines._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
 
 
+def test_copies_of_a_fetch_are_merged_before_they_meet_a_large_ledger(data, no_broadcast):
+    responses = data.table("news_responses")
+    plan = physical_plan(decode_responses(responses, skip=data.headlines))
+    assert plan.index("LeftAnti") < plan.index("partial_first")
+
+
 def test_selection_reaches_the_scan(data):
     plan = physical_plan(funding.sector_rollup(data.by_sector_country, ["Fintech"]))
     scan = plan[plan.rindex("Filter (") :]
