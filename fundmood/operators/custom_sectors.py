@@ -96,5 +96,5 @@ def _match_by_join(headlines: DataFrame, rules: DataFrame) -> DataFrame:
         .agg(match.alias("match"))
     )
     rows = headlines.withColumn("text_id", fingerprint(MARKET.text()))
-    joined = Lookup(matches, "text_id").join_onto(rows, F.struct(*headlines.columns), "left")
+    joined = Lookup(matches, "text_id").join_onto(rows, spread_by="text_id", how="left")
     return joined.drop("text_id")

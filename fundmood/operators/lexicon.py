@@ -46,14 +46,13 @@ def sentiment_drivers(headlines: DataFrame, lexicon: DataFrame, k: int = 10) ->
     valences = lexicon.where(F.col("kind") == "word").select("token", "valence")
     tokens = (
         tag_title_sector(headlines)
-        .withColumn("row_hash", F.xxhash64("fetch_id", "pos"))
-        .select("sector", "row_hash", F.explode(F.expr(tokens_of("title"))).alias("token"))
+        .select("sector", F.explode(F.expr(tokens_of("title"))).alias("token"))
         .withColumn("token", F.lower("token"))
     )
     weight = F.col("weight")
     weighed = (
         Lookup(valences, "token")
-        .join_onto(tokens, spread_by="row_hash")
+        .join_onto(tokens, spread_by="sector")
         .groupBy("sector", "token", "valence")
         .agg(F.count("*").alias("occurrences"))
         .withColumn("weight", F.round(F.col("occurrences") * F.col("valence"), 6))

@@ -41,9 +41,9 @@ class Lookup:
     ) -> DataFrame:
         """Join ``rows``, on the left, with the table.
 
-        ``spread_by`` must differ among the rows of one key; ``None`` says that no key is hot.
-        The salt is a hash of it and not a random number, so that a retried task sends each row
-        where it went before.
+        A hot key's rows are dealt by ``spread_by`` and by their input partition, which tells
+        even exact copies apart; ``None`` says that no key is hot. Unlike a random salt, this
+        makes a retried task send each row where it went before.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
@@ -59,7 +59,8 @@ class Lookup:
         def salted(side: DataFrame, salt: Column) -> DataFrame:
             return side.withColumn("key_hash", key_hash).withColumn("salt", salt).drop("key_hash")
 
-        dealt = salted(rows, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+        draw = F.xxhash64(spread_by, F.spark_partition_id())
+        dealt = salted(rows, F.pmod(draw, salts).cast("int"))
         copied = salted(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
         return dealt.join(copied.hint(self._strategy), [*self.keys, "salt"], how).drop("salt")
 

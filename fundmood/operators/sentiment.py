@@ -118,7 +118,7 @@ def _score_by_join(df: DataFrame, entries: DataFrame, text_col: str, word_rule:
     rows = df.withColumn("text_id", fingerprint(or_empty(text_col)))
     return (
         Lookup(scores, "text_id")
-        .join_onto(rows, spread_by=F.struct(*df.columns), how="left")
+        .join_onto(rows, spread_by="text_id", how="left")
         .withColumn("sentiment_score", F.coalesce("text_score", F.lit(0.0).cast("float")))
         .drop("text_id", "text_score")
     )

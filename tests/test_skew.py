@@ -39,6 +39,13 @@ def test_large_lookup_spreads_a_hot_key(spark, no_broadcast):
         assert largest_partition_share(joined) < 0.35
 
 
+def test_large_lookup_spreads_exact_copies(spark, no_broadcast):
+    rows = spark.range(30_000, numPartitions=64).select(F.least("id", F.lit(15_000)).alias("key"))
+    joined = Lookup(spark.range(30_000).toDF("key"), "key").join_onto(rows, "key")
+    with temporary_settings(spark, KEEP_PARTITIONS):
+        assert largest_partition_share(joined) < 0.35
+
+
 def test_lookup_is_measured_in_bytes(spark):
     wide = spark.range(3).withColumn("text", F.repeat(F.lit("x"), 12 * 2**20))
     assert Lookup(spark.range(100_000), "id").is_small
