@@ -3,7 +3,7 @@
 import string
 
 from fundmood.functions.taxonomy import MARKET
-from fundmood.plans.news_sql import INGESTED, PUBLISHED
+from fundmood.plans.news_sql import INGESTED, PUBLISHED, TAG_TITLE_SECTOR
 from fundmood.plans.shared_sql import (
     COUNTS,
     ISI_LABEL,
@@ -190,8 +190,8 @@ _PUNCTUATION = string.punctuation.replace("'", "''")
 
 SENTIMENT_DRIVERS = f"""
 WITH pieces AS (
-    SELECT {sector(MARKET)} AS sector, unnest(regexp_extract_all(title, '[^{SPACES}]+')) AS piece
-    FROM headlines
+    SELECT sector, unnest(regexp_extract_all(title, '[^{SPACES}]+')) AS piece
+    FROM ({TAG_TITLE_SECTOR})
 ),
 tokens AS (
     SELECT sector, trim(piece, '{_PUNCTUATION}') AS core,
