@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmood.operators.lookup import Lookup
-from fundmood.sources.scratch import checkpoint
+from fundmood.sources.scratch import checkpoint_and_sum
 
 EDGES_PER_TASK = 1_000_000
 
@@ -33,8 +33,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 def _contract(edges: DataFrame, edges_per_task: int, level: int) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    edges = checkpoint(ordered.where(F.col("a") != F.col("b")).distinct())
-    tasks = max(1, math.ceil(edges.count() / edges_per_task))
+    edges, count = checkpoint_and_sum(ordered.where(F.col("a") != F.col("b")).distinct(), F.lit(1))
+    tasks = max(1, math.ceil(count / edges_per_task))
     merged = _merge_within_tasks(edges.repartitionByRange(tasks, "a", "b"), seed=level)
     if tasks == 1:
         return merged.drop("priority")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from fundmood.session import shuffle_width
-from fundmood.sources.scratch import checkpoint
+from fundmood.sources.scratch import checkpoint_and_sum
 
 BROADCAST_SETTING = "spark.fundmood.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
@@ -25,14 +25,15 @@ class Lookup:
 
     If it fits into ``spark.fundmood.broadcastBytes`` it is broadcast. Otherwise the rows of
     each hot key are dealt over all shuffle partitions, and only those keys' entries are copied.
+    A table that is about as large as the rows gains nothing by ``may_broadcast``.
     """
 
-    def __init__(self, table: DataFrame, *keys: str):
+    def __init__(self, table: DataFrame, *keys: str, may_broadcast: bool = True):
         self.keys = list(keys)
-        self.table = checkpoint(table)
-        spark, size = table.sparkSession, _size_in_bytes(self.table)
+        self.table, size = checkpoint_and_sum(table, _row_bytes(table))
+        spark = table.sparkSession
         limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self.is_small = size <= limit
+        self.is_small = may_broadcast and size <= limit
         # While a task's share of the table fits in memory, the rows need not be sorted.
         self._strategy = "shuffle_hash" if size <= limit * shuffle_width(spark) else "merge"
 
@@ -65,8 +66,7 @@ class Lookup:
         return dealt.join(copied.hint(self._strategy), [*self.keys, "salt"], how).drop("salt")
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def _row_bytes(table: DataFrame) -> Column:
     sized = [field.name for field in table.schema if not isinstance(field.dataType, NumericType)]
     contents = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in sized)
-    row_bytes = sum(contents, F.lit(_FIELD_BYTES * len(table.columns)))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    return sum(contents, F.lit(_FIELD_BYTES * len(table.columns)))

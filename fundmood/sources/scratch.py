@@ -8,7 +8,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from fundmood.session import temporary_settings
 
@@ -24,7 +25,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="fundmood-")
     if context.getCheckpointDir() is None:
@@ -43,6 +44,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_and_sum(df: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+    """``checkpoint(df)``, and the sum of ``measure`` over its rows, taken in the same pass."""
+    written = Observation()
+    saved = checkpoint(df.observe(written, F.sum(measure).alias("total")))
+    return saved, written.get["total"] or 0
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` for several actions. Blocks lost with an executor are recomputed."""
