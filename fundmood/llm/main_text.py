@@ -6,13 +6,14 @@ there to the body is the threshold: neighbouring parts of the article must reach
 links inside the article that fall short of it go.
 
 Density cannot tell prose in a notice or a reader's comment from prose in an article, so whatever
-a page itself declares to be such is taken out first.
+a page itself declares to be such is taken out first, and prose under the headline is preferred.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -41,12 +42,16 @@ _BOILERPLATE_WORDS = frozenset(
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
 _CONTAINERS = frozenset("article body center div form main section td".split())
+_NO_PARAGRAPHS = _CONTAINERS | {"h1", "table"}
 _LINK_HOLDERS = frozenset("div dl ol section table ul".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# How much more the density sum counts of an element that is an article or has the headline.
-_HEADLINE_BONUS = 4
+# An element is headed if a headline lies in it, or no more than a byline before it. The density
+# of its own paragraphs counts extra, and with a story's worth of them only its like can beat it.
+_BYLINE_CHARS = 100
+_HEADED_BONUS = 3
+_STORY_CHARS = 250
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -70,11 +75,7 @@ def main_text(html: str) -> str:
     _remove_boilerplate(body)
     measures = measure_densities(body)
 
-    def merit(element: Element) -> float:
-        titled = element.tag == "article" or any(e.tag == "h1" for e in element.elements())
-        return measures[element].density_sum * (_HEADLINE_BONUS if titled else 1)
-
-    path = list(max(body.subtree(), key=merit).path())
+    path = list(_densest(body, measures).path())
     articles = [element for element in path if element.tag == "article"]
     core = articles[0] if articles else next(e for e in path if e.tag in _CONTAINERS)
     if measures[core].link_chars > 0.9 * measures[core].chars and not articles:
@@ -201,6 +202,45 @@ def _is_boilerplate(element: Element, in_article: bool) -> bool:
     return False
 
 
+def _densest(body: Element, measures: dict[Element, Measures]) -> Element:
+    """The element with the largest density sum, preferring those that are headed."""
+    elements = body.subtree()
+    headed = _headed(elements, measures)
+
+    def merit(element: Element) -> tuple[bool, float]:
+        own = measures[element]
+        if element not in headed:
+            return False, own.density_sum
+        boxes = [measures[child] for child in element.elements() if child.tag in _NO_PARAGRAPHS]
+        prose_chars = own.chars - sum(box.chars for box in boxes)
+        prose_density = own.density_sum - sum(box.density for box in boxes)
+        is_story = prose_chars >= _STORY_CHARS or element.tag == "article"
+        return is_story, own.density_sum + _HEADED_BONUS * prose_density
+
+    return max(elements, key=merit)
+
+
+def _headed(elements: list[Element], measures: dict[Element, Measures]) -> set[Element]:
+    """The containers that hold a headline or begin just after one."""
+    starts = {elements[0]: 0}
+    for element in elements:
+        position = starts[element]
+        for child in element.children:
+            if isinstance(child, str):
+                position += len(child.strip())
+            else:
+                starts[child] = position
+                position += measures[child].chars
+    headlines = [e for e in elements if e.tag == "h1" and measures[e].chars]
+    ends = [*sorted(starts[e] + measures[e].chars for e in headlines), math.inf]
+
+    def is_headed(element: Element) -> bool:
+        nearest = ends[bisect_left(ends, starts[element] - _BYLINE_CHARS)]
+        return measures[element].chars > 0 and nearest <= starts[element] + measures[element].chars
+
+    return {element for element in elements if element.tag in _CONTAINERS and is_headed(element)}
+
+
 def _with_neighbours(
     core: Element, measures: dict[Element, Measures], threshold: float
 ) -> list[Element]:
