@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fundmood.llm.words import Words, as_lists, hash_words, scramble, with_text_results
 from fundmood.operators.lookup import Lookup
+from fundmood.sources.scratch import checkpoint_and_sum
 
 MAX_EXAMPLES = 10_000
 WORD_BUCKETS = 2**13
@@ -109,10 +110,13 @@ def fit_quality_model(
     Null labels and ids are ignored, and an id's repeated labels count as their mean. Without any
     example the model scores everything 0.5.
     """
-    order = F.xxhash64(F.lit(seed), "doc_id")
+    order = F.xxhash64(F.lit(seed), "doc_id") / 2.0**64 + 0.5
     verdicts = labels.groupBy("doc_id").agg(F.avg("quality").alias("label")).dropna()
     present = verdicts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = Lookup(present.orderBy(order).limit(max_examples), "doc_id")
+    present, count = checkpoint_and_sum(present, F.lit(1))
+    # Without a first cut, every task would send its own best examples to the one that chooses.
+    shortlist = present.where(order * count < 2 * max_examples + 100)
+    chosen = Lookup(shortlist.orderBy(order).limit(max_examples), "doc_id")
 
     texts = docs.select("doc_id", "text", _metadata_buckets(metadata).alias("metadata"))
     examples = chosen.join_onto(texts, spread_by="text")

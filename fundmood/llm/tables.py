@@ -1,4 +1,11 @@
-"""The corpus tables. Each is a Parquet file or folder named ``<table>.parquet``."""
+"""The corpus tables. Each is a Parquet file or folder named ``<table>.parquet``.
+
+- ``documents``: doc_id, text, lang, source, n_chars
+- ``labels``: doc_id, quality
+- ``benchmark``: item_id, text
+- ``pages``: page_id, url, html
+- ``conversations``: conv_id, turn, role, text
+"""
 
 from __future__ import annotations
 
@@ -6,17 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundmood.sources.tables import use_all_cores
 
-CORPUS_TABLES = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "benchmark": "item_id long, text string",
-    "labels": "doc_id long, quality int, toxic int",
-    "pages": "page_id long, url string, html string",
-    "conversations": "conv_id long, turn long, role string, text string",
-}
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``CORPUS_TABLES``, with any further columns that it has."""
+    """One of the tables, with any further columns that it has."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
