@@ -23,16 +23,6 @@ class Taxonomy:
     fallback: str
     keywords: Mapping[str, Sequence[str]]
 
-    @classmethod
-    def from_text(cls, name: str, fields: Sequence[str], fallback: str, listing: str) -> Taxonomy:
-        """Read a listing of the form ``sector: keyword, keyword; sector: keyword``."""
-        entries = (entry.partition(":") for entry in listing.split(";") if entry.strip())
-        keywords = {
-            sector.strip(): tuple(k.strip().lower() for k in listed.split(",") if k.strip())
-            for sector, _, listed in entries
-        }
-        return cls(name, tuple(fields), fallback, keywords)
-
     def text(self) -> Column:
         """The text that is searched: the fields joined by single spaces, lower-cased."""
         return F.expr(self._text_sql())
@@ -67,41 +57,55 @@ class Taxonomy:
 
 
 # The seven broad sectors given at ingest, and their keywords.
-BROAD = Taxonomy.from_text(
+BROAD = Taxonomy(
     name="broad",
-    fields=["title", "description"],
+    fields=("title", "description"),
     fallback="Other",
-    listing="""
-        Technology: tech, software, ai, artificial intelligence, cloud, cybersecurity,
-            semiconductor, startup, machine learning, deep learning, saas, api;
-        Fintech: fintech, payments, banking, crypto, blockchain, lending, insurtech, neobank,
-            defi, bitcoin, investment, fund, capital, ipo;
-        Healthcare: health, biotech, pharma, medical, clinical, drug, hospital, wellness,
-            medtech, genomics;
-        Consumer & Retail: retail, ecommerce, consumer, fashion, food, beverage, marketplace,
-            d2c, brand;
-        Education: edtech, education, learning, university, school, training, skills,
-            upskilling, mooc;
-        CleanTech: cleantech, climate, solar, renewable, energy, sustainability, ev, battery,
-            carbon, green;
-        Media & Entertainment: media, entertainment, gaming, streaming, content, music, film,
-            podcast, creator, metaverse;
-    """,
+    keywords={
+        "Technology": (
+            "tech", "software", "ai", "artificial intelligence", "cloud", "cybersecurity",
+            "semiconductor", "startup", "machine learning", "deep learning", "saas", "api",
+        ),
+        "Fintech": (
+            "fintech", "payments", "banking", "crypto", "blockchain", "lending", "insurtech",
+            "neobank", "defi", "bitcoin", "investment", "fund", "capital", "ipo",
+        ),
+        "Healthcare": (
+            "health", "biotech", "pharma", "medical", "clinical", "drug", "hospital", "wellness",
+            "medtech", "genomics",
+        ),
+        "Consumer & Retail": (
+            "retail", "ecommerce", "consumer", "fashion", "food", "beverage", "marketplace", "d2c",
+            "brand",
+        ),
+        "Education": (
+            "edtech", "education", "learning", "university", "school", "training", "skills",
+            "upskilling", "mooc",
+        ),
+        "CleanTech": (
+            "cleantech", "climate", "solar", "renewable", "energy", "sustainability", "ev",
+            "battery", "carbon", "green",
+        ),
+        "Media & Entertainment": (
+            "media", "entertainment", "gaming", "streaming", "content", "music", "film", "podcast",
+            "creator", "metaverse",
+        ),
+    },
 )
 
 # The eight market sectors given at scoring, and their keywords.
-MARKET = Taxonomy.from_text(
+MARKET = Taxonomy(
     name="market",
-    fields=["title"],
+    fields=("title",),
     fallback="other",
-    listing="""
-        software: software, app, saas, code, developer, platform;
-        biotech: biotech, genomics, crispr, therapeutics, bio;
-        mobile: mobile, ios, android, smartphone, app;
-        web: web, internet, website, online;
-        cleantech: cleantech, solar, wind, climate, sustainability, green tech;
-        ecommerce: ecommerce, retail, shop, marketplace, d2c;
-        medical: medical, healthcare, healthtech, hospital, pharma;
-        enterprise: enterprise, b2b, corporate, cloud, infrastructure;
-    """,
+    keywords={
+        "software": ("software", "app", "saas", "code", "developer", "platform"),
+        "biotech": ("biotech", "genomics", "crispr", "therapeutics", "bio"),
+        "mobile": ("mobile", "ios", "android", "smartphone", "app"),
+        "web": ("web", "internet", "website", "online"),
+        "cleantech": ("cleantech", "solar", "wind", "climate", "sustainability", "green tech"),
+        "ecommerce": ("ecommerce", "retail", "shop", "marketplace", "d2c"),
+        "medical": ("medical", "healthcare", "healthtech", "hospital", "pharma"),
+        "enterprise": ("enterprise", "b2b", "corporate", "cloud", "infrastructure"),
+    },
 )
