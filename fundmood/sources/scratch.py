@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import queue
 import tempfile
 import threading
 import uuid
@@ -18,6 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Without this, a small cached result keeps one task, and one file, per shuffle partition.
 _COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _PERSISTING = threading.Lock()
+_EVENT_PATIENCE_SECONDS = 5
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -48,7 +50,14 @@ def checkpoint_and_sum(df: DataFrame, measure: Column) -> tuple[DataFrame, int]:
     """``checkpoint(df)``, and the sum of ``measure`` over its rows, taken in the same pass."""
     written = Observation()
     saved = checkpoint(df.observe(written, F.sum(measure).alias("total")))
-    return saved, written.get["total"] or 0
+    # The sum comes as an event, and Spark drops events when it is flooded with them.
+    reported: queue.Queue = queue.Queue()
+    threading.Thread(target=lambda: reported.put(written.get["total"]), daemon=True).start()
+    try:
+        total = reported.get(timeout=_EVENT_PATIENCE_SECONDS)
+    except queue.Empty:
+        total = saved.agg(F.sum(measure)).first()[0]
+    return saved, total or 0
 
 
 @contextmanager
