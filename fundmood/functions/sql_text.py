@@ -38,3 +38,8 @@ def let(body: str, **bindings: str) -> str:
         # A fold over nothing hands its start value straight to its finishing lambda.
         body = f"aggregate(array(), {value}, (start, nothing) -> start, {name} -> {body})"
     return body
+
+
+def hashed_terms(terms: str, buckets: int) -> str:
+    """Each term's hash bucket as text: a bounded vocabulary in which every term has a place."""
+    return f"transform({terms}, term -> string(pmod(xxhash64(term), {buckets})))"

@@ -8,12 +8,13 @@ from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundmood.functions.measures import net_index, percent
+from fundmood.functions.sql_text import hashed_terms
 from fundmood.functions.taxonomy import BROAD
 from fundmood.functions.text import or_empty, words
 from fundmood.functions.times import clock
@@ -27,7 +28,7 @@ log = logging.getLogger(__name__)
 # Verdicts from this moment on are held out for testing.
 TEST_FROM = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
-VOCABULARY_SIZE = 2**18
+TERM_BUCKETS = 2**20
 SMOOTHING = 0.5
 MAX_CLASSES = 1_000
 
@@ -39,20 +40,32 @@ class TitleClassifier:
         self._pipeline = pipeline
 
     @classmethod
-    def fit(cls, examples: DataFrame, target: str, word_pairs: bool = False) -> TitleClassifier:
-        """Learn ``target`` from ``title``. Pairs of adjacent words capture "not good"."""
-        terms = "words_and_pairs" if word_pairs else "words"
-        with cached(_with_terms(examples).select(terms, target)) as rows:
+    def fit(
+        cls,
+        examples: DataFrame,
+        target: str,
+        word_pairs: bool = False,
+        term_buckets: int = TERM_BUCKETS,
+        max_classes: int = MAX_CLASSES,
+    ) -> TitleClassifier:
+        """Learn ``target`` from ``title``. Pairs of adjacent words capture "not good".
+
+        Terms are hashed into ``term_buckets``, so none is dropped for its rank. The model has a
+        weight per class and used bucket; more than ``max_classes`` raise ``ValueError``.
+        """
+        terms = hashed_terms("words_and_pairs" if word_pairs else "words", term_buckets)
+        hasher = SQLTransformer(statement=f"SELECT *, {terms} AS hashed FROM __THIS__")
+        with cached(hasher.transform(_with_terms(examples)).select("hashed", target)) as rows:
             classes = rows.groupBy(target).count().orderBy(F.desc("count"), target)
-            counts = dict(classes.take(MAX_CLASSES + 1))
-            if len(counts) > MAX_CLASSES:
-                raise ValueError(f"{target} has more than {MAX_CLASSES} different values")
+            counts = dict(classes.take(max_classes + 1))
+            if len(counts) > max_classes:
+                raise ValueError(f"{target} has more than {max_classes} different values")
             if not counts:
                 return cls(PipelineModel([]))
             vectorizer = CountVectorizer(
-                inputCol=terms,
+                inputCol="hashed",
                 outputCol="features",
-                vocabSize=VOCABULARY_SIZE,
+                vocabSize=term_buckets,
                 minDF=min(2, sum(counts.values())),
                 binary=True,
             ).fit(rows)
@@ -60,7 +73,7 @@ class TitleClassifier:
             numbered = rows.withColumn("label", F.array_position(F.lit(labels), F.col(target)) - 1)
             bayes = NaiveBayes(smoothing=SMOOTHING).fit(vectorizer.transform(numbered))
         names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-        return cls(PipelineModel([vectorizer, bayes, names]))
+        return cls(PipelineModel([hasher, vectorizer, bayes, names]))
 
     @classmethod
     def load(cls, models: Published) -> TitleClassifier:
