@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundmood.operators.lookup import Lookup
 from fundmood.operators.mentions import NameIndex, with_name_key
+from fundmood.operators.partners import partner_counts
 from fundmood.sources.scratch import checkpoint
 
 DAMPING = 0.85
@@ -22,9 +23,6 @@ TOLERANCE = 0.001
 # A startup's memberships are spread over as many join keys as keep each below this size.
 MEMBERSHIPS_PER_KEY = 50_000
 
-# A cast with more members than this is a long list, whose pairs are never formed.
-SHORT_CAST = 8
-
 _MAX_CYCLE_STEPS = 8
 _MAX_CYCLES = 40
 
@@ -56,12 +54,9 @@ def rank_casts(
             "cast_id", "weight", "others", F.explode("members").alias("name_key")
         )
     )
-    hashes = (F.when(_is_long(), F.xxhash64(F.lit(seed), "cast_id")) for seed in range(2))
-    signature = F.array(*(F.zeroifnull(F.bit_xor(each)) for each in hashes))
     totals = named.groupBy("name_key").agg(
         F.sum(F.col("weight") * F.col("others")).alias("total_weight"),
         F.ceil(F.count("*") / memberships_per_key).alias("salts"),
-        signature.alias("signature"),
     )
     startups = Lookup(totals.withColumn("startup_id", serial), "name_key")
     memberships = checkpoint(
@@ -70,48 +65,12 @@ def rank_casts(
         .drop("name_key")
     )
     return (
-        startups.table.join(_partner_counts(memberships), "startup_id")
+        startups.table.join(partner_counts(memberships), "startup_id")
         .join(_solve(startups.table, memberships, damping, tolerance), "startup_id")
         .select("name_key", "partner_count", "total_weight", "attention")
     )
 
 
-def _is_long() -> Column:
-    return F.col("others") >= SHORT_CAST
-
-
-def _partner_counts(memberships: DataFrame) -> DataFrame:
-    """The exact number of each startup's distinct partners.
-
-    Startups with one ``signature`` are in the same long lists, so the *circle* of those lists'
-    members is formed once for all of them. To it each startup adds whom it meets in short casts.
-    """
-    partners = memberships.select("cast_id", "others", F.col("startup_id").alias("partner"))
-    circles = (
-        memberships.where(_is_long())
-        .select("signature", "cast_id")
-        .distinct()
-        .join(partners.where(_is_long()), "cast_id")
-        .select("signature", "partner")
-        .distinct()
-    )
-    met = (
-        memberships.where(~_is_long())
-        .join(partners.where(~_is_long()), "cast_id")
-        .select("startup_id", "signature", "partner")
-        .distinct()
-    )
-    in_circle = Lookup(circles, "signature", "partner")
-    sizes = Lookup(in_circle.table.groupBy("signature").count(), "signature")
-    listed = memberships.where(_is_long()).select("startup_id", "signature").distinct()
-    counted = sizes.join_onto(listed, spread_by="startup_id").unionByName(
-        in_circle.join_onto(met, "startup_id", "left_anti").withColumn("count", F.lit(1)),
-        allowMissingColumns=True,
-    )
-    # Every startup has met itself exactly once by now.
-    return counted.groupBy("startup_id").agg((F.sum("count") - 1).alias("partner_count"))
-
-
 def _solve(
     startups: DataFrame, memberships: DataFrame, damping: float, tolerance: float
 ) -> DataFrame:
