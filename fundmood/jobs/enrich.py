@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fundmood.operators.lexicon import apply_lexicon_updates, rescore, score_changes
 from fundmood.operators.sentiment import enrich_headlines
 from fundmood.sources.landing import read_headlines
-from fundmood.sources.published import Published
+from fundmood.sources.published import Published, read_batches
 from fundmood.sources.scratch import cached, checkpoint
 from fundmood.sources.tables import read_sentiment, use_all_cores, write_sentiment
 from fundmood.streaming.enrich import stream_enrich
@@ -49,11 +49,11 @@ def run_incremental_enrich(
     """Score only the files that no earlier run has scored, and return the whole table.
 
     This is the scoring stream run until it has caught up: its checkpoint remembers the files,
-    and its sink commits each batch once.
+    and each batch is added once.
     """
     query = stream_enrich(spark, landing_dir, lexicon, scored_dir, at=at, keep=["fetch_id", "pos"])
     query.awaitTermination()
-    return spark.read.parquet(scored_dir)
+    return read_batches(spark, scored_dir)
 
 
 def run_lexicon_update(

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from fundmood.operators.deliveries import funding_history, latest_records, upsert_funding
 from fundmood.session import run_together
+from fundmood.sources.bucketed import Bucketed
 from fundmood.sources.funding_csv import LINE_KEY, parse_funding_lines, unusable_lines
 from fundmood.sources.published import Published, append_missing
+from fundmood.sources.scratch import checkpoint
 
 
 def run_csv_load(lines: DataFrame, records_dir: str, rejects_dir: str) -> DataFrame:
@@ -16,11 +18,10 @@ def run_csv_load(lines: DataFrame, records_dir: str, rejects_dir: str) -> DataFr
 
     Malformed lines go to ``rejects_dir`` with their file and line number.
     """
-    malformed = unusable_lines(lines).where(F.col("reason") == "malformed")
     records, _ = run_together(
         lines.sparkSession,
         lambda: append_missing(parse_funding_lines(lines.distinct()), records_dir, LINE_KEY),
-        lambda: append_missing(malformed, rejects_dir, LINE_KEY),
+        lambda: append_missing(_malformed(lines), rejects_dir, LINE_KEY),
     )
     return records
 
@@ -53,11 +54,23 @@ def record_deliveries(lines: DataFrame, store_dir: str) -> DataFrame:
     return latest
 
 
-def run_history(lines: DataFrame, store_dir: str) -> DataFrame:
-    """Load deliveries and publish the dated history of every name under ``store_dir``.
+def run_history(lines: DataFrame, store_dir: str, buckets: int | None = None) -> DataFrame:
+    """Bring the dated history of every name under ``store_dir`` up to date, and return it.
 
-    The history is derived from all records loaded so far, unchanged ones included, since a late
-    delivery can turn one of those into a new version.
+    Unchanged records are kept beside it, since a late delivery can turn one into a new version.
+    Both lie in ``buckets`` by name, and a run rebuilds only those of the names that it brings.
     """
-    records = run_csv_load(lines, f"{store_dir}/records", f"{store_dir}/rejects")
-    return Published(lines.sparkSession, f"{store_dir}/history").replace(funding_history(records))
+    store = Bucketed(lines.sparkSession, f"{store_dir}/history", "name", buckets)
+    append_missing(_malformed(lines), f"{store_dir}/rejects", LINE_KEY)
+    records = parse_funding_lines(lines)
+    touched = store.touched_by(records.dropna(subset="name"))
+    if store.exists():
+        records = records.unionByName(store.read("records", touched))
+    records = checkpoint(latest_records(records, "delivered_at"))
+    parts = {"records": records, "versions": funding_history(records)}
+    store.replace(touched, {part: store.with_bucket(rows) for part, rows in parts.items()})
+    return store.read("versions")
+
+
+def _malformed(lines: DataFrame) -> DataFrame:
+    return unusable_lines(lines).where(F.col("reason") == "malformed")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from fundmood.functions.times import parse_instant
 from fundmood.operators.articles import ingest_headlines
 from fundmood.operators.titles import merge_title_history, title_history
 from fundmood.sources.published import Published
@@ -12,9 +13,10 @@ from fundmood.sources.responses import decode_responses
 
 def create_title_table(headlines: DataFrame, lexicon: DataFrame, table_dir: str) -> DataFrame:
     """Publish the title table of the headlines landed so far."""
+    fetches = headlines.select("fetch_id", parse_instant("ingested_at").alias("fetched_at"))
     parts = {
         "titles": title_history(headlines, lexicon),
-        "merged_fetches": headlines.select("fetch_id").limit(0),
+        "merged_fetches": fetches.distinct(),
     }
     return Published(headlines.sparkSession, table_dir).replace_all(parts)["titles"]
 
@@ -22,8 +24,8 @@ def create_title_table(headlines: DataFrame, lexicon: DataFrame, table_dir: str)
 def run_title_merge(responses: DataFrame, lexicon: DataFrame, table_dir: str) -> DataFrame:
     """Merge new responses into the title table and return it as stored.
 
-    The ids of the merged fetches are published together with the titles, so that no fetch can
-    be counted twice.
+    The id and time of every fetch in the table, from its creation on, are published together
+    with the titles, so that none can be counted twice.
     """
     table = Published(responses.sparkSession, table_dir)
     titles, merged = table.read("titles"), table.read("merged_fetches")
@@ -32,6 +34,6 @@ def run_title_merge(responses: DataFrame, lexicon: DataFrame, table_dir: str) ->
         return titles
     parts = {
         "titles": merge_title_history(titles, ingest_headlines(fetches), lexicon),
-        "merged_fetches": merged.union(fetches.select("fetch_id")),
+        "merged_fetches": merged.union(fetches.select(*merged.columns)),
     }
     return table.replace_all(parts)["titles"]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fundmood.functions.measures import percent
 from fundmood.functions.text import full_text, or_empty
 from fundmood.functions.times import parse_instant, refresh_slot, utc_day
+from fundmood.operators.lookup import Lookup
 from fundmood.operators.ranks import top_per_group
 from fundmood.sources.scratch import checkpoint
 
@@ -26,25 +27,53 @@ def search_articles(
     match: str = "any",
 ) -> DataFrame:
     """The articles with ``any`` or ``all`` of the terms in title or description, once each."""
+    source = or_empty("source.name").alias("source")
+    matching = matching_articles(articles, terms, language, match)
+    return matching.select("article_id", "title", source, "terms_matched", "matches_all").distinct()
+
+
+def matching_articles(
+    articles: DataFrame,
+    terms: Sequence[str] = SEARCH_TERMS,
+    language: str = LANGUAGE,
+    match: str = "any",
+) -> DataFrame:
+    """The rows that a search finds, whole, with ``terms_matched`` and ``matches_all``."""
     wanted = sorted({term.lower() for term in terms})
     if not wanted or match not in ("any", "all"):
         raise ValueError("give at least one term, and match 'any' or 'all' of them")
-    text = F.col("text")
-    found = sum(text.contains(term).cast("int") for term in wanted)
+    found = sum(F.col("text").contains(term).cast("int") for term in wanted)
     return (
         articles.where(F.col("lang") == language)
         # The generator keeps the filter below from lower-casing the text once per term.
         .withColumn("text", F.explode(F.array(F.lower(full_text("title", "description")))))
-        .select(
-            "article_id",
-            "title",
-            or_empty("source.name").alias("source"),
-            found.alias("terms_matched"),
-        )
+        .withColumn("terms_matched", found)
         .where(F.col("terms_matched") >= (len(wanted) if match == "all" else 1))
-        .distinct()
         .withColumn("matches_all", F.col("terms_matched") == len(wanted))
+        .drop("text")
+    )
+
+
+def fetched_pages(
+    articles: DataFrame,
+    terms: Sequence[str] = SEARCH_TERMS,
+    language: str = LANGUAGE,
+    page_size: int = PAGE_SIZE,
+) -> DataFrame:
+    """The newest articles with all terms for each fetch, shaped like those of a response.
+
+    The ``fetch_id`` is minus the fetch's Unix time, which keeps clear of the ids of live fetches.
+    """
+    fields = "article_id", "lang", "title", "description", "published_at", "url"
+    matching = matching_articles(articles, terms, language, match="all")
+    matching = checkpoint(matching.select(*fields, F.col("source.name").alias("source")).distinct())
+    pages = latest_articles(matching, page_size, language).select(
+        (-F.unix_seconds("fetch_time")).alias("fetch_id"),
+        F.col("fetch_time").alias("fetched_at"),
+        (F.col("page_rank") - 1).alias("pos"),
+        "article_id",
     )
+    return Lookup(pages, "article_id").join_onto(matching.drop("lang"), spread_by=None)
 
 
 def latest_articles(

@@ -40,22 +40,35 @@ def trend_population(
 
 def funding_by_sector_country(funding: DataFrame) -> DataFrame:
     """Distinct startups, capital and money per stage for each sector in each country."""
+    return with_avg_funding(funding_sums(funding))
+
+
+def funding_sums(funding: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The counts and sums behind ``funding_by_sector_country``, for each value of ``per``."""
     stage_totals = {f"total_{_slug(stage)}": column for stage, column in STAGES.items()}
     return (
         valid_funding(funding)
-        .groupBy("sector", "country_code")
+        .groupBy(*per, "sector", "country_code")
         .agg(
             F.count_distinct("name").alias("startup_count"),
             F.sum("funding_total_usd").alias("total_funding"),
-            F.round(F.avg("funding_total_usd"), 2).alias("avg_funding"),
+            F.count("*").alias("record_count"),
             *(F.sum(column).alias(total) for total, column in stage_totals.items()),
         )
     )
 
 
-def sector_trends(funding: DataFrame, start: int = FIRST_YEAR, end: int = LAST_YEAR) -> DataFrame:
+def with_avg_funding(sums: DataFrame) -> DataFrame:
+    """Put the mean per record, to two places, in place of ``record_count``."""
+    mean = F.round(F.col("total_funding") / F.col("record_count"), 2)
+    return sums.withColumn("record_count", mean).withColumnRenamed("record_count", "avg_funding")
+
+
+def sector_trends(
+    funding: DataFrame, start: int = FIRST_YEAR, end: int = LAST_YEAR, per: Sequence[str] = ()
+) -> DataFrame:
     """The lifetime funding of each founding year's startups, per sector."""
-    cohorts = trend_population(funding, start, end).groupBy("founded_year", "sector")
+    cohorts = trend_population(funding, start, end).groupBy(*per, "founded_year", "sector")
     return cohorts.agg(F.sum("funding_total_usd").alias("total_funding"))
 
 
@@ -64,9 +77,9 @@ def trend_series(trends: DataFrame) -> DataFrame:
     return trends.orderBy("founded_year", "sector")
 
 
-def funnel_counts(funding: DataFrame) -> DataFrame:
+def funnel_counts(funding: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One row that counts, for each stage on its own, the records that raised money there."""
-    return funding.agg(
+    return funding.groupBy(*per).agg(
         *(F.count_if(F.col(c) > 0).alias(f"{_slug(stage)}_count") for stage, c in STAGES.items())
     )
 

@@ -101,11 +101,13 @@ def startup_mentions(funding: DataFrame, headlines: DataFrame, lexicon: DataFram
     return _coverage(names, headlines, lexicon)
 
 
-def emerging_startups(mentions: DataFrame, min_headlines: int = 5) -> DataFrame:
+def emerging_startups(
+    mentions: DataFrame, min_headlines: int = 5, per: Sequence[str] = ()
+) -> DataFrame:
     """Rank the startups of ``startup_mentions`` by how far their sentiment leads their funding."""
     covered = mentions.where((F.col("headline_count") >= min_headlines) & (F.col("funding") > 0))
-    startups = covered.select("name_key", "funding", "headline_count", "net_index")
-    placed = with_positions(startups, ["net_index", "funding"], row_id="name_key")
+    startups = covered.select(*per, "name_key", "funding", "headline_count", "net_index")
+    placed = with_positions(startups, ["net_index", "funding"], row_id="name_key", by=per)
     ranked = with_divergence(placed, percent_rank("net_index"), percent_rank("funding"))
     return ranked.drop("net_index_position", "funding_position")
 

@@ -47,7 +47,12 @@ def total_headlines(scored: DataFrame) -> DataFrame:
 
 def sentiment_distribution(scored: DataFrame) -> DataFrame:
     """Count and mean score of each label that occurs."""
-    return tally(scored, "sentiment_label").select("sentiment_label", "headline_count", avg_score())
+    return distribution_of(tally(scored, "sentiment_label"))
+
+
+def distribution_of(by_label: DataFrame) -> DataFrame:
+    """``sentiment_distribution`` from a tally per label."""
+    return by_label.select("sentiment_label", "headline_count", avg_score())
 
 
 def sentiment_share(distribution: DataFrame) -> DataFrame:

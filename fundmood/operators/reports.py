@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmood.functions.display import format_kpi
+from fundmood.functions.display import format_card, format_kpi
 from fundmood.functions.reshape import as_rows
 from fundmood.operators import funding, mood
 from fundmood.operators.funding import Selection
@@ -20,7 +20,7 @@ _SUMMARY = (
 )
 
 # Per charted data set: the columns that name an item, and its measures.
-_CHARTED = {
+CHARTED = {
     "map": (["country_code"], ["startup_count", "total_funding", "log_funding"]),
     "sectors": (["sector"], ["startup_count", "total_funding", "avg_funding"]),
     "trends": (["sector", "founded_year"], ["total_funding"]),
@@ -52,16 +52,23 @@ class Rollups(NamedTuple):
 
 def compute_rollups(records: DataFrame, scored: DataFrame) -> Rollups:
     """The base results of the funding records and the scored headlines."""
-    distribution = mood.sentiment_share(mood.sentiment_distribution(scored))
-    return Rollups(
-        funding=funding.funding_by_sector_country(records),
-        trends=funding.sector_trends(records),
-        funnel=funding.funnel_counts(records),
-        sentiment=distribution,
-        headlines=distribution.agg(F.zeroifnull(F.sum("headline_count")).alias("total")),
+    return with_news(
+        funding.funding_by_sector_country(records),
+        funding.sector_trends(records),
+        funding.funnel_counts(records),
+        mood.sentiment_distribution(scored),
     )
 
 
+def with_news(
+    by_sector_country: DataFrame, trends: DataFrame, funnel: DataFrame, distribution: DataFrame
+) -> Rollups:
+    """The three funding results, and the two that follow from a sentiment distribution."""
+    shares = mood.sentiment_share(distribution)
+    total = shares.agg(F.zeroifnull(F.sum("headline_count")).alias("total"))
+    return Rollups(by_sector_country, trends, funnel, shares, total)
+
+
 def control_totals(rollups: Rollups) -> DataFrame:
     """The row count and a control sum of each base result, to reconcile a refresh."""
     controls = {
@@ -111,12 +118,30 @@ def market_snapshot(rollups: Rollups, sectors: Selection = None) -> DataFrame:
     return figures.withColumn("summary", F.when(F.col("sector_count") > 0, summary))
 
 
+def kpi_cards(snapshot: DataFrame) -> DataFrame:
+    """The five cards at the top of the dashboard, from the row of ``market_snapshot``."""
+
+    def card(label: str, figure: str, style: str, *remarks: str) -> dict[str, object]:
+        text = F.concat_ws("  ", format_card(F.col(figure), style), *remarks)
+        return {"card_label": label, "amount": F.col(figure).cast("double"), "card_text": text}
+
+    cards = [
+        card("Total Startups", "total_startups", "count"),
+        card("Total Funding", "total_funding", "billions"),
+        card("Avg Deal Size", "avg_deal", "millions"),
+        card("ISI Score", "isi_score", "percent", "isi_label"),
+        card("Headlines Processed", "total_headlines", "count"),
+    ]
+    return snapshot.select(as_rows({"card_no": n, **each} for n, each in enumerate(cards, 1)))
+
+
 def report_tables(rollups: Rollups, sectors: Selection = None) -> dict[str, DataFrame]:
     """Every dashboard data set by name. The selection leaves the funnel and the news alone."""
-    options = funding.sector_options(rollups.funding)
+    options, snapshot = funding.sector_options(rollups.funding), market_snapshot(rollups, sectors)
     return {
         "options": options,
-        "snapshot": market_snapshot(rollups, sectors),
+        "snapshot": snapshot,
+        "cards": kpi_cards(snapshot),
         "map": funding.country_rollup(rollups.funding, sectors),
         "trends": funding.trend_series(funding.select_sectors(rollups.trends, sectors, options)),
         "sectors": funding.sectors_by_funding(funding.sector_rollup(rollups.funding, sectors)),
@@ -134,6 +159,6 @@ def report_measures(tables: Mapping[str, DataFrame]) -> DataFrame:
             (F.concat_ws(":", *names) if names else F.lit("all")).alias("item"),
             as_rows({"measure": m, "amount": F.col(m).cast("double")} for m in measures),
         )
-        for dataset, (names, measures) in _CHARTED.items()
+        for dataset, (names, measures) in CHARTED.items()
     )
     return reduce(DataFrame.unionByName, parts)

@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fundmood.operators import announcements, attention, divergence, mentions, reports, views
+from fundmood.operators import (
+    announcements,
+    attention,
+    backtest,
+    divergence,
+    mentions,
+    reports,
+    views,
+)
 from fundmood.operators.funding import sector_rollup
 from fundmood.operators.mood import tally
 from fundmood.operators.sentiment import enrich_headlines
-from fundmood.plans.inputs import JOB_TIME, Inputs
+from fundmood.plans.inputs import EXAMPLE_SELECTION, JOB_TIME, Inputs
+from fundmood.sources.funding_csv import parse_funding_lines
+
+BACKTEST_CUTOFFS = (date(2024, 2, 1), date(2024, 3, 1), date(2024, 4, 1))
 
 
 def market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +30,13 @@ def market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.market_snapshot(reports.compute_rollups(data.funding, data.scored))
 
 
+def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five cards at the top of the dashboard for the ``EXAMPLE_SELECTION``."""
+    data = Inputs(spark, data_dir)
+    rollups = reports.compute_rollups(data.funding, data.scored)
+    return reports.kpi_cards(reports.market_snapshot(rollups, EXAMPLE_SELECTION))
+
+
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the two SQL views in the session and describe their columns."""
     data = Inputs(spark, data_dir)
@@ -76,3 +96,12 @@ def startup_attention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each startup is among those named together in headlines."""
     data = Inputs(spark, data_dir)
     return attention.startup_attention_rank(data.funding, data.headlines)
+
+
+def backtest_emerging_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the startups that looked emerging on past days raised money soon after."""
+    data = Inputs(spark, data_dir)
+    records = parse_funding_lines(data.table("funding_lines"))
+    return backtest.backtest_emerging_signal(
+        data.funding, records, data.headlines, data.lexicon, BACKTEST_CUTOFFS
+    )

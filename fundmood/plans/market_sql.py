@@ -4,12 +4,14 @@ from fundmood.plans.funding_sql import (
     COUNTRY_ROLLUP,
     FUNDING_KPIS,
     SECTOR_ROLLUP,
+    SELECT_SECTORS,
     TOP_FUNDED_SECTOR,
     VALID_FUNDING,
 )
-from fundmood.plans.news_sql import ANNOUNCED_ROUNDS
+from fundmood.plans.news_sql import ANNOUNCED_ROUNDS, INGESTED
 from fundmood.plans.sentiment_sql import AVG_SCORE, SCORED_HEADLINES, SENTIMENT_INDEX
 from fundmood.plans.shared_sql import COUNTS, ISI_SCORE, NET_INDEX, SPACES, pearson, words
+from fundmood.plans.stored_sql import MERGED_FUNDING
 from fundmood.schemas import AMOUNT_COLUMNS
 
 KEYED_FUNDING = f"""(
@@ -44,6 +46,25 @@ SELECT total_startups, sector_count, total_funding, avg_deal,
 FROM (FROM ({FUNDING_KPIS}) WHERE selection = 'default') POSITIONAL JOIN ({SENTIMENT_INDEX})
 """
 
+KPI_CARDS = f"""
+SELECT unnest([1, 2, 3, 4, 5]) AS card_no,
+    unnest([
+        'Total Startups', 'Total Funding', 'Avg Deal Size', 'ISI Score', 'Headlines Processed'
+    ]) AS card_label,
+    unnest([startups, capital, deal, isi_score, total_headlines]::DOUBLE[]) AS amount,
+    unnest([
+        printf('%,d', startups), printf('$%.1fB', capital / 1e9), printf('$%.1fM', deal / 1e6),
+        printf('%+.1f%%  %s', isi_score, isi_label), printf('%,d', total_headlines)
+    ]) AS card_text
+FROM (
+    SELECT coalesce(sum(startup_count), 0)::BIGINT AS startups,
+        coalesce(sum(total_funding), 0) AS capital,
+        coalesce(capital / nullif(startups, 0), 0) AS deal
+    FROM ({SELECT_SECTORS})
+)
+POSITIONAL JOIN ({SENTIMENT_INDEX})
+"""
+
 _VIEW_COLUMNS = {
     "startup_funding": {
         **dict.fromkeys(("name", "sector", "country_code"), "string"),
@@ -175,3 +196,36 @@ SELECT sector, count(*) AS startup_count, {pearson("log10(raised)", "net_index")
     {pearson("money_rank", "news_rank")} AS coverage_corr
 FROM ranked GROUP BY sector
 """
+
+
+def _before(day: str, statement: str) -> str:
+    """A statement over the funding table and the headlines as they were when a day began."""
+    return f"""(
+        WITH funding_lines AS (FROM main.funding_lines WHERE delivered_at::TIMESTAMP < {day}),
+        merged AS ({MERGED_FUNDING}),
+        headlines AS (FROM main.headlines WHERE {INGESTED} < {day})
+        FROM (WITH startup_funding AS (FROM merged) FROM ({statement}))
+    )"""
+
+
+_FUNDING_BY_NAME = f"""
+SELECT name_key, max(funding_total_usd) AS funding FROM {KEYED_FUNDING} WHERE name_key != ''
+GROUP BY name_key
+"""
+
+EMERGING_SIGNAL_OUTCOMES = " UNION ALL ".join(
+    f"""
+    SELECT {day} AS cutoff_day,
+        CASE WHEN emerging THEN 'emerging' WHEN NOT emerging THEN 'covered' ELSE 'quiet' END
+            AS signal,
+        count(*) AS startup_count,
+        count(*) FILTER (later.funding > known.funding) AS raised_count,
+        sum(greatest(later.funding - known.funding, 0)) AS raised_usd,
+        100 * raised_count / startup_count AS raised_pct
+    FROM {_before(day, _FUNDING_BY_NAME)} AS known
+    LEFT JOIN {_before(f"{day} + 28", _FUNDING_BY_NAME)} AS later USING (name_key)
+    LEFT JOIN {_before(day, EMERGING_STARTUPS)} USING (name_key)
+    WHERE known.funding > 0 GROUP BY signal
+    """
+    for day in ("DATE '2024-02-01'", "DATE '2024-03-01'", "DATE '2024-04-01'")
+)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundmood.jobs import enrich, funding, ingest, rollups, titles
 from fundmood.operators import deliveries, reports
 from fundmood.operators.sentiment import enrich_headlines
 from fundmood.plans.inputs import EXAMPLE_SELECTION, JOB_TIME, Inputs
-from fundmood.schemas import LANDED_TYPES
+from fundmood.schemas import LANDED_FIELDS, LANDED_TYPES
 from fundmood.sources.landing import read_headlines
 from fundmood.sources.scratch import new_workspace
 from fundmood.sources.tables import write_sentiment
@@ -28,6 +29,15 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_ledger(spark, landing_dir).drop("failed_body")
 
 
+def backfill_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headlines landed from the archive's newest matching articles for each fetch."""
+    landing_dir = new_workspace(spark, "landing")
+    ingest.run_backfill(Inputs(spark, data_dir).table("news_articles"), landing_dir)
+    landed = read_headlines(spark, landing_dir, ["fetch_id", "pos", "article_id", *LANDED_FIELDS])
+    fetch_time = F.timestamp_seconds(-F.col("fetch_id")).alias("fetch_time")
+    return landed.select(fetch_time, *landed.columns[1:])
+
+
 def rejected_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: all that ingest drops, with the reason."""
     responses = Inputs(spark, data_dir).table("news_responses")
@@ -56,7 +66,8 @@ def upsert_funding(spark: SparkSession, data_dir: str) -> DataFrame:
 def funding_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated versions of each delivered startup's record."""
     lines = Inputs(spark, data_dir).table("funding_lines")
-    return funding.run_history(lines, new_workspace(spark, "history"))
+    buckets = spark.sparkContext.defaultParallelism
+    return funding.run_history(lines, new_workspace(spark, "history"), buckets)
 
 
 def funding_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

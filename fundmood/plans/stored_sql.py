@@ -9,6 +9,8 @@ from fundmood.plans.news_sql import (
     FETCHES,
     FILE_STAMP,
     INGESTED,
+    LATEST_ARTICLES,
+    SEARCH_ARTICLES,
     USABLE_HEADLINES,
 )
 from fundmood.plans.sentiment_sql import SENTIMENT_DISTRIBUTION, SENTIMENT_INDEX, TOTAL_HEADLINES
@@ -24,6 +26,23 @@ SELECT fetch_id, pos, title, description, {sector(BROAD)} AS sector, published_a
 FROM ({DEDUPE_TITLES})
 """
 
+BACKFILLED_HEADLINES = f"""
+WITH matching AS (
+    SELECT DISTINCT * FROM news_articles
+    SEMI JOIN (FROM ({SEARCH_ARTICLES}) WHERE matches_all) USING (article_id)
+),
+pages AS (
+    SELECT fetch_time AS fetched_at, page_rank - 1 AS pos, article_id, {strip("title")} AS title,
+        coalesce(description, '') AS description, published_at,
+        coalesce(source.name, '') AS source, coalesce(url, '') AS url
+    FROM (WITH news_articles AS (FROM matching) FROM ({LATEST_ARTICLES}))
+    JOIN matching USING (article_id)
+)
+SELECT DISTINCT ON (fetched_at, title) fetched_at AS fetch_time, pos, article_id, title,
+    description, {sector(BROAD)} AS sector, published_at, {FETCH_TIME} AS ingested_at, source, url
+FROM pages WHERE title NOT IN ('', '[Removed]') ORDER BY pos
+"""
+
 INGEST_SUMMARY_FIGURES = f"""
 SELECT fetch_id, if(readable, 'ok', 'failed') AS status, len(articles) AS articles_fetched,
     coalesce(saved, 0) AS headlines_saved, {FETCH_TIME} AS ingestion_time,
@@ -32,6 +51,15 @@ FROM {FETCHES}
 LEFT JOIN (SELECT fetch_id, count(*) AS saved FROM ({DEDUPE_TITLES}) GROUP BY ALL) USING (fetch_id)
 """
 
+HEADLINE_FILE_NAMES = f"""
+SELECT fetch_id,
+    'headlines_' || batch_ts
+        || if(fetch_id = min(fetch_id) OVER (PARTITION BY batch_ts), '', '_' || fetch_id)
+        || '.json' AS file_name,
+    headlines_saved AS headline_count
+FROM ({INGEST_SUMMARY_FIGURES}) WHERE status = 'ok'
+"""
+
 REJECTED_ARTICLES = f"""
 SELECT fetch_id, -1 AS pos, 'unreadable_response' AS reason, NULL AS raw_title, NULL AS kept_pos
 FROM {FETCHES} WHERE NOT readable
@@ -179,9 +207,9 @@ _REPORTED = {
     """,
 }
 
-REPORT_MEASURES = f"""
-WITH selection AS (SELECT unnest(['Technology', 'Healthcare', 'CleanTech']) AS sector),
-chosen AS (FROM ({FUNDING_BY_SECTOR_COUNTRY}) SEMI JOIN selection USING (sector)),
+# Needs a table ``selection`` of sectors.
+MEASURES_OF_SELECTION = f"""
+WITH chosen AS (FROM ({FUNDING_BY_SECTOR_COUNTRY}) SEMI JOIN selection USING (sector)),
 totals AS (
     SELECT coalesce(sum(startup_count), 0) AS total_startups,
         count(DISTINCT sector) AS sector_count, coalesce(sum(total_funding), 0) AS total_funding
@@ -195,3 +223,8 @@ totals AS (
     """
     for dataset, table in _REPORTED.items()
 )
+
+REPORT_MEASURES = f"""
+WITH selection AS (SELECT unnest(['Technology', 'Healthcare', 'CleanTech']) AS sector)
+FROM ({MEASURES_OF_SELECTION})
+"""

@@ -52,7 +52,7 @@ def stream_dedupe_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     data, output_dir = Inputs(spark, data_dir), new_workspace(spark, "titles")
     headlines = stream_table(spark, data_dir, "headlines")
     titles.stream_dedupe_titles(
-        headlines, data.lexicon, output_dir, state_partitions=spark.sparkContext.defaultParallelism
+        headlines, data.lexicon, output_dir, state_partitions=_cores(spark)
     ).awaitTermination()
     return titles.read_passed_titles(spark, output_dir)
 
@@ -61,8 +61,9 @@ def stream_coverage_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each startup's bursts of three or more headlines, as stored."""
     data, output_dir = Inputs(spark, data_dir), new_workspace(spark, "bursts")
     headlines = stream_table(spark, data_dir, "headlines")
-    query = bursts.stream_coverage_bursts(headlines, data.lexicon, data.funding, output_dir)
-    query.awaitTermination()
+    bursts.stream_coverage_bursts(
+        headlines, data.lexicon, data.funding, output_dir, buckets=_cores(spark)
+    ).awaitTermination()
     return bursts.read_bursts(spark, output_dir)
 
 
@@ -70,5 +71,10 @@ def stream_funding_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funding per sector and country after the stream of deliveries."""
     data, store_dir = Inputs(spark, data_dir), new_workspace(spark, "funding")
     lines = stream_table(spark, data_dir, "funding_lines")
-    funding.stream_funding_rollup(lines, data.funding, store_dir).awaitTermination()
+    query = funding.stream_funding_rollup(lines, data.funding, store_dir, buckets=_cores(spark))
+    query.awaitTermination()
     return funding.read_funding_rollup(spark, store_dir)
+
+
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism

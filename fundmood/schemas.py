@@ -19,9 +19,9 @@ HEADLINE_COLUMNS = tuple(name for name in LANDED_TYPES if name != "sector")
 
 SCORED_COLUMNS = ("title", "sentiment_score", "sentiment_label", "sector", "ingested_at")
 
-RESPONSE_BODY = (
-    "struct<articles: array<struct<title: string, description: string, publishedAt: string,"
-    " url: string, source: struct<name: string>>>>"
+RESPONSE_FIELDS = (
+    "articles: array<struct<title: string, description: string, publishedAt: string,"
+    " url: string, source: struct<name: string>>>"
 )
 
 TABLES = {

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import secrets
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -60,7 +61,17 @@ class Folder:
 
     def touch(self, name: str) -> None:
         """Create an empty marker file."""
-        self._files.create(self._as_hadoop(self.child(name)), False).close()
+        self.write_text(name, "")
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file under a name that is not taken yet."""
+        with closing(self._files.create(self._as_hadoop(self.child(name)), False)) as out:
+            out.write(bytearray(text.encode()))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._as_hadoop(self.child(name)))) as source:
+            return bytes(source.readAllBytes()).decode()
 
     def rename(self, name: str, new_name: str) -> None:
         """Give something inside the folder a name that is not taken yet."""

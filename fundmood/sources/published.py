@@ -120,16 +120,17 @@ def in_range_of(df: DataFrame, key: str) -> Column:
     return F.col(key).between(*df.agg(F.min(key), F.max(key)).first())
 
 
-def add_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
-    """Add a stream's batch as a folder that appears whole. A replayed batch adds nothing."""
-    table, name = Folder(df.sparkSession, path), f"batch_{batch_id:08d}"
-    if table.exists(name):
-        # A stateful stream saves its state only when the batch is computed.
-        df.count()
-        return
-    draft = f"_{name}_{uuid.uuid4().hex}"
-    _write(df, table.child(draft))
-    table.rename(draft, name)
+def add_batch_once(df: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Add a stream's batch as a partition that appears whole, and return it as stored.
+
+    A replayed batch adds nothing.
+    """
+    table, name = Folder(df.sparkSession, path), _batch_name(batch_id)
+    if not table.exists(name):
+        draft = f"_draft_{uuid.uuid4().hex}"
+        _write(df, table.child(draft))
+        table.rename(draft, name)
+    return df.sparkSession.read.schema(df.schema).parquet(table.child(name))
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
@@ -137,5 +138,23 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path, recursiveFileLookup=True)
 
 
+def add_to_totals(sums: DataFrame, keys: Sequence[str], path: str, batch_id: int) -> DataFrame:
+    """Add a batch's sums per key to the totals after the batch before it; store and return them."""
+    if batch_id > 0:
+        earlier = f"{path}/{_batch_name(batch_id - 1)}"
+        sums = summed(sums.union(sums.sparkSession.read.schema(sums.schema).parquet(earlier)), keys)
+    return add_batch_once(sums, path, batch_id)
+
+
+def summed(partial_sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All other columns added up per key."""
+    sums = (F.sum(name).alias(name) for name in partial_sums.columns if name not in keys)
+    return partial_sums.groupBy(*keys).agg(*sums)
+
+
+def _batch_name(batch_id: int) -> str:
+    return f"batch={batch_id:08d}"
+
+
 def _write(df: DataFrame, new_path: str) -> None:
     df.write.parquet(new_path, compression="snappy")

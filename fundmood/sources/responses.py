@@ -5,45 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundmood.functions.text import enclose
-from fundmood.schemas import RESPONSE_BODY
+from fundmood.functions.strict_json import decode_object
+from fundmood.schemas import RESPONSE_FIELDS
+from fundmood.sources.received import Paths, file_id, file_time
 
-_ENVELOPE = f"response {RESPONSE_BODY}, complete boolean, unparsed string"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
-}
 
-
-def read_responses(spark: SparkSession, path: str) -> DataFrame:
-    """Saved responses, one per file. A file's path identifies its fetch and its age dates it."""
+def read_responses(spark: SparkSession, path: Paths) -> DataFrame:
+    """Saved responses, one per file. ``file_id`` tells which fetch a file is."""
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(
-        F.xxhash64("_metadata.file_path").alias("fetch_id"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.col("value").alias("body"),
-    )
+    return files.select(file_id(), file_time(), "value").toDF("fetch_id", "fetched_at", "body")
 
 
 def parse_response(body: Column | str) -> Column:
     """The decoded body; null unless the text is exactly one complete JSON object."""
-    # The decoder stops after the first value. Inside an envelope, trailing text is an error too.
-    enveloped = enclose('{"response":', body, ',"complete":true}')
-    # Filtering an array of one tests the result without decoding the text again.
-    decoded = F.array(F.from_json(enveloped, _ENVELOPE, _STRICT_JSON))
-    intact = F.filter(decoded, lambda it: it["complete"] & it["unparsed"].isNull())
-    return F.get(intact, 0)["response"]
+    return decode_object(body, RESPONSE_FIELDS)
 
 
 def decode_responses(responses: DataFrame, skip: DataFrame | None = None) -> DataFrame:
-    """One row per fetch, but for those whose ``fetch_id`` is in ``skip``.
+    """One row per fetch, but for those that agree with a row of ``skip`` in all its columns.
 
     ``response`` is the decoded body. Where it is null, ``failed_body`` keeps the text.
     """
     fetches = responses.dropDuplicates(["fetch_id"])
     if skip is not None:
-        fetches = fetches.join(skip, "fetch_id", "left_anti")
+        fetches = fetches.join(skip, skip.columns, "left_anti")
     decoded = fetches.withColumn("response", parse_response("body"))
     failed_body = F.when(F.isnull("response"), F.col("body")).alias("failed_body")
     return decoded.select("fetch_id", "fetched_at", "response", failed_body)

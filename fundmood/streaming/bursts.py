@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,47 +11,48 @@ from fundmood.functions.times import DAY_SECONDS, MICROS, parse_instant, utc_day
 from fundmood.operators.mentions import NameIndex, with_name_key
 from fundmood.operators.mood import label_counts, summed_counts
 from fundmood.operators.sentiment import classify_titles
-from fundmood.sources.published import add_batch_once, read_batches
+from fundmood.sources.bucketed import Bucketed
 from fundmood.sources.scratch import checkpoint
-from fundmood.streaming.runner import start
+from fundmood.streaming.runner import Source, start
 
 MIN_BURST_HEADLINES = 3
 
 
 def stream_coverage_bursts(
-    headlines: DataFrame,
+    headlines: Source,
     lexicon: DataFrame,
     funding: DataFrame,
     output_dir: str,
     every: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep a table of each startup's runs of mentions without a gap of over 24 hours.
 
     Session windows would need a watermark, whereas here a row can extend or join bursts however
-    late it comes. The table holds bursts of every size and is itself the state. A batch appends
-    only the bursts that it starts or enlarges, and these supersede the ones that they cover.
+    late it comes. The table holds the current bursts of every size and is itself the state. A
+    batch reads and rewrites only the ``buckets`` of the startups that it names.
     """
     names = NameIndex(with_name_key(funding).select("name_key").distinct())
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spans = daily_spans(batch, lexicon, names).withColumn("is_new", F.lit(True))
-        if batch_id > 0:
-            spans = checkpoint(spans)
-            stored = read_batches(batch.sparkSession, output_dir)
-            concerned = _current(stored.join(spans, "name_key", "left_semi"))
-            spans = spans.unionByName(concerned, allowMissingColumns=True)
-        add_batch_once(_changed_bursts(spans), output_dir, batch_id)
+        table = Bucketed(batch.sparkSession, output_dir, "name_key", buckets)
+        if batch_id <= table.batch_id:
+            return
+        spans = checkpoint(daily_spans(batch, lexicon, names))
+        touched = table.touched_by(spans)
+        if table.exists():
+            spans = spans.unionByName(table.read("bursts", touched))
+        table.replace(touched, {"bursts": table.with_bucket(_join_spans(spans))}, batch_id)
 
-    writer = headlines.writeStream.foreachBatch(update)
-    return start(headlines.sparkSession, writer, output_dir, every)
+    return start(headlines, update, output_dir, every)
 
 
 def read_bursts(
     spark: SparkSession, output_dir: str, min_headlines: int = MIN_BURST_HEADLINES
 ) -> DataFrame:
     """The bursts of at least ``min_headlines`` rows, including those still open."""
-    large = read_batches(spark, output_dir).where(F.col("headline_count") >= min_headlines)
-    bursts = _current(large)
+    stored = Bucketed(spark, output_dir, "name_key").read("bursts")
+    bursts = stored.where(F.col("headline_count") >= min_headlines)
     return bursts.select("name_key", "first_time", "last_time", "headline_count", net_index())
 
 
@@ -71,32 +72,19 @@ def daily_spans(headlines: DataFrame, lexicon: DataFrame, names: NameIndex) -> D
     return names.summarize(labelled, *_extent(), *label_counts("count"), per=["day"]).drop("day")
 
 
-def _changed_bursts(spans: DataFrame) -> DataFrame:
-    """Join each startup's spans that lie at most 24 hours apart; keep the bursts with news."""
-    gap = F.unix_micros("first_time") - F.unix_micros(_reached_before())
+def _join_spans(spans: DataFrame) -> DataFrame:
+    """Join each startup's spans that lie at most 24 hours apart. It has at most two per day."""
+    in_order = Window.partitionBy("name_key").orderBy("first_time")
+    reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.unix_micros("first_time") - F.unix_micros(reached)
     return (
         spans.withColumn("opens", gap > DAY_SECONDS * MICROS)
-        .withColumn("burst", F.count_if("opens").over(_in_order()))
+        .withColumn("burst", F.count_if("opens").over(in_order))
         .groupBy("name_key", "burst")
-        .agg(*_extent(), *summed_counts(), F.bool_or("is_new").alias("is_new"))
-        .where("is_new")
-        .drop("burst", "is_new")
+        .agg(*_extent(), *summed_counts())
+        .drop("burst")
     )
 
 
-def _current(stored: DataFrame) -> DataFrame:
-    """The stored bursts that no larger one covers."""
-    is_covered = F.coalesce(F.col("last_time") <= _reached_before(), F.lit(False))
-    return stored.withColumn("is_covered", is_covered).where("NOT is_covered").drop("is_covered")
-
-
-def _in_order() -> WindowSpec:
-    return Window.partitionBy("name_key").orderBy("first_time", F.desc("headline_count"))
-
-
-def _reached_before() -> Column:
-    return F.max("last_time").over(_in_order().rowsBetween(Window.unboundedPreceding, -1))
-
-
 def _extent() -> list[Column]:
     return [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fundmood.operators.sentiment import enrich_headlines
-from fundmood.sources.landing import stream_headlines
+from fundmood.sources.landing import watch_headlines
+from fundmood.sources.published import add_batch_once
 from fundmood.streaming.runner import start
 
 
@@ -25,10 +26,12 @@ def stream_enrich(
 ) -> StreamingQuery:
     """Score each landed file once and add its rows to the Parquet table at ``scored_dir``.
 
-    Scoring keeps no state, and the file sink's log makes a replayed batch add nothing. Rows
-    carry the time ``at``, or else that of their batch, and any landed columns to ``keep``.
+    Each batch becomes one partition of the table, so a replay adds nothing. Rows carry the time
+    ``at``, or else that of their scoring, and any landed columns to ``keep``.
     """
-    headlines = stream_headlines(spark, landing_dir, [*keep, "title"], files_per_batch)
-    scored = enrich_headlines(headlines, lexicon, at, keep)
-    writer = scored.writeStream.format("parquet").options(path=scored_dir, compression="snappy")
-    return start(spark, writer, scored_dir, every)
+
+    def score(headlines: DataFrame, batch_id: int) -> None:
+        add_batch_once(enrich_headlines(headlines, lexicon, at, keep), scored_dir, batch_id)
+
+    landed = watch_headlines(spark, landing_dir, [*keep, "title"], files_per_batch)
+    return start(landed, score, scored_dir, every)

@@ -5,30 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fundmood.jobs.funding import record_deliveries
-from fundmood.operators.deliveries import upsert_funding
-from fundmood.operators.funding import funding_by_sector_country
+from fundmood.jobs.live_funding import LiveFunding
 from fundmood.sources.published import Published
-from fundmood.streaming.runner import start
+from fundmood.streaming.runner import Source, start
 
 _ROLLUP_COLUMNS = ("sector", "country_code", "startup_count", "total_funding", "avg_funding")
 
 
 def stream_funding_rollup(
-    lines: DataFrame, funding: DataFrame, store_dir: str, every: str | None = None
+    lines: Source,
+    funding: DataFrame,
+    store_dir: str,
+    every: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Merge each batch of delivered lines into the funding table and publish its rollup.
 
     A correction moves a startup between groups, which a streaming aggregate cannot take back.
-    The state is therefore the latest record per name, which replays and late files cannot upset.
+    The state is therefore the table itself, of which a batch rewrites only the ``buckets`` of
+    the names that it brings.
     """
 
     def apply(batch: DataFrame, _: int) -> None:
-        merged = upsert_funding(funding, record_deliveries(batch, store_dir))
-        rollup = funding_by_sector_country(merged).select(*_ROLLUP_COLUMNS)
+        table = LiveFunding(batch.sparkSession, store_dir, buckets)
+        table.apply(batch, funding)
+        rollup = table.by_sector_country().select(*_ROLLUP_COLUMNS)
         _rollup_table(batch.sparkSession, store_dir).replace(rollup)
 
-    return start(lines.sparkSession, lines.writeStream.foreachBatch(apply), store_dir, every)
+    return start(lines, apply, store_dir, every)
 
 
 def read_funding_rollup(spark: SparkSession, store_dir: str) -> DataFrame:

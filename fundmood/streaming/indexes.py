@@ -1,11 +1,14 @@
 """Sentiment figures that follow a stream of headlines.
 
-The state is a tally per label, sector or window. It stays small without a watermark, so late
-rows are never dropped. Each batch publishes absolute figures, so a replay does no harm.
+Each batch is scored as a table, so the lexicon may have any size. The state is a running tally per
+label, sector or window, stored under the batch's id so that a replay adds nothing. It stays small
+without a watermark, so late rows are never dropped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,23 +17,23 @@ from fundmood.functions.measures import avg_score, index_label, isi_score
 from fundmood.functions.times import parse_instant
 from fundmood.operators.divergence import funding_vs_sentiment, market_divergence
 from fundmood.operators.funding import funding_by_sector_country, sector_rollup
-from fundmood.operators.mood import COUNT_COLUMNS, label_counts, tally
+from fundmood.operators.mood import COUNT_COLUMNS, tally
 from fundmood.operators.sentiment import classify_titles
-from fundmood.sources.published import Published
+from fundmood.sources.published import Published, add_to_totals
 from fundmood.sources.scratch import checkpoint
-from fundmood.streaming.runner import REFRESH_INTERVAL, SMALL_STATE, start
+from fundmood.streaming.runner import REFRESH_INTERVAL, Source, start
 
 WINDOW_LENGTH = "24 hours"
 
 
 def stream_sentiment_index(
-    headlines: DataFrame, lexicon: DataFrame, output_dir: str, every: str | None = None
+    headlines: Source, lexicon: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Publish each label's count and mean beside the headline total and the index."""
 
-    def publish(by_label: DataFrame, _: int) -> None:
+    def figures(by_label: DataFrame) -> DataFrame:
         index = isi_score()
-        figures = (
+        return (
             by_label.withColumns({"label_count": F.col("headline_count"), "avg_score": avg_score()})
             .withColumns({name: F.sum(name).over(Window.partitionBy()) for name in COUNT_COLUMNS})
             .select(
@@ -42,15 +45,12 @@ def stream_sentiment_index(
                 index_label(index),
             )
         )
-        Published(by_label.sparkSession, output_dir).replace(figures)
 
-    tallies = tally(classify_titles(headlines, lexicon), "sentiment_label")
-    writer = tallies.writeStream.outputMode("complete").foreachBatch(publish)
-    return start(headlines.sparkSession, writer, output_dir, every, SMALL_STATE)
+    return _follow(headlines, lexicon, ["sentiment_label"], figures, output_dir, every)
 
 
 def stream_market_divergence(
-    headlines: DataFrame,
+    headlines: Source,
     lexicon: DataFrame,
     funding: DataFrame,
     crosswalk: DataFrame,
@@ -60,36 +60,42 @@ def stream_market_divergence(
     """Publish the ranking of sectors by news sentiment against that by historical funding."""
     by_sector = checkpoint(sector_rollup(funding_by_sector_country(funding)))
 
-    def publish(by_news_sector: DataFrame, _: int) -> None:
-        # Computed on its own, since a join may skip a side and so leave the state unsaved.
-        compared = funding_vs_sentiment(by_sector, checkpoint(by_news_sector), crosswalk)
-        Published(by_news_sector.sparkSession, output_dir).replace(market_divergence(compared))
+    def figures(by_news_sector: DataFrame) -> DataFrame:
+        return market_divergence(funding_vs_sentiment(by_sector, by_news_sector, crosswalk))
 
-    tallies = tally(classify_titles(headlines, lexicon), "sector")
-    writer = tallies.writeStream.outputMode("complete").foreachBatch(publish)
-    return start(headlines.sparkSession, writer, output_dir, every, SMALL_STATE)
+    return _follow(headlines, lexicon, ["sector"], figures, output_dir, every)
 
 
 def stream_sector_windows(
-    headlines: DataFrame, lexicon: DataFrame, output_dir: str, every: str | None = None
+    headlines: Source, lexicon: DataFrame, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each sector's index over 24 hours of publication time, sliding by three hours."""
-    key = ["window_start", "sector"]
-
-    def upsert(changed: DataFrame, _: int) -> None:
-        table = Published(changed.sparkSession, output_dir)
-        if table.exists():
-            changed = changed.unionByName(table.read().drop("isi_score"))
-        # Counts only ever grow, so of a stored and a changed row the larger is the newer.
-        windows = changed.groupBy(*key).agg(*(F.max(name).alias(name) for name in COUNT_COLUMNS))
-        table.replace(windows.select("*", isi_score()))
-
-    tallies = (
-        classify_titles(headlines, lexicon)
-        .withColumn("published", parse_instant("published_at"))
-        .groupBy(F.window("published", WINDOW_LENGTH, REFRESH_INTERVAL), "sector")
-        .agg(*label_counts())
-        .select(F.col("window.start").alias("window_start"), "sector", *COUNT_COLUMNS)
-    )
-    writer = tallies.writeStream.outputMode("update").foreachBatch(upsert)
-    return start(headlines.sparkSession, writer, output_dir, every, SMALL_STATE)
+    keys = ["window_start", "sector"]
+
+    def in_windows(scored: DataFrame) -> DataFrame:
+        window = F.window(parse_instant("published_at"), WINDOW_LENGTH, REFRESH_INTERVAL)
+        return scored.withColumn("window_start", window["start"])
+
+    def figures(windows: DataFrame) -> DataFrame:
+        return windows.select(*keys, *COUNT_COLUMNS, isi_score())
+
+    return _follow(headlines, lexicon, keys, figures, output_dir, every, in_windows)
+
+
+def _follow(
+    headlines: Source,
+    lexicon: DataFrame,
+    keys: Sequence[str],
+    figures: Callable[[DataFrame], DataFrame],
+    output_dir: str,
+    every: str | None,
+    with_keys: Callable[[DataFrame], DataFrame] = lambda scored: scored,
+) -> StreamingQuery:
+    """After each batch, publish the ``figures`` of the tallies of all headlines so far."""
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        new = tally(with_keys(classify_titles(batch, lexicon)), *keys)
+        totals = add_to_totals(new, keys, f"{output_dir}/_tallies", batch_id)
+        Published(batch.sparkSession, output_dir).replace(figures(totals))
+
+    return start(headlines, update, output_dir, every)

@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fundmood.jobs.ingest import run_ingest
-from fundmood.streaming.runner import start
+from fundmood.streaming.runner import Source, start
 
 
-def stream_ingest(
-    responses: DataFrame, landing_dir: str, every: str | None = None
-) -> StreamingQuery:
+def stream_ingest(responses: Source, landing_dir: str, every: str | None = None) -> StreamingQuery:
     """Land the headlines of a stream of responses.
 
     Each batch is a run of the ingest job. Its ledger drops replayed batches and fetches that
     come twice, however far apart, so the stream needs neither state nor a watermark.
     """
-
-    def land(batch: DataFrame, _: int) -> None:
-        run_ingest(batch, landing_dir)
-
-    writer = responses.writeStream.foreachBatch(land)
-    return start(responses.sparkSession, writer, landing_dir, every)
+    return start(responses, lambda batch, _: run_ingest(batch, landing_dir), landing_dir, every)

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from fundmood.session import temporary_settings
+from fundmood.sources.received import Feed, paths_of
 
 REFRESH_INTERVAL = "3 hours"
 
-# For a state of a few tallies, which tasks have already added up before they reach it.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
-
 # For a state that grows with the data and so must live outside the heap.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,20 +20,28 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream of rows, or of files with their reader.
+Source = DataFrame | Feed
+
 
 def start(
-    spark: SparkSession,
-    writer: DataStreamWriter,
+    source: Source,
+    process: Callable[[DataFrame, int], object],
     output_dir: str,
     every: str | None,
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Start a stream that runs ``every`` interval, or else until it has caught up.
+    """Call ``process(rows, batch_id)`` ``every`` interval, or else until the stream has caught up.
 
-    Its checkpoint lies inside ``output_dir``, so that progress and result cannot be separated.
+    The checkpoint lies inside ``output_dir``, so that progress and result cannot be separated.
     ``settings`` hold for this stream alone, which copies the session's as it starts.
     """
+
+    def process_files(files: DataFrame, batch_id: int) -> None:
+        process(source.read(files.sparkSession, paths_of(files)), batch_id)
+
+    stream, each = (source.files, process_files) if isinstance(source, Feed) else (source, process)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.trigger(**trigger).option("checkpointLocation", f"{output_dir}/_checkpoint")
-    with temporary_settings(spark, settings or {}):
-        return writer.start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(each).trigger(**trigger)
+    with temporary_settings(stream.sparkSession, settings or {}):
+        return writer.start(checkpointLocation=f"{output_dir}/_checkpoint")

@@ -10,6 +10,7 @@ from fundmood.operators.sentiment import classify_titles
 from fundmood.operators.titles import usable_titles
 from fundmood.session import shuffle_width
 from fundmood.sources.published import add_batch_once, read_batches
+from fundmood.sources.scratch import checkpoint
 from fundmood.streaming.runner import LARGE_STATE, start
 
 
@@ -36,13 +37,14 @@ def stream_dedupe_titles(
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
     )
-    new_titles = classify_titles(sightings.where("is_new").drop("is_new"), lexicon)
-    writer = new_titles.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: add_batch_once(batch, output_dir, batch_id)
-    )
-    spark = headlines.sparkSession
-    width = {"spark.sql.shuffle.partitions": str(state_partitions or shuffle_width(spark))}
-    return start(spark, writer, output_dir, every, LARGE_STATE | width)
+
+    def pass_on(new_titles: DataFrame, batch_id: int) -> None:
+        # The state is saved as the batch is computed, which must happen once, even in a replay.
+        add_batch_once(classify_titles(checkpoint(new_titles), lexicon), output_dir, batch_id)
+
+    partitions = state_partitions or shuffle_width(headlines.sparkSession)
+    settings = LARGE_STATE | {"spark.sql.shuffle.partitions": str(partitions)}
+    return start(sightings.where("is_new").drop("is_new"), pass_on, output_dir, every, settings)
 
 
 def read_passed_titles(spark: SparkSession, output_dir: str) -> DataFrame:
