@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from functools import cache
 from pathlib import Path
 
 import pytest
 
 from fundmood.operators.lookup import BROADCAST_SETTING
+from fundmood.plans.catalog import named_queries
 from fundmood.schemas import TABLES
 from fundmood.session import build_session, temporary_settings
 from tests.awkward_rows import copy_with_awkward_rows
@@ -31,15 +33,28 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir(sample_dir) -> str:
+    return str(Path(sample_dir).with_name("sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory, sample_dir, spark) -> str:
     """The sample tables, each with one more file of awkward rows."""
     return copy_with_awkward_rows(Path(sample_dir), tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def result_of(spark, awkward_dir):
+    """A named query's result on ``awkward_dir``, computed once for all tests."""
+    return cache(lambda name: named_queries()[name](spark, awkward_dir).toArrow())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory, spark) -> str:
     data_dir = tmp_path_factory.mktemp("empty")

@@ -76,6 +76,12 @@ def contents(folder: Path) -> dict[str, bytes]:
     return {str(path.relative_to(folder)): path.read_bytes() for path in files}
 
 
+def buckets_written(table: Path) -> list[int]:
+    """The number of buckets in each version of a bucketed table."""
+    versions = sorted(table.glob("v*"))
+    return [len({bucket.name for bucket in version.glob("*/bucket=*")}) for version in versions]
+
+
 def fail(*_: object) -> None:
     """Stands in for a step at which a job is stopped."""
     raise InterruptedError("stopped by the test")
@@ -83,7 +89,7 @@ def fail(*_: object) -> None:
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows in the order delivered, with times as zoneless UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
 
     def plain(value: object) -> object:
         if isinstance(value, datetime) and value.tzinfo:
@@ -115,26 +121,28 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over views of a folder's tables."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                pattern = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{pattern}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
         return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(
-    result: DataFrame, data_dir: str, sql: str, free_columns: Iterable[str] = ()
+    result: DataFrame | pa.Table, data_dir: str, sql: str, free_columns: Iterable[str] = ()
 ) -> None:
     """The result has the statement's columns, types and rows, apart from ``free_columns``."""
 
     def shape(table: pa.Table) -> list[tuple[str, str]]:
         return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
-    actual, expected = result.toArrow().drop_columns(list(free_columns)), run_sql(data_dir, sql)
+    actual, expected = _as_arrow(result).drop_columns(list(free_columns)), run_sql(data_dir, sql)
     assert shape(actual) == shape(expected), f"{shape(actual)} vs {shape(expected)}"
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result

@@ -6,13 +6,17 @@ import csv
 import io
 import random
 from datetime import datetime
+from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 
 from fundmood.jobs import funding as jobs
+from fundmood.jobs.live_funding import LiveFunding
+from fundmood.operators.deliveries import funding_history
 from fundmood.session import temporary_settings
 from fundmood.sources.funding_csv import parse_funding_lines, read_delivery_files
-from tests.support import assert_same_rows, delivery, frame, rows_of
+from tests.support import assert_same_rows, buckets_written, delivery, frame, rows_of, utc
 
 
 def record(name: str, total: object) -> str:
@@ -99,3 +103,47 @@ def test_split_files_keep_their_line_numbers(spark, tmp_path):
     expected = [(n, str(n)) for n in range(1, 300)] + [(300, ""), (301, "300")]
     assert lines.dtypes == frame(spark, "funding_lines", []).dtypes
     assert_same_rows(lines.select("line_no", "csv_line"), expected * 2)
+
+
+def test_new_export_under_an_old_name_loses_nothing(spark, tmp_path):
+    export, paths = tmp_path / "export.csv", (str(tmp_path / "records"), str(tmp_path / "rejects"))
+    for names in (["Old"], ["NewA", "NewB"]):
+        export.write_text("\n".join(["header", *(record(name, 1) for name in names)]))
+        records = jobs.run_csv_load(read_delivery_files(spark, str(export)), *paths)
+    assert_same_rows(records.select("name"), [("Old",), ("NewA",), ("NewB",)])
+
+
+def test_versions_run_on_across_days(spark):
+    rng = random.Random(6)
+    hours = sorted(rng.sample(range(24 * 28), 70))
+    sent = [(utc(2024, 1, 1 + hour // 24, hour % 24), rng.choice([1, 1, 1, 2])) for hour in hours]
+    lines = [(n, 2, moment, record("a", total)) for n, (moment, total) in enumerate(sent)]
+    starts = [next(run)[0].replace(tzinfo=None) for _, run in groupby(sent, lambda pair: pair[1])]
+    history = funding_history(parse_funding_lines(frame(spark, "funding_lines", lines)))
+    periods = zip(range(1, len(sent)), starts, [*starts[1:], None])
+    assert_same_rows(history.select("version_no", "valid_from", "valid_to"), periods)
+
+
+def test_one_row_rewrites_one_bucket_of_the_history(spark, tmp_path):
+    many = delivery(1, 1, *(record(f"name{n}", 1) for n in range(100)))
+    for lines in (many, delivery(2, 2, record("name7", 2))):
+        history = jobs.run_history(frame(spark, "funding_lines", lines), str(tmp_path), buckets=4)
+    assert history.count() == 101
+    assert buckets_written(tmp_path / "history") == [4, 1]
+
+
+def test_one_row_reads_and_writes_one_bucket_of_the_live_table(spark, tmp_path):
+    def apply(*lines):
+        table = LiveFunding(spark, str(tmp_path), buckets=4)
+        table.apply(frame(spark, "funding_lines", lines), frame(spark, "startup_funding", stored))
+        return rows_of(table.by_sector_country(), "sector", "startup_count", "total_funding")
+
+    stored = [(n, f"name{n}", "Education", "USA", 2010, 1.0) for n in range(100)]
+    assert apply() == [("Education", 100, 100.0)]
+    assert LiveFunding(spark, str(tmp_path)).table().count() == 100
+    for file in tmp_path.glob("state/*/table/*/*.parquet"):
+        if "name7" not in pq.read_table(file)["name"].to_pylist():
+            file.write_text("made unreadable by the test")
+    moved = apply(*delivery(1, 1, record("name7", 5)))
+    assert_same_rows(moved, [("Education", 99, 99.0), ("Fintech", 1, 5.0)])
+    assert buckets_written(tmp_path / "state") == [4, 1]

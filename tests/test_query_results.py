@@ -29,6 +29,9 @@ STATEMENTS = {
     "market_snapshot": market_sql.MARKET_SNAPSHOT_FIGURES,
     "register_views": market_sql.VIEW_DESCRIPTIONS,
     "ingest_headlines": stored_sql.INGESTED_HEADLINES,
+    "backtest_emerging_signal": market_sql.EMERGING_SIGNAL_OUTCOMES,
+    "backfill_headlines": stored_sql.BACKFILLED_HEADLINES,
+    "write_headline_files": stored_sql.HEADLINE_FILE_NAMES,
     "ingest_summary": stored_sql.INGEST_SUMMARY_FIGURES,
     "load_funding_csv": stored_sql.FUNDING_RECORDS,
     "upsert_funding": stored_sql.MERGED_FUNDING,
@@ -50,6 +53,7 @@ FREE_COLUMNS = {
     "sentiment_breakdown": ["positive_card", "neutral_card", "negative_card"],
     "market_snapshot": ["summary"],
     "ingest_summary": ["output_location"],
+    "write_headline_files": ["payload"],
     "stream_dedupe_titles": ["fetch_id"],
 }
 
@@ -63,14 +67,14 @@ FIXED_ROWS = [
     "repeat_effect_on_index",
     "keyword_audit",
     "market_snapshot",
+    "kpi_cards",
     "report_tables",
 ]
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_result_on_sample_with_awkward_rows(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir)
-    assert_matches_sql(result, awkward_dir, STATEMENTS[name], FREE_COLUMNS.get(name, ()))
+def test_result_on_sample_with_awkward_rows(result_of, awkward_dir, name):
+    assert_matches_sql(result_of(name), awkward_dir, STATEMENTS[name], FREE_COLUMNS.get(name, ()))
 
 
 @pytest.mark.parametrize("name", FIXED_ROWS)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundmood.session import temporary_settings
+from fundmood.sources.bucketed import Bucketed
 from fundmood.sources.published import Published, add_batch_once, append_missing, read_batches
 from fundmood.sources.scratch import CHECKPOINT_SETTING, new_workspace, shared_root
 from tests.support import assert_same_rows, contents, frame
@@ -46,6 +47,20 @@ def test_append_ignores_the_finished_tasks_of_a_killed_job(spark, tmp_path):
     assert_same_rows(append_missing(rows, str(tmp_path), ["a"]), [(1,)])
 
 
+def test_version_is_superseded_once_it_holds_no_bucket(spark, tmp_path):
+    def replace(buckets, rows):
+        table = Bucketed(spark, str(tmp_path), "id", buckets=2)
+        dealt = table.with_bucket(spark.range(rows))
+        table.replace(buckets, {"rows": dealt.where(dealt.bucket.isin(buckets))})
+        return table
+
+    assert replace([0, 1], 20).read("rows").count() == 20
+    half_emptied = replace([0], 0)
+    assert 0 < half_emptied.read("rows").count() < 20 and half_emptied.superseded() == []
+    emptied = replace([1], 0)
+    assert emptied.read("rows").isEmpty() and emptied.superseded() == [f"{tmp_path}/v00000001"]
+
+
 def test_replayed_batch_adds_nothing(spark, tmp_path):
     for batch_id in (0, 1, 1):
         add_batch_once(spark.range(3), str(tmp_path), batch_id)

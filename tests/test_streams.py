@@ -9,7 +9,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from fundmood.cli import main
 from fundmood.jobs.ingest import read_failed_responses
+from fundmood.jobs.live_funding import LiveFunding
+from fundmood.operators.sentiment import MAX_INLINE_TOKENS
 from fundmood.plans import market_sql, sentiment_sql, stored_sql, streams_sql
 from fundmood.plans.inputs import Inputs
 from fundmood.plans.news_sql import USABLE_HEADLINES
@@ -18,11 +21,22 @@ from fundmood.sources.landing import read_headlines, write_headlines
 from fundmood.sources.published import Published
 from fundmood.sources.tables import read_sentiment, stream_table
 from fundmood.streaming import bursts, indexes
+from fundmood.streaming.dashboard import dashboard_tables
 from fundmood.streaming.enrich import stream_enrich
 from fundmood.streaming.funding import read_funding_rollup, stream_funding_rollup
 from fundmood.streaming.ingest import stream_ingest
 from fundmood.streaming.titles import read_passed_titles, stream_dedupe_titles
-from tests.support import add_file, assert_matches_sql, frame, headline, rows_of, run_sql
+from tests.support import (
+    LEXICON,
+    add_file,
+    assert_matches_sql,
+    buckets_written,
+    frame,
+    headline,
+    response,
+    rows_of,
+    run_sql,
+)
 
 
 class Rehearsal:
@@ -53,6 +67,13 @@ def rehearse(spark, awkward_dir, tmp_path):
     return lambda table: Rehearsal(spark, awkward_dir, tmp_path, table)
 
 
+@pytest.fixture(params=[0, MAX_INLINE_TOKENS], ids=["inline_lexicon", "joined_lexicon"])
+def any_lexicon(request, spark, awkward_dir):
+    """The sample lexicon, as it is and with too many unused tokens to travel with the tasks."""
+    unused = spark.range(request.param).selectExpr("'unused ' || id", "'word'", "1.0D")
+    return Inputs(spark, awkward_dir).lexicon.union(unused)
+
+
 def test_ingest(spark, rehearse):
     it = rehearse("news_responses")
     it.run(lambda: stream_ingest(it.stream(), it.output))
@@ -62,10 +83,10 @@ def test_ingest(spark, rehearse):
     assert 0 < len(failed) == len(set(failed))
 
 
-def test_enrich(spark, rehearse, tmp_path):
+def test_enrich(spark, rehearse, any_lexicon, tmp_path):
     it, landing = rehearse("headlines"), str(tmp_path / "landing")
     it.deliver = lambda part: write_headlines(frame(spark, "headlines", part), landing)
-    it.run(lambda: stream_enrich(spark, landing, it.inputs.lexicon, it.output))
+    it.run(lambda: stream_enrich(spark, landing, any_lexicon, it.output))
     add_file(Path(it.data_dir), "headlines", sum(it.parts, []))
     scored = read_sentiment(spark, it.output)
     expected = f"SELECT {', '.join(scored.columns[:-1])} FROM {sentiment_sql.SCORED_HEADLINES}"
@@ -73,32 +94,32 @@ def test_enrich(spark, rehearse, tmp_path):
     assert scored.where(~scored.ingested_at.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$")).isEmpty()
 
 
-def test_sentiment_index(spark, rehearse):
+def test_sentiment_index(spark, rehearse, any_lexicon):
     it = rehearse("headlines")
-    it.run(lambda: indexes.stream_sentiment_index(it.stream(), it.inputs.lexicon, it.output))
+    it.run(lambda: indexes.stream_sentiment_index(it.stream(), any_lexicon, it.output))
     published = Published(spark, it.output)
     assert_matches_sql(published.read(), it.data_dir, streams_sql.PUBLISHED_SENTIMENT_INDEX)
     after_first_batch = spark.read.parquet(published.superseded()[0])
     assert after_first_batch.first().total_headlines == len(it.parts[0])
 
 
-def test_sector_windows(spark, rehearse):
+def test_sector_windows(spark, rehearse, any_lexicon):
     it = rehearse("headlines")
-    it.run(lambda: indexes.stream_sector_windows(it.stream(), it.inputs.lexicon, it.output))
+    it.run(lambda: indexes.stream_sector_windows(it.stream(), any_lexicon, it.output))
     assert_matches_sql(Published(spark, it.output).read(), it.data_dir, streams_sql.SECTOR_WINDOWS)
 
 
-def test_market_divergence(spark, rehearse):
+def test_market_divergence(spark, rehearse, any_lexicon):
     it = rehearse("headlines")
-    static = it.inputs.lexicon, it.inputs.funding, it.inputs.crosswalk
+    static = any_lexicon, it.inputs.funding, it.inputs.crosswalk
     it.run(lambda: indexes.stream_market_divergence(it.stream(), *static, it.output))
     published = Published(spark, it.output).read()
     assert_matches_sql(published, it.data_dir, market_sql.MARKET_DIVERGENCE)
 
 
-def test_dedupe_titles(spark, rehearse):
+def test_dedupe_titles(spark, rehearse, any_lexicon):
     it = rehearse("headlines")
-    it.run(lambda: stream_dedupe_titles(it.stream(), it.inputs.lexicon, it.output))
+    it.run(lambda: stream_dedupe_titles(it.stream(), any_lexicon, it.output))
     passed = read_passed_titles(spark, it.output)
     assert_matches_sql(passed, it.data_dir, streams_sql.PASSED_TITLE_SCORES, ["fetch_id"])
     fetched = run_sql(it.data_dir, f"SELECT title, fetch_id FROM {USABLE_HEADLINES}")
@@ -120,6 +141,51 @@ def test_funding_rollup(spark, rehearse):
     assert_matches_sql(published, it.data_dir, streams_sql.MERGED_FUNDING_ROLLUP)
 
 
+def test_dashboard_from_raw_files(spark, tmp_path):
+    """The received files, the broken ones too, are made up for the test."""
+
+    def receive(**files):
+        for name, text in files.items():
+            folder = "lines" if name.startswith("csv") else "responses"
+            (tmp_path / folder / name).write_text(text)
+        options = ("responses", "lines", "funding", "lexicon", "landing", "output")
+        tables = {"funding": "startup_funding.parquet", "lexicon": "sentiment_lexicon.parquet"}
+        paths = (f"--{option}={tmp_path / tables.get(option, option)}" for option in options)
+        main(["stream-dashboard", *paths], spark)
+        snapshot = dashboard_tables(spark, str(output)).read("snapshot")
+        return rows_of(snapshot, "total_startups", "total_funding", "total_headlines", "isi_score")
+
+    output = tmp_path / "output"
+    for folder in ("responses", "lines", "landing"):
+        (tmp_path / folder).mkdir()
+    (tmp_path / "landing" / "history.json").write_text('[{"title": "bad"}]')
+    add_file(tmp_path, "startup_funding", [(1, "Acme", "Fintech", "USA", 2010, 5.0)])
+    add_file(tmp_path, "sentiment_lexicon", LEXICON)
+    fetch = response(1, "good", "great", "great", "wins")[-1]
+
+    first = {
+        "json_1_at_20240201T000000Z": fetch,
+        "json_broken": "<html>",
+        "csv_2_at_20240202T000000Z": "header\nAcme,Fintech,USA,2010,7,,,,,\ntoo,short",
+    }
+    assert receive(**first) == [(1, 7.0, 4, 50.0)]
+    before_any_file = spark.read.parquet(str(output / "report" / "v00000001" / "snapshot"))
+    assert rows_of(before_any_file, "total_funding", "total_headlines") == [(5.0, 1)]
+
+    # As after a crash between the batch's output and its commit: it is replayed.
+    for record in (output / "_checkpoint" / "commits").glob("*0*"):
+        record.unlink()
+    later = {
+        "json_again_1_at_20240201T000000Z": fetch,
+        "csv_9_at_20240101T000000Z": "header\nAcme,Fintech,USA,,1,,,,,\nBolt,Other,USA,,2,,,,,",
+    }
+    assert receive(**later) == [(1, 7.0, 4, 50.0)]
+    assert read_sentiment(spark, str(output / "scored")).count() == 4
+    assert LiveFunding(spark, str(output / "funding")).table().count() == 2
+    assert spark.read.parquet(str(output / "funding" / "rejects")).count() == 1
+    assert rows_of(read_failed_responses(spark, str(tmp_path / "landing")), "body") == [("<html>",)]
+
+
 def test_late_row_joins_bursts_exactly_a_day_apart_in_a_running_stream(spark, lexicon, tmp_path):
     def deliver(*times):
         rows = [headline("Acme wins", published_at=f"2024-01-{time}Z") for time in times]
@@ -128,9 +194,11 @@ def test_late_row_joins_bursts_exactly_a_day_apart_in_a_running_stream(spark, le
     def sizes():
         query.processAllAvailable()
         stored = bursts.read_bursts(spark, output, min_headlines=1).orderBy("first_time")
-        return [size for (size,) in rows_of(stored, "headline_count")]
+        return [size for (size,) in rows_of(stored.where("name_key = 'acme'"), "headline_count")]
 
-    output, funding = str(tmp_path / "bursts"), frame(spark, "startup_funding", [(1, "ACME")])
+    output = str(tmp_path / "bursts")
+    funding = frame(spark, "startup_funding", [(1, "ACME"), (2, "Bolt")])
+    add_file(tmp_path, "headlines", [headline("Bolt", published_at="2024-01-01T00:00:00Z")])
     deliver("01T12:00:00", "03T12:00:00", "04T12:00:00.000001")
     headlines = stream_table(spark, str(tmp_path), "headlines")
     query = bursts.stream_coverage_bursts(headlines, lexicon, funding, output, every="1 second")
@@ -138,5 +206,6 @@ def test_late_row_joins_bursts_exactly_a_day_apart_in_a_running_stream(spark, le
         assert sizes() == [1, 1, 1]
         deliver("02T12:00:00")
         assert sizes() == [3, 1]
+        assert buckets_written(Path(output)) == [2, 1]
     finally:
         query.stop()
