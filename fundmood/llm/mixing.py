@@ -13,22 +13,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundmood.llm.columns import count_matches, join_by_key, uniform_draw
+from fundmood.llm.columns import join_by_key, uniform_draw
+from fundmood.llm.words import split_words, with_text_results
 from fundmood.operators.lookup import Lookup
 from fundmood.sources.scratch import checkpoint
 
 RANK_BUCKETS = 2**14
 
-_WORD = r"[^\x20\x09-\x0D]+"
-
-
-def text_size() -> Column:
-    """The number of words in ``text``; 0 for null."""
-    return count_matches("text", _WORD)
-
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` per ``source``, dealt from ``cycle`` in code point order, null last."""
@@ -45,7 +41,7 @@ def plan_mix(
     preference: Column | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """Add each document's ``size`` and ``copies``, and its ``source_size`` and ``target``.
+    """Add each document's ``size`` in words, its ``copies``, ``source_size`` and ``target``.
 
     The sources share ``budget_share`` times all words by their ``weights`` (``source``,
     ``weight``). A target stops at ``max_copies`` times its source's size, and the excess is
@@ -59,8 +55,8 @@ def plan_mix(
     """
     source = F.struct(F.col("source").alias("source"))
     liking = F.lit(1.0) if preference is None else F.greatest(preference.cast("double"), F.lit(0.0))
-    measures = {"key": source, "size": text_size(), "liking": liking, "draw": uniform_draw(seed)}
-    measured = checkpoint(docs.select(*(value.alias(name) for name, value in measures.items())))
+    measured = docs.select(source, liking, uniform_draw(seed), "text")
+    measured = checkpoint(_with_size(measured.toDF("key", "liking", "draw", "text")).drop("text"))
 
     # Exact sums do not depend on the order in which tasks finish.
     mass = F.sum((F.col("size") * F.col("liking")).cast("decimal(38, 9)")).cast("double")
@@ -77,7 +73,7 @@ def plan_mix(
 
     drawn = _rank(uniform_draw(seed), liking * F.col("copies.scale")) < F.col("copies.cutoff")
     copies = F.col("copies.whole") + drawn.cast("long")
-    sized = ruled.withColumns({"size": text_size(), "copies": copies})
+    sized = _with_size(ruled.withColumn("copies", copies))
     return sized.withColumn("copies", F.when(F.col("size") > 0, F.col("copies")).otherwise(0))
 
 
@@ -87,6 +83,13 @@ def repeat_copies(planned: DataFrame) -> DataFrame:
     return planned.withColumn("copy_no", F.explode(numbers))
 
 
+def _with_size(docs: DataFrame) -> DataFrame:
+    def count(texts: pa.Array) -> dict[str, pa.Array]:
+        return {"size": pc.list_value_length(split_words(texts)).fill_null(0)}
+
+    return with_text_results(docs, count, "size long", "text")
+
+
 def _with_targets(sources: DataFrame, budget_share: float, max_copies: int) -> DataFrame:
     """Share the budget by weight, up to each source's cap. The windows see one row per source.
 

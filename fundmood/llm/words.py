@@ -30,8 +30,7 @@ class Words:
     @classmethod
     def of(cls, texts: pa.Array) -> Words:
         """Split the texts. A null has no words."""
-        trimmed = pc.ascii_trim_whitespace(texts)
-        lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+        lists = split_words(texts)
         encoded = lists.flatten().dictionary_encode()
         counts = pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
         owners = np.repeat(np.arange(len(counts)), counts)
@@ -42,6 +41,12 @@ class Words:
         return np.bincount(self.owners, values[self.codes], len(self.counts))
 
 
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """Each text's words; null if it has none."""
+    trimmed = pc.ascii_trim_whitespace(texts)
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix unsigned 64-bit numbers one to one, with the SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
