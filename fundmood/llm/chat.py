@@ -14,9 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundmood.functions.text import enclose, or_empty
+from fundmood.llm.columns import join_by_key
 
 TURNS_PER_PART = 512
 
+# A part with more rows than this for each of its turn numbers is cut into shards.
+_ROWS_PER_TURN_NUMBER = 4
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -67,20 +71,21 @@ def format_chats(
     trained_roles: Sequence[str] = ("assistant",),
     turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """From ``conv_id, turn, role, text`` to ``conv_id, part, messages, formatted, loss_spans``.
+    """Turn rows of ``conv_id, turn, role, text`` into ``messages, formatted, loss_spans``.
 
     ``loss_spans`` has the ``start``, from 1, and ``length`` in code points of every text of the
-    ``trained_roles``. So that no task gathers an endless conversation, each range of
-    ``turns_per_part`` turn numbers is a row of its own; most conversations have only part 0.
+    ``trained_roles``. So that no task gathers an endless conversation, there is one row per
+    ``conv_id``, ``part`` and ``shard``, which sort in order of speaking with nulls last. A part is
+    a range of ``turns_per_part`` turn numbers, so most conversations have only part 0. The shard
+    is null, unless a flood of repeated numbers makes it necessary to cut a part further.
 
     A null role or text is empty. Null turns come last, in a null part, and rows without a
-    ``conv_id`` are one conversation. Repeated rows all stay, and ties are ordered by role and
-    text. Other columns are ignored, and no rows give no rows.
+    ``conv_id`` are one conversation. Repeated rows all stay, and ties within a shard are ordered
+    by role and text. Other columns are ignored, and no rows give no rows.
     """
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
     turn = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    ordered = F.sort_array(F.collect_list(turn))
-    chats = turns.groupBy("conv_id", part).agg(_merge_roles(ordered).alias("messages"))
+    messages = _merge_roles(F.sort_array(F.collect_list(turn))).alias("messages")
+    chats = _in_parts(turns, turns_per_part).groupBy("conv_id", "part", "shard").agg(messages)
 
     pieces = F.transform("messages", lambda message: _pieces(message, template, trained_roles))
     return chats.withColumn("pieces", F.flatten(pieces)).select(
@@ -117,6 +122,19 @@ def trained_text(
     return F.array_join(F.transform(loss_spans, cut), "")
 
 
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part`` and ``shard``. The input partition spreads even exact copies over shards."""
+    rows = turns.select("conv_id", "turn", "role", "text")
+    rows = rows.withColumn("part", F.floor(F.col("turn") / turns_per_part))
+    key = F.struct("conv_id", "part")
+    needed = F.ceil(F.count("*") / (turns_per_part * _ROWS_PER_TURN_NUMBER)).alias("shards")
+    flooded = rows.groupBy(key.alias("key")).agg(needed).where(F.col("shards") > 1)
+
+    number = F.pmod(F.xxhash64("role", "text", F.spark_partition_id()), "shards")
+    shard = F.when(F.isnotnull("shards"), F.struct("turn", number.alias("number")))
+    return join_by_key(rows, key, flooded).withColumn("shard", shard)
+
+
 def _literal(text: str) -> str:
     return rf"\Q{text}\E"
 

@@ -75,6 +75,15 @@ def test_endless_conversation_is_cut_into_bounded_parts(spark):
     ]
 
 
+def test_flood_of_rows_with_few_turn_numbers_is_cut_into_ordered_shards(spark):
+    rows = [(None, n % 2, f"role{n % 2}", str(n)) for n in range(2_000)]
+    chats = format_chats(turns(spark, rows), turns_per_part=10).orderBy("shard")
+    shards = [said for (said,) in rows_of(chats.select(parse_turns("formatted")))]
+    said = sum(shards, [])
+    assert max(map(len, shards)) <= 40 and len({turn["text"] for turn in said}) == 2_000
+    assert [turn["role"] for turn in said] == ["role0"] * 1_000 + ["role1"] * 1_000
+
+
 def test_empty_table(spark):
     assert format_chats(turns(spark, [])).isEmpty()
 
