@@ -19,16 +19,19 @@ from pyspark.sql import functions as F
 from fundmood.operators.lookup import Lookup
 from fundmood.sources.scratch import checkpoint_and_sum
 
-EDGES_PER_TASK = 1_000_000
+EDGES_SETTING = "spark.fundmood.edgesPerTask"
+DEFAULT_EDGES_PER_TASK = 1_000_000
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int | None = None) -> DataFrame:
     """A ``component`` for every ``node`` that the edges ``(a, b)`` link to another node.
 
     The component is named by one of its nodes. Tasks are filled by edge count, so a node with
-    a third of all edges is spread like any other.
+    a third of all edges is spread like any other. By default ``spark.fundmood.edgesPerTask``
+    says how many edges a task takes.
     """
-    return _contract(edges, edges_per_task, level=0)
+    setting = edges.sparkSession.conf.get(EDGES_SETTING, str(DEFAULT_EDGES_PER_TASK))
+    return _contract(edges, edges_per_task or int(setting), level=0)
 
 
 def _contract(edges: DataFrame, edges_per_task: int, level: int) -> DataFrame:

@@ -10,11 +10,23 @@ import numpy as np
 import pytest
 
 from fundmood.operators.attention import rank_casts, startup_attention_rank
+from fundmood.operators.components import EDGES_SETTING
 from fundmood.operators.grouping import startup_name_groups, story_groups
 from fundmood.operators.mentions import startup_mentions
+from fundmood.operators.partners import circle_members, circles_of
+from fundmood.session import temporary_settings
 from tests.support import assert_same_rows, frame, headline, rows_of
 
 
+@pytest.fixture(params=["as_if_small", "as_if_large"])
+def either_plan(request, spark):
+    """Run a test once as usual, and once with shuffled joins and edges spread over many tasks."""
+    if request.param == "as_if_large":
+        request.getfixturevalue("no_broadcast")
+    with temporary_settings(spark, {EDGES_SETTING: "20"} if request.param == "as_if_large" else {}):
+        yield
+
+
 def groups_of(nodes, linked) -> dict:
     """Each node's whole group, found by trying every pair."""
     group = {node: {node} for node in nodes}
@@ -50,7 +62,7 @@ def test_mentions_of_nested_and_overlapping_names(spark, lexicon, either_join):
     assert_same_rows(found.select("name_key", "headline_count"), counts.items())
 
 
-def test_name_groups(spark, either_join):
+def test_name_groups(spark, either_plan):
     rng = random.Random(9)
 
     def typo(name: str) -> str:
@@ -78,7 +90,7 @@ def test_name_groups(spark, either_join):
     assert_same_rows(startup_name_groups(frame(spark, "startup_funding", records)), expected)
 
 
-def test_stories(spark, either_join):
+def test_stories(spark, either_plan):
     rng = random.Random(10)
     seen = [(f"t{rng.randrange(150)}", rng.choice([None, "", *range(150)])) for _ in range(200)]
     seen = [(title, url if url in (None, "") else f"u{url}") for title, url in seen * 2]
@@ -136,3 +148,15 @@ def test_one_huge_title_costs_no_pairs(spark, either_join):
     funding = frame(spark, "startup_funding", enumerate([*names, "outsider"]))
     ranked = startup_attention_rank(funding, frame(spark, "headlines", map(headline, titles)))
     assert Counter(rows_of(ranked, "partner_count", "total_weight")) == {(30_000, 30_000): 30_001}
+
+
+def test_work_on_huge_lists_beside_many_short_ones_is_linear(spark):
+    def rows_per_membership(names: int) -> float:
+        rng, everyone = random.Random(12), list(range(names))
+        casts = [everyone, everyone[::2], *(rng.sample(everyone, 9) for _ in range(names // 2))]
+        rows = [(n, len(cast) - 1, member) for n, cast in enumerate(casts) for member in cast]
+        memberships = frame(spark, "cast_id long, others int, startup_id long", rows)
+        return circle_members(memberships, circles_of(memberships)).count() / len(rows)
+
+    smaller, larger = rows_per_membership(2_000), rows_per_membership(4_000)
+    assert larger == pytest.approx(smaller, rel=0.1) and larger < 9
