@@ -41,6 +41,14 @@ _BOILERPLATE_WORDS = frozenset(
 # First words of class names that only describe a page, as in "has-sidebar" or "tag-cookies".
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
+# Words in class names that mark the article itself, as in "entry-header".
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_BOILERPLATE_HEADING = re.compile(
+    r"(\d+ |reader )?(comments?|replies|responses)( \(\d+\))?|leave a (comment|reply)"
+    r"|related (articles|posts|stories)|advertisement",
+    re.IGNORECASE,
+)
+
 _CONTAINERS = frozenset("article body center div form main section td".split())
 _NO_PARAGRAPHS = _CONTAINERS | {"h1", "table"}
 _LINK_HOLDERS = frozenset("div dl ol section table ul".split())
@@ -159,7 +167,7 @@ def _remove_boilerplate(body: Element) -> None:
         element, in_article = pending.pop()
         if element not in wrappers and _is_boilerplate(element, in_article):
             element.children = []
-        else:
+        elif element.tag not in ("pre", "code"):
             in_article = in_article or element.tag == "article"
             pending.extend((child, in_article) for child in element.elements())
 
@@ -181,10 +189,10 @@ def _wrappers(body: Element) -> set[Element]:
 
 def _is_boilerplate(element: Element, in_article: bool) -> bool:
     """An article's own header has its headline, and an article inside another is a comment."""
-    allowed = {"header"} if in_article else set()
+    allowed = {"header"} if in_article or _heads_paragraphs(element) else set()
     if element.tag in _BOILERPLATE_TAGS and element.tag not in allowed:
         return True
-    if element.tag == "article" and in_article:
+    if (element.tag == "article" and in_article) or _has_boilerplate_heading(element):
         return True
     if not element.written_attributes:
         return False
@@ -197,11 +205,32 @@ def _is_boilerplate(element: Element, in_article: bool) -> bool:
     own_id = "" if element.tag[1:].isdigit() else attributes.get("id", "")
     for name in f"{attributes.get('class', '')} {own_id}".split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if _BOILERPLATE_WORDS.intersection(words) - allowed and words[0] not in _DESCRIBING_WORDS:
+        telling = _BOILERPLATE_WORDS.intersection(words) - allowed
+        is_article_header = telling == {"header"} and _ARTICLE_WORDS.intersection(words)
+        if telling and words[0] not in _DESCRIBING_WORDS and not is_article_header:
             return True
     return False
 
 
+def _heads_paragraphs(element: Element) -> bool:
+    """Whether an element has a headline and opens a box, other than the body, with paragraphs."""
+    box = element.parent
+    if not box.parent or element not in box.children[:2]:
+        return False
+    has_headline = any(child.tag == "h1" for child in element.elements())
+    return has_headline and any(sibling.tag == "p" for sibling in box.elements())
+
+
+def _has_boilerplate_heading(element: Element) -> bool:
+    """Whether a container opens with a heading such as "3 comments"."""
+    content = (child for child in element.children if not isinstance(child, str) or child.strip())
+    first = next(content, "") if element.tag in _CONTAINERS else ""
+    if isinstance(first, str) or first.tag not in ("h2", "h3", "h4", "h5", "h6"):
+        return False
+    words = "".join(child for child in first.children if isinstance(child, str))
+    return bool(_BOILERPLATE_HEADING.fullmatch(words.strip()))
+
+
 def _densest(body: Element, measures: dict[Element, Measures]) -> Element:
     """The element with the largest density sum, preferring those that are headed."""
     elements = body.subtree()
