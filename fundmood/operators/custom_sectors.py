@@ -12,8 +12,9 @@ from fundmood.functions.taxonomy import MARKET
 from fundmood.functions.text import fingerprint
 from fundmood.operators.lookup import Lookup
 
-# Up to this many keyword rows are broadcast as one automaton; more are joined.
+# Up to this many keyword rows and bytes are broadcast as one automaton; more are joined.
 MAX_BROADCAST_KEYWORDS = 500_000
+MAX_BROADCAST_BYTES = 16 * 2**20
 
 _MATCH_TYPE = "sector string, keyword string, sectors_matched int"
 
@@ -29,9 +30,10 @@ def tag_custom_sector(
     rules = keywords.where(F.col("keyword") != "").select(
         "priority", "sector", F.lower("keyword").alias("keyword")
     )
-    head = rules.take(max_broadcast + 1)
-    if 0 < len(head) <= max_broadcast:
-        matched = _match_by_automaton(headlines, head)
+    text_bytes = F.sum(F.octet_length(F.concat_ws("", "sector", "keyword")))
+    count, size = rules.agg(F.count("*"), text_bytes).first()
+    if 0 < count <= max_broadcast and size <= MAX_BROADCAST_BYTES:
+        matched = _match_by_automaton(headlines, rules.take(count))
     else:
         matched = _match_by_join(headlines, rules)
     return matched.withColumns(

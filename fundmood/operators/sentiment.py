@@ -19,8 +19,9 @@ from fundmood.operators.lookup import Lookup
 from fundmood.operators.sectors import tag_title_sector
 from fundmood.schemas import SCORED_COLUMNS
 
-# A lexicon of up to this many tokens travels with the tasks; a larger one is joined.
+# A lexicon of up to this many tokens and bytes travels with the tasks; a larger one is joined.
 MAX_INLINE_TOKENS = 100_000
+MAX_INLINE_BYTES = 8 * 2**20
 
 _TOKENIZED = {"tokens": tokens_of("text"), "keys": "transform(tokens, token -> lower(token))"}
 
@@ -44,8 +45,9 @@ def score_sentiment(
         F.when(~is_word, F.col("kind")).alias("modifier"),
     )
     entries = lexicon.select(F.col("token").alias("key"), entry.alias("value"))
-    token_count = lexicon.count()
-    if token_count <= max_inline_tokens:
+    text_bytes = F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", "token", "kind"))))
+    token_count, size = lexicon.agg(F.count("*"), text_bytes).first()
+    if token_count <= max_inline_tokens and size <= MAX_INLINE_BYTES:
         return _score_in_place(df, entries, token_count, text_col, word_rule)
     if df.isStreaming:
         raise ValueError(f"score inside foreachBatch with more than {max_inline_tokens} tokens")
