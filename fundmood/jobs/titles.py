@@ -29,7 +29,7 @@ def run_title_merge(responses: DataFrame, lexicon: DataFrame, table_dir: str) ->
     """
     table = Published(responses.sparkSession, table_dir)
     titles, merged = table.read("titles"), table.read("merged_fetches")
-    fetches = decode_responses(responses, skip=merged)
+    fetches = decode_responses(responses, skip=merged, known_by=merged.columns)
     if fetches.isEmpty():
         return titles
     parts = {

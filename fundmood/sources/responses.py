@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +23,16 @@ def parse_response(body: Column | str) -> Column:
     return decode_object(body, RESPONSE_FIELDS)
 
 
-def decode_responses(responses: DataFrame, skip: DataFrame | None = None) -> DataFrame:
-    """One row per fetch, but for those that agree with a row of ``skip`` in all its columns.
+def decode_responses(
+    responses: DataFrame, skip: DataFrame | None = None, known_by: Sequence[str] = ("fetch_id",)
+) -> DataFrame:
+    """One row per fetch, but for those that agree with a row of ``skip`` in ``known_by``.
 
     ``response`` is the decoded body. Where it is null, ``failed_body`` keeps the text.
     """
     fetches = responses.dropDuplicates(["fetch_id"])
     if skip is not None:
-        fetches = fetches.join(skip, skip.columns, "left_anti")
+        fetches = fetches.join(skip, list(known_by), "left_anti")
     decoded = fetches.withColumn("response", parse_response("body"))
     failed_body = F.when(F.isnull("response"), F.col("body")).alias("failed_body")
     return decoded.select("fetch_id", "fetched_at", "response", failed_body)

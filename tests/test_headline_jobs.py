@@ -8,8 +8,9 @@ from datetime import date
 
 import pytest
 
-from fundmood.jobs import compact, enrich, refresh, titles
+from fundmood.jobs import compact, enrich, ingest, refresh, titles
 from fundmood.operators.sentiment import enrich_headlines
+from fundmood.sources.landing import read_headlines
 from fundmood.sources.published import Published
 from fundmood.sources.tables import read_sentiment, write_sentiment
 from tests.support import assert_same_rows, contents, frame, headline, response, rows_of, utc
@@ -114,6 +115,14 @@ def test_merging_a_fetch_again_changes_nothing(spark, lexicon, tmp_path):
     )
 
 
+def test_fetch_that_the_table_was_created_from_is_not_merged_again(spark, lexicon, tmp_path):
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "titles")
+    responses = frame(spark, "news_responses", [response(1, "once")])
+    ingest.run_ingest(responses, landing)
+    titles.create_title_table(read_headlines(spark, landing), lexicon, table)
+    assert rows_of(titles.run_title_merge(responses, lexicon, table), "fetch_count") == [(1,)]
+
+
 def test_refresh_after_failed_scoring_lands_nothing_twice(spark, lexicon, tmp_path):
     lake = refresh.Lake.under(str(tmp_path))
     responses = frame(spark, "news_responses", [response(1, "good", "great")])
