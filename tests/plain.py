@@ -85,15 +85,17 @@ def ratio(a: float, b: float) -> float | None:
     return a / b if b else None
 
 
+def net_count(rows: Sequence) -> int:
+    return sum((row.label == "positive") - (row.label == "negative") for row in rows)
+
+
 def net_index(rows: Sequence) -> float | None:
-    net = sum((row.label == "positive") - (row.label == "negative") for row in rows)
-    return ratio(100 * net, len(rows))
+    return ratio(100 * net_count(rows), len(rows))
 
 
 def index(rows: Sequence) -> tuple[float, str]:
     """The sentiment index of labelled rows, and its label."""
-    net = sum((row.label == "positive") - (row.label == "negative") for row in rows)
-    score = round(net / len(rows) * 100 * 100) / 100
+    score = round(net_count(rows) / len(rows) * 100 * 100) / 100
     return score, "Bullish" if score > 5 else "Bearish" if score < -5 else "Neutral"
 
 

@@ -362,10 +362,11 @@ def index_with_macro(data):
 
 @expected
 def source_sentiment(data):
+    count, net = len(data.headlines), plain.net_count(data.headlines)
     for source, rows in grouped(data.headlines, "source").items():
-        titles, share = {r.title for r in rows} - {None}, 100 * len(rows) / len(data.headlines)
-        others = [row for row in data.headlines if row.source != source]
-        yield source, len(rows), len(titles), share, net_index(rows), net_index(others)
+        titles = {row.title for row in rows} - {None}
+        without = ratio(100 * (net - plain.net_count(rows)), count - len(rows))
+        yield source, len(rows), len(titles), 100 * len(rows) / count, net_index(rows), without
 
 
 @expected

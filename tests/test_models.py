@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -47,6 +48,12 @@ def test_sentiment_model_beats_the_baseline_and_can_be_loaded(spark, data, tmp_p
     assert_same_rows(again.select("rating_id", "predicted", "confidence"), expected)
 
 
+def test_sentiment_model_gains_thirty_points_from_many_verdicts(spark, large_sample_dir, tmp_path):
+    title_classifier.learn_sentiment_model(Inputs(spark, large_sample_dir).ratings, str(tmp_path))
+    metrics = Published(spark, str(tmp_path)).read("metrics").first()
+    assert metrics.accuracy >= metrics.baseline_accuracy + 0.30
+
+
 def test_sector_model_beats_both_baselines(spark, data, tmp_path):
     predictions = rows_of(title_classifier.learn_sector_model(data.ratings, str(tmp_path)))
     metrics = Published(spark, str(tmp_path)).read("metrics").first()
@@ -186,6 +193,15 @@ def test_topics_separate_planted_themes(spark):
         assert set(row[2].split()[:6]) == set(terms)
 
 
+def test_topics_find_a_theme_whose_words_rank_below_thousands_of_others(spark):
+    common = ["".join(letters) for letters in product("fgjkqvxyz", repeat=4)]
+    rare = ["booster", "launch", "lunar", "orbit", "probe", "rocket"]
+    titles = [f"{n} {' '.join(rare if n < 3 else common)}" for n in range(7)]
+    result = headline_topics(frame(spark, "headlines", map(headline, titles)), topics=4)
+    assert len(common) > 6_000
+    assert (" ".join(rare), 3) in rows_of(result, "top_terms", "headline_count")
+
+
 def test_topics_without_common_words(spark):
     result = headline_topics(frame(spark, "headlines", [headline("lonely")]))
     assert rows_of(result) == [(None, None, None, 1, 100.0)]
