@@ -37,11 +37,11 @@ def connected_components(edges: DataFrame, edges_per_task: int | None = None) ->
 def _contract(edges: DataFrame, edges_per_task: int, level: int) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     edges, count = checkpoint_and_sum(ordered.where(F.col("a") != F.col("b")).distinct(), F.lit(1))
-    tasks = max(1, math.ceil(count / edges_per_task))
-    merged = _merge_within_tasks(edges.repartitionByRange(tasks, "a", "b"), seed=level)
-    if tasks == 1:
-        return merged.drop("priority")
+    if count <= edges_per_task:
+        return _merge_within_tasks(edges.coalesce(1), seed=level).drop("priority")
 
+    tasks = math.ceil(count / edges_per_task)
+    merged = _merge_within_tasks(edges.repartitionByRange(tasks, "a", "b"), seed=level)
     lowest = F.min(F.struct("priority", "component"))["component"]
     moves = Lookup(merged.groupBy("node").agg(lowest.alias("component")), "node")
     for end, other_end in ("ab", "ba"):
