@@ -131,7 +131,8 @@ def _link(
     tiles = _neighbour_tiles(candidates, block_shingles)
     near = checkpoint(_join_tiles(tiles, members, similarity))
     known = candidates.join(connected_components(near).hint("shuffle_hash"), "node", "left")
-    known = checkpoint(known.withColumn("component", F.coalesce("component", "node")))
+    labels = {"linked": F.isnotnull("component"), "component": F.coalesce("component", "node")}
+    known = checkpoint(known.withColumns(labels))
     rest = _join_tiles(_remaining_tiles(known, postings, block_shingles), members, similarity)
     return connected_components(near.union(rest))
 
@@ -163,10 +164,12 @@ def _remaining_tiles(nodes: DataFrame, postings: DataFrame, block_shingles: int)
     """Tiles that bring together any two nodes of different components that share a prefix list.
 
     One of the two is a ``stray``: it is not of the component with the most nodes on that list.
+    Ties go against nodes that are not ``linked`` yet, so that the same few stray on all lists.
     """
-    postings = postings.join(nodes.select("node", "component").hint("shuffle_hash"), "node")
-    tallies = postings.groupBy("list", "component").count()
-    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
+    labels = nodes.select("node", "linked", "component")
+    postings = postings.join(labels.hint("shuffle_hash"), "node")
+    tallies = postings.groupBy("list", "linked", "component").count()
+    largest = F.max(F.struct("count", "linked", "component"))["component"].alias("largest")
     mixed = tallies.groupBy("list").agg(largest, F.count("*").alias("components"))
     mixed = Lookup(mixed.where(F.col("components") > 1).drop("components"), "list")
     stray = (F.col("component") != F.col("largest")).alias("stray")
