@@ -44,6 +44,10 @@ class Folder:
         """Whether the folder, or the named thing inside it, exists."""
         return self._files.exists(self._as_hadoop(self.child(name)))
 
+    def size(self) -> int:
+        """The number of bytes at or under the location."""
+        return self._files.getContentSummary(self._as_hadoop(self.path)).getLength()
+
     def matches(self, pattern: str) -> bool:
         """Whether anything inside the folder matches a glob pattern."""
         return bool(self._files.globStatus(self._as_hadoop(self.child(pattern))))

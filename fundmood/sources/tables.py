@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmood.schemas import AMOUNT_COLUMNS, SCORED_COLUMNS, TABLES
-from fundmood.sources.files import file_stream_reader
+from fundmood.sources.files import Folder, file_stream_reader
 from fundmood.sources.published import Published
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the standard tables, with its declared schema."""
@@ -55,11 +59,15 @@ def write_sentiment(scored: DataFrame, path: str) -> DataFrame:
 
 
 def use_all_cores(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Spread a scan that has too few splits to occupy the cores, ahead of heavy text work.
+    """Spread a scan of a few small files over the cores, ahead of heavy text work.
 
     A table of any real size has enough splits and is returned as it is, without a shuffle.
-    A stream is judged by ``like``, a batch scan of the same files.
+    A stream is measured by ``like``, a batch scan of the same files.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = (scan if like is None else like).rdd.getNumPartitions()
-    return scan.repartition(cores) if splits * 2 <= cores else scan
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = (scan if like is None else like).inputFiles()
+    if not 0 < 2 * len(files) <= cores:
+        return scan
+    size = sum(Folder(spark, unquote(file)).size() for file in files)
+    return scan.repartition(cores) if size <= cores * _SMALLEST_SPLIT_BYTES else scan

@@ -11,6 +11,7 @@ from fundmood.session import temporary_settings
 from fundmood.sources.bucketed import Bucketed
 from fundmood.sources.published import Published, add_batch_once, append_missing, read_batches
 from fundmood.sources.scratch import CHECKPOINT_SETTING, new_workspace, shared_root
+from fundmood.sources.tables import use_all_cores
 from tests.support import assert_same_rows, contents, frame
 
 
@@ -61,6 +62,15 @@ def test_version_is_superseded_once_it_holds_no_bucket(spark, tmp_path):
     assert emptied.read("rows").isEmpty() and emptied.superseded() == [f"{tmp_path}/v00000001"]
 
 
+def test_only_a_few_small_files_are_spread_over_the_cores(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for files in (1, cores):
+        path = str(tmp_path / f"{files} at 100%")
+        spark.range(cores, numPartitions=files).write.parquet(path)
+        scan = spark.read.parquet(path)
+        assert (use_all_cores(scan) is scan) == (files == cores)
+
+
 def test_replayed_batch_adds_nothing(spark, tmp_path):
     for batch_id in (0, 1, 1):
         add_batch_once(spark.range(3), str(tmp_path), batch_id)
