@@ -31,7 +31,7 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``quality_score``, learned from the labels outside ``QUALITY_FOLD``.
 
     The only metadata is ``size_class``, the order of magnitude of the length. With the source or
-    the language, the model would judge a text by where it comes from.
+    the language, the model would rate a text by where it comes from.
     """
     sized = docs.withColumn("size_class", F.floor(F.log2(F.zeroifnull(F.length("text")) + 1)))
     model = fit_quality_model(sized, labels.where(~held_out(*QUALITY_FOLD)), ["size_class"])
