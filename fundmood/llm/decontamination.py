@@ -47,9 +47,10 @@ def mark_contamination(
     empty benchmark hits nothing.
     """
     hits = _hits(docs, benchmark, window_words, hashes_per_scan)
-    return join_by_key(docs, document_key(), hits).withColumns(
+    # Counted before the join, so that a report which drops the texts never shuffles them.
+    counted = docs.withColumn("n_words", count_matches("text", _WORD))
+    return join_by_key(counted, document_key(), hits).withColumns(
         {
-            "n_words": count_matches("text", _WORD),
             "n_hit": F.zeroifnull("n_hit"),
             "spans": F.coalesce("spans", F.array()),
             "item_ids": F.coalesce("item_ids", F.array()),
