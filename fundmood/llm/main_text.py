@@ -92,8 +92,7 @@ def main_text(html: str) -> str:
 
     def is_link_list(element: Element) -> bool:
         own = measures[element]
-        sparse = own.density < threshold and 2 * own.link_chars > own.chars
-        return sparse and element.tag in _LINK_HOLDERS
+        return own.density < threshold and own.is_mostly_links and element.tag in _LINK_HOLDERS
 
     parts = [core] if articles else _with_neighbours(core, measures, threshold)
     return _render(parts, set(filter(is_link_list, measures)))
@@ -110,13 +109,22 @@ class Measures:
     density: float = 0.0
     density_sum: float = 0.0
 
+    @property
+    def plain_chars(self) -> int:
+        """The characters outside links."""
+        return self.chars - self.link_chars
+
+    @property
+    def is_mostly_links(self) -> bool:
+        """Whether more characters are inside links than outside."""
+        return self.link_chars > self.plain_chars
+
     def composite_density(self, page_link_share: float) -> float:
         """Characters per tag, weighted by how little of it is links. Counts of 0 count as 1."""
         if not self.chars:
             return 0.0
         tags, link_chars = self.tags or 1, self.link_chars or 1
-        plain_chars = (self.chars - self.link_chars) or 1
-        noise = self.chars / plain_chars * link_chars + page_link_share * self.chars
+        noise = self.chars / (self.plain_chars or 1) * link_chars + page_link_share * self.chars
         signal = self.chars / link_chars * tags / (self.link_tags or 1)
         return self.chars / tags * math.log(signal, math.log(noise + math.e))
 
@@ -241,7 +249,7 @@ def _densest(body: Element, measures: dict[Element, Measures]) -> Element:
         if element not in headed:
             return False, own.density_sum
         boxes = [measures[child] for child in element.elements() if child.tag in _NO_PARAGRAPHS]
-        prose_chars = own.chars - sum(box.chars for box in boxes)
+        prose_chars = own.plain_chars - sum(box.plain_chars for box in boxes)
         prose_density = own.density_sum - sum(box.density for box in boxes)
         is_story = prose_chars >= _STORY_CHARS or element.tag == "article"
         return is_story, own.density_sum + _HEADED_BONUS * prose_density
@@ -260,7 +268,9 @@ def _headed(elements: list[Element], measures: dict[Element, Measures]) -> set[E
             else:
                 starts[child] = position
                 position += measures[child].chars
-    headlines = [e for e in elements if e.tag == "h1" and measures[e].chars]
+    headings = (e for e in elements if e.tag == "h1" and measures[e].chars)
+    # A heading among links is the name of the site.
+    headlines = [heading for heading in headings if not measures[heading.parent].is_mostly_links]
     ends = [*sorted(starts[e] + measures[e].chars for e in headlines), math.inf]
 
     def is_headed(element: Element) -> bool:
