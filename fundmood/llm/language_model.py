@@ -5,7 +5,7 @@ slot: the commonest words have one each, and all others share slots by their las
 Within its slot a word has the share that its exact, smoothed count gives it. So the network has a
 fixed size, yet every word of the corpus has a probability of its own.
 
-Training is one pass over all tokens, in rounds. In each round, copies of the network learn from
+Training is one pass over all tokens, in phases. In each phase, copies of the network learn from
 different documents in parallel and are then averaged (McDonald, Hall and Mann 2010).
 """
 
@@ -19,7 +19,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundmood.llm.columns import uniform_draw
@@ -42,7 +42,7 @@ CARRIED_WORDS = 2**18
 TOKENS_PER_COPY = 2_000_000
 
 _OWN_SLOTS = SLOTS // 2
-_ROUND_GROWTH = 4
+_PHASE_GROWTH = 4
 _LEARNING_RATE = 0.02
 _MAX_LANES = 512
 _WANTED_STEPS = 600
@@ -91,16 +91,15 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count every token of ``docs``, then train a network of ``units`` on every token once.
 
-    Gradients reach back ``window`` tokens at most. The counts of ``carried_words`` words travel
-    with the model and all others are joined when scoring. The first round has one copy and
+    Gradients reach back ``window`` tokens at most. The counts of up to ``carried_words`` words
+    travel with the model; all others are joined when scoring. The first phase has one copy and
     ``tokens_per_copy`` tokens, so that all later copies start from one trained network.
 
     A null text is an empty one and repeated rows count each time. No documents give an
     untrained model.
     """
     counts = Lookup(count_words(docs, F.lit("")).drop("group"), "word")
-    top = counts.table.orderBy(F.desc("count"), "word").limit(carried_words).toArrow()
-    common = CommonWords(top["word"].combine_chunks(), top["count"].to_numpy())
+    common = _commonest(counts.table, carried_words)
 
     documents = docs.count()
     slot_tokens, slot_words = _slot_totals(counts.table, common)
@@ -112,10 +111,10 @@ def fit_language_model(
     network = Network.untrained(units, slot_masses, seed)
     encoded = checkpoint(_encode(docs, common, seed))
     lanes = min(_MAX_LANES, tokens // (window * _WANTED_STEPS) + 1)
-    for start, end in pairwise(_round_limits(tokens, tokens_per_copy)):
+    for start, end in pairwise(_phase_limits(tokens, tokens_per_copy)):
         share = encoded.where((F.col("draw") >= start / tokens) & (F.col("draw") < end / tokens))
         copies = min(shuffle_width(docs.sparkSession), math.ceil((end - start) / tokens_per_copy))
-        network = _train_round(share, network, copies, lanes, window)
+        network = _train_phase(share, network, copies, lanes, window)
 
     sizes = documents, tokens, int(slot_words.sum())
     return LanguageModel(counts, common, slot_masses, units, network.flat, *sizes)
@@ -149,6 +148,20 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _commonest(counts: DataFrame, limit: int) -> CommonWords:
+    """All words above the lowest count that at most ``limit`` words exceed.
+
+    A top-k would send ``limit`` words from every task to a single one. The histogram of the
+    counts has fewer rows than the square root of twice the number of tokens.
+    """
+    histogram = counts.groupBy("count").agg(F.count("*").alias("words"))
+    reached = histogram.withColumn("words", F.sum("words").over(Window.orderBy(F.desc("count"))))
+    too_low = reached.where(F.col("words") > limit).agg(F.max("count")).first()[0] or 0
+    top = counts.where(F.col("count") > too_low).toArrow()
+    top = top.sort_by([("count", "descending"), ("word", "ascending")])
+    return CommonWords(top["word"].combine_chunks(), top["count"].to_numpy())
+
+
 def _slots(words: pa.Array, ranks: np.ndarray) -> np.ndarray:
     endings = hash_words(pc.utf8_slice_codeunits(words, -3))
     shared = _OWN_SLOTS + (endings % (SLOTS - _OWN_SLOTS)).astype(np.int64)
@@ -192,15 +205,15 @@ def _encode(docs: DataFrame, common: CommonWords, seed: int) -> DataFrame:
     return with_text_results(drawn, encode, schema, "text", max_bytes=_ENCODING_BYTES).drop("text")
 
 
-def _round_limits(tokens: int, first_round: int) -> list[int]:
-    """The number of tokens learned from before the first round and after each."""
+def _phase_limits(tokens: int, first_phase: int) -> list[int]:
+    """The number of tokens learned from before the first phase and after each."""
     limits = [0]
     while limits[-1] < tokens:
-        limits.append(min(tokens, max(first_round, limits[-1] * _ROUND_GROWTH)))
+        limits.append(min(tokens, max(first_phase, limits[-1] * _PHASE_GROWTH)))
     return limits
 
 
-def _train_round(docs: DataFrame, start: Network, copies: int, lanes: int, window: int) -> Network:
+def _train_phase(docs: DataFrame, start: Network, copies: int, lanes: int, window: int) -> Network:
     """Train copies of a network on random shares of the documents, and average them by tokens."""
     units, parameters = start.units, start.flat
 
