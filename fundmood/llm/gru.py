@@ -131,7 +131,7 @@ class Trainer:
 
     def __init__(self, network: Network, lanes: int, window: int):
         self.network, self._lanes, self._window = network, lanes, window
-        self._mean, self._energy = np.zeros((2, len(network.flat)), np.float32)
+        self._momentum, self._energy = np.zeros((2, len(network.flat)), np.float32)
         self._steps = 0
 
     def learn(self, slots: np.ndarray, first_rate: float, last_rate: float) -> None:
@@ -147,13 +147,20 @@ class Trainer:
             self._descend(gradient.flat, rate)
 
     def _descend(self, gradient: np.ndarray, rate: float) -> None:
+        """One step of Adam, with decaying sums for averages and the gradient as scratch space."""
         self._steps += 1
-        # The offset keeps the averages of unused slots out of the slow subnormal range.
+        # The offset keeps the sums of unused slots out of the slow subnormal range.
         gradient += 1e-12
-        self._mean += 0.1 * (gradient - self._mean)
-        self._energy += 0.01 * (gradient * gradient - self._energy)
-        unbiased_rate = rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        self.network.flat -= unbiased_rate * self._mean / (np.sqrt(self._energy) + 0.1)
+        self._momentum *= 0.9
+        self._momentum += gradient
+        self._energy *= 0.99
+        self._energy += np.square(gradient, out=gradient)
+
+        step = np.sqrt(self._energy, out=gradient)
+        step += 1
+        np.divide(self._momentum, step, out=step)
+        step *= rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        self.network.flat -= step
 
 
 class _Output:
@@ -180,13 +187,15 @@ class _Output:
         """Fill in the gradient of the output weights, and return that of the states."""
         by_class, by_member = self._class.errors(), self._member.errors()
         gradient.to_class[:] = self._states.T @ by_class
-        by_state = by_class @ self._network.to_class[:-1].T
+        by_state = np.empty((len(self.order), self._network.units), np.float32)
+        from_member = np.ascontiguousarray(self._network.to_member[:, :-1].transpose(0, 2, 1))
         for number, rows in self._classes():
             np.dot(self._states[rows].T, by_member[rows], out=gradient.to_member[number])
-            by_state[rows] += by_member[rows] @ self._network.to_member[number, :-1].T
-        unsorted = np.empty_like(by_state)
-        unsorted[self.order] = by_state
-        return unsorted
+            np.dot(by_member[rows], from_member[number], out=by_state[rows])
+        by_state += by_class @ np.ascontiguousarray(self._network.to_class[:-1].T)
+        places = np.empty_like(self.order)
+        places[self.order] = np.arange(len(places))
+        return by_state.take(places, axis=0)
 
     def _classes(self) -> Iterator[tuple[int, slice]]:
         ranges = enumerate(pairwise(self._bounds))
