@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundmood.functions.text import enclose, or_empty
@@ -78,6 +78,7 @@ def format_chats(
     ``conv_id``, ``part`` and ``shard``, which sort in order of speaking with nulls last. A part is
     a range of ``turns_per_part`` turn numbers, so most conversations have only part 0. The shard
     is null, unless a flood of repeated numbers makes it necessary to cut a part further.
+    ``is_whole`` says that a row holds its entire conversation.
 
     A null role or text is empty. Null turns come last, in a null part, and rows without a
     ``conv_id`` are one conversation. Repeated rows all stay, and ties within a shard are ordered
@@ -85,7 +86,8 @@ def format_chats(
     """
     turn = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     messages = _merge_roles(F.sort_array(F.collect_list(turn))).alias("messages")
-    chats = _in_parts(turns, turns_per_part).groupBy("conv_id", "part", "shard").agg(messages)
+    placed = _in_parts(turns, turns_per_part)
+    chats = placed.groupBy("conv_id", "part", "shard", "is_whole").agg(messages)
 
     pieces = F.transform("messages", lambda message: _pieces(message, template, trained_roles))
     return chats.withColumn("pieces", F.flatten(pieces)).select(
@@ -123,16 +125,18 @@ def trained_text(
 
 
 def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``part`` and ``shard``. The input partition spreads even exact copies over shards."""
+    """Add ``part``, ``shard`` and ``is_whole``. The input partition spreads even exact copies."""
     rows = turns.select("conv_id", "turn", "role", "text")
     rows = rows.withColumn("part", F.floor(F.col("turn") / turns_per_part))
     key = F.struct("conv_id", "part")
     needed = F.ceil(F.count("*") / (turns_per_part * _ROWS_PER_TURN_NUMBER)).alias("shards")
-    flooded = rows.groupBy(key.alias("key")).agg(needed).where(F.col("shards") > 1)
+    parts = rows.groupBy(key.alias("key")).agg(needed)
+    in_all = F.sum("shards").over(Window.partitionBy("key.conv_id"))
+    cut = parts.withColumn("in_all", in_all).where(F.col("in_all") > 1).drop("in_all")
 
     number = F.pmod(F.xxhash64("role", "text", F.spark_partition_id()), "shards")
-    shard = F.when(F.isnotnull("shards"), F.struct("turn", number.alias("number")))
-    return join_by_key(rows, key, flooded).withColumn("shard", shard)
+    shard = F.when(F.col("shards") > 1, F.struct("turn", number.alias("number")))
+    return join_by_key(rows, key, cut).withColumns({"shard": shard, "is_whole": F.isnull("shards")})
 
 
 def _literal(text: str) -> str:
