@@ -35,6 +35,9 @@ MAX_LANGUAGES = 256
 
 _PROBES = 3
 
+# Distinct words give far more n-grams per byte than running text does.
+_WORD_SLICE_BYTES = 2**18
+
 # An n-gram that another language uses over ten times as often is taken for a quotation from it.
 _MIN_RELATIVE_SHARE = 0.1
 
@@ -144,7 +147,8 @@ def _count_ngrams(docs: DataFrame) -> DataFrame:
     """The ``count`` per ``lang`` and ``ngram``. Each distinct word is taken apart only once."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words in (batch[part] for batch in batches for part in text_slices(batch["word"])):
+        slices = (b[part] for b in batches for part in text_slices(b["word"], _WORD_SLICE_BYTES))
+        for words in slices:
             entries, ngrams = hash_ngrams(words["word"])
             pieces = pa.table(words.select(["group", "count"]).take(entries))
             pieces = pieces.append_column("ngram", pa.array(ngrams.view(np.int64)))

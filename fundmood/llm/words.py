@@ -79,11 +79,16 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return scramble(sums + lengths.astype(np.uint64))
 
 
-def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
-    """Consecutive ranges of rows with about ``max_bytes`` of text each. No text is cut."""
+def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of rows with about ``max_bytes`` of text each. No text is cut.
+
+    Working memory is given back after the last, since a Python worker outlives its task.
+    """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     cuts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // max_bytes)) + 1
-    return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)])]
+    yield from (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def with_text_results(
