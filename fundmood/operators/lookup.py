@@ -51,7 +51,7 @@ class Lookup:
         if spread_by is None:
             return rows.join(self.table.hint(self._strategy), self.keys, how)
 
-        key_hash = F.xxhash64(*self.keys)
+        key_hash = self._key_hash(rows)
         glimpse = rows.select(key_hash.alias("key")).sample(_GLIMPSE_SHARE, seed=0)
         hot_hashes = glimpse.freqItems(["key"], _HOT_SHARE).first()[0]
         is_hot = F.expr(f"key_hash IN ({', '.join(map(str, hot_hashes)) or 'NULL'})")
@@ -65,6 +65,11 @@ class Lookup:
         copied = salted(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
         return dealt.join(copied.hint(self._strategy), [*self.keys, "salt"], how).drop("salt")
 
+    def _key_hash(self, rows: DataFrame) -> Column:
+        """A hash that equal keys share on both sides, even where their types differ."""
+        common = rows.select(*self.keys).union(self.table.select(*self.keys)).schema
+        return F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
+
 
 def _row_bytes(table: DataFrame) -> Column:
     sized = [field.name for field in table.schema if not isinstance(field.dataType, NumericType)]

@@ -31,6 +31,13 @@ def test_lookup_equals_a_plain_join(spark, either_join, how):
     assert_same_rows(joined, rows_of(rows.join(table, "key", how)))
 
 
+@pytest.mark.parametrize("row_type, table_type", [("int", "long"), ("long", "int")])
+def test_hot_key_finds_its_entry_under_another_type(spark, no_broadcast, row_type, table_type):
+    rows = spark.range(5_000).withColumn("key", (F.col("id") % 2).cast(row_type))
+    table = frame(spark, f"key {table_type}", [(0,), (1,)])
+    assert Lookup(table, "key").join_onto(rows, "id").count() == 5_000
+
+
 def test_large_lookup_spreads_a_hot_key(spark, no_broadcast):
     rows = spark.range(30_000).withColumn("key", F.greatest("id", F.lit(15_000)))
     joined = Lookup(spark.range(30_000).toDF("key"), "key").join_onto(rows, "id")
