@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from fundmood.session import shuffle_width
-from fundmood.sources.scratch import checkpoint_and_sum
+from fundmood.sources.scratch import checkpoint, checkpoint_and_sum
 
 BROADCAST_SETTING = "spark.fundmood.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
@@ -19,6 +21,13 @@ _GLIMPSE_SHARE = 0.01
 
 _FIELD_BYTES = 16
 
+# A key sets four bits in one 64-bit cell of a Bloom filter. With the fewest keys per cell about
+# one stranger in 200 passes, and with the most about one in three.
+_PROBES = 4
+_FEWEST_KEYS_PER_CELL = 4
+_MOST_KEYS_PER_CELL = 24
+_CELL_BYTES = 2 * _FIELD_BYTES
+
 
 class Lookup:
     """A table with few rows per key, computed and measured once.
@@ -32,7 +41,7 @@ class Lookup:
         self.keys = list(keys)
         self.table, size = checkpoint_and_sum(table, _row_bytes(table))
         spark = table.sparkSession
-        limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self._limit = limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.is_small = may_broadcast and size <= limit
         # While a task's share of the table fits in memory, the rows need not be sorted.
         self._strategy = "shuffle_hash" if size <= limit * shuffle_width(spark) else "merge"
@@ -71,6 +80,51 @@ class Lookup:
         return F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
 
 
+class SparseLookup(Lookup):
+    """A lookup in which few of many wide rows find an entry.
+
+    Where the table is too large to broadcast, a Bloom filter of its keys may still fit into the
+    same limit. Rows that the filter turns away stay in their task, and only the rest are shuffled.
+    It decides where rows go, never what they are joined with.
+    """
+
+    def join_onto(
+        self, rows: DataFrame, spread_by: Column | str | None, how: str = "inner"
+    ) -> DataFrame:
+        """An ``inner``, ``left_semi``, ``left`` or ``left_anti`` join, as in ``Lookup``.
+
+        Behind a filter, the last two read ``rows`` once more for those that it turns away.
+        """
+        keeps_strangers = {"inner": False, "left_semi": False, "left": True, "left_anti": True}[how]
+        cells = 0 if self.is_small else self._filter_cells()
+        if not cells:
+            return super().join_onto(rows, spread_by, how)
+
+        cell, mask = _cell_and_mask(self._key_hash(rows), cells)
+        filled = self.table.groupBy(cell).agg(F.bit_or(mask)).toDF("filter_cell", "filter_bits")
+        sieve = F.broadcast(checkpoint(filled))
+        passes = (sieve["filter_cell"] == cell) & (sieve["filter_bits"].bitwiseAND(mask) == mask)
+        joined = super().join_onto(rows.join(sieve, passes, "left_semi"), spread_by, how)
+        if not keeps_strangers:
+            return joined
+        return joined.unionByName(rows.join(sieve, passes, "left_anti"), allowMissingColumns=True)
+
+    def _filter_cells(self) -> int:
+        """The size of a filter within the limit; 0 if it would be too full to be of use."""
+        entries = self.table.count()
+        cells = min(self._limit // _CELL_BYTES, entries // _FEWEST_KEYS_PER_CELL + 1)
+        return cells if entries <= cells * _MOST_KEYS_PER_CELL else 0
+
+
+def _cell_and_mask(key_hash: Column, cells: int) -> tuple[Column, Column]:
+    """A key's cell and its bits there. Each bit is chosen by six bits of the hash."""
+    places = (F.shiftrightunsigned(key_hash, 6 * probe).bitwiseAND(63) for probe in range(_PROBES))
+    one = F.lit(1).cast("long")
+    bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+    mask = reduce(lambda a, b: a.bitwiseOR(b), bits)
+    return F.shiftrightunsigned(key_hash, 6 * _PROBES) % cells, mask
+
+
 def _row_bytes(table: DataFrame) -> Column:
     sized = [field.name for field in table.schema if not isinstance(field.dataType, NumericType)]
     contents = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in sized)

@@ -76,6 +76,14 @@ def no_broadcast(spark):
         yield
 
 
+@pytest.fixture
+def filters_only(spark):
+    """Leave room to broadcast a Bloom filter of some hundred keys, but hardly any table."""
+    limits = {BROADCAST_SETTING: "400", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, limits):
+        yield
+
+
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_join(request):
     """Run a test once with each way of joining."""

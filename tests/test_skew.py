@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundmood.operators.components import connected_components
-from fundmood.operators.lookup import Lookup
+from fundmood.operators.lookup import Lookup, SparseLookup
 from fundmood.operators.ranks import mean_rank, percent_rank, value_positions, with_positions
 from fundmood.session import temporary_settings
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
@@ -53,6 +53,31 @@ def test_large_lookup_spreads_exact_copies(spark, no_broadcast):
         assert largest_partition_share(joined) < 0.35
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left", "left_anti"])
+def test_filtered_lookup_equals_a_plain_join(spark, filters_only, how):
+    keys = [7] * 1000 + [None] * 100 + list(range(2000))
+    rows = frame(spark, "filter_bits int, key int", enumerate(keys))
+    entries = [(7, -1), (None, -2), *((7 * n, n) for n in range(200))]
+    table = frame(spark, "key long, n int", entries)
+    joined = SparseLookup(table, "key").join_onto(rows, "filter_bits", how)
+    assert "filter_cell" in physical_plan(joined)
+    assert_same_rows(joined, rows_of(rows.join(table, "key", how)))
+
+
+@pytest.mark.parametrize("entries, expected", [(40, range(40, 400)), (1_000, [20_000])])
+def test_only_rows_that_pass_a_filter_within_the_limit_are_shuffled(
+    spark, filters_only, monkeypatch, entries, expected
+):
+    def counting(lookup, rows, *others):
+        shuffled.append(rows.count())
+        return join_onto(lookup, rows, *others)
+
+    shuffled, join_onto = [], Lookup.join_onto
+    monkeypatch.setattr(Lookup, "join_onto", counting)
+    joined = SparseLookup(spark.range(entries), "id").join_onto(spark.range(20_000), None, "left")
+    assert joined.count() == 20_000 and sum(shuffled) in expected
+
+
 def test_lookup_is_measured_in_bytes(spark):
     wide = spark.range(3).withColumn("text", F.repeat(F.lit("x"), 12 * 2**20))
     assert Lookup(spark.range(100_000), "id").is_small
