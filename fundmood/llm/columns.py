@@ -8,7 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundmood.operators.lookup import Lookup
+from fundmood.operators.lookup import Lookup, SparseLookup
 
 
 def lower_ascii(text: Column) -> Column:
@@ -37,15 +37,19 @@ def uniform_draw(seed: int) -> Column:
     return (bits + 0.5) / 2.0**52
 
 
-def join_by_key(rows: DataFrame, key: Column, table: DataFrame, how: str = "left") -> DataFrame:
+def join_by_key(
+    rows: DataFrame, key: Column, table: DataFrame, how: str = "left", sparse: bool = True
+) -> DataFrame:
     """Join ``rows`` with a table that has one row for each value of its column ``key``.
 
     The table's other columns replace those of the same name. The join is a broadcast if the
-    table is measured to be small, and otherwise spreads hot keys over all tasks.
+    table is measured to be small, and otherwise spreads hot keys over all tasks. ``sparse`` says
+    that most rows have no entry, so that it pays to keep those out of the shuffle.
     """
     places = [f"column_{place}" for place in range(len(rows.columns))]
     keyed = rows.select("*", key).toDF(*places, "key")
-    joined = Lookup(table, "key").join_onto(keyed, spread_by="key", how=how)
+    lookup = SparseLookup(table, "key") if sparse else Lookup(table, "key")
+    joined = lookup.join_onto(keyed, spread_by="key", how=how)
     added = [name for name in joined.columns if name not in (*places, "key")]
     own = [(place, name) for place, name in zip(places, rows.columns) if name.lower() not in added]
     return joined.select(*(F.col(place).alias(name) for place, name in own), *added)

@@ -69,7 +69,8 @@ def plan_mix(
     ranked = ranked.withColumn("rank", _rank(F.col("draw"), F.col("liking") * F.col("scale")))
     rules = quotas.table.join(_cutoffs(ranked), "key", "left")
     rule = F.struct("whole", "scale", F.zeroifnull("cutoff").alias("cutoff")).alias("copies")
-    ruled = join_by_key(docs, source, rules.select("key", "source_size", "target", rule))
+    rules = rules.select("key", "source_size", "target", rule)
+    ruled = join_by_key(docs, source, rules, sparse=False)
 
     drawn = _rank(uniform_draw(seed), liking * F.col("copies.scale")) < F.col("copies.cutoff")
     copies = F.col("copies.whole") + drawn.cast("long")

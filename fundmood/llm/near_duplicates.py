@@ -24,7 +24,7 @@ from fundmood.llm.columns import document_key, join_by_key
 from fundmood.llm.minhash import SKETCH_SCHEMA, Similarity, Tile
 from fundmood.llm.words import with_text_results
 from fundmood.operators.components import connected_components
-from fundmood.operators.lookup import Lookup
+from fundmood.operators.lookup import Lookup, SparseLookup
 from fundmood.sources.scratch import checkpoint
 
 DEFAULT_SIMILARITY = Similarity()
@@ -73,7 +73,7 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, block_shingles: int)
     )
     sets = checkpoint(sets)
     sociable = sets.select("node").join(_loners(worded, similarity), "node", "left_anti")
-    nodes = Lookup(sociable, "node").join_onto(worded, spread_by=None)
+    nodes = SparseLookup(sociable, "node").join_onto(worded, spread_by=None)
     components = _link(checkpoint(nodes), texts, similarity, block_shingles)
 
     grouped = sets.join(components.hint("shuffle_hash"), "node", "left")
@@ -121,7 +121,7 @@ def _link(
     candidates = sizes.join(prefixes.drop("lists"), "node").join(_hubs(postings), "node")
     candidates = checkpoint(candidates)
 
-    wanted = Lookup(candidates.select("key", "node", "prefix"), "key")
+    wanted = SparseLookup(candidates.select("key", "node", "prefix"), "key")
     members = wanted.join_onto(texts, spread_by="key").dropDuplicates(["node"])
     schema = "signature array<long>, shingles array<long>"
     members = with_text_results(members, similarity.sketch, schema, "text")

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fundmood.functions.text import or_empty
-from fundmood.operators.lookup import Lookup
+from fundmood.operators.lookup import SparseLookup
 
 # Below this size the headers of a revisit would cost more than the payload.
 MIN_REVISIT_BYTES = 100
@@ -84,7 +84,7 @@ def write_archives(
         .where(F.col("captures") > 1)
         .drop("captures")
     )
-    linked = Lookup(originals, "digest").join_onto(records, spread_by="page_id", how="left")
+    linked = SparseLookup(originals, "digest").join_onto(records, spread_by="page_id", how="left")
     writer = linked.select(_record_text()).write.option("maxRecordsPerFile", records_per_file)
     writer.text(path, compression="gzip", lineSep=2 * _CRLF)
 
@@ -121,12 +121,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     three stay null for a revisit whose response is not among the records.
     """
     is_revisit = F.col("record_type") == "revisit"
-    wanted = Lookup(records.where(is_revisit).select("payload_digest").distinct(), "payload_digest")
+    revisited = records.where(is_revisit).select("payload_digest").distinct()
+    wanted = SparseLookup(revisited, "payload_digest")
     responses = wanted.join_onto(records.where(~is_revisit), "record_id", "left_semi")
     held = F.struct(F.isnull("page_id").alias("last"), "page_id", "payload_bytes", "payload")
     originals = responses.groupBy("payload_digest").agg(F.min(held).alias("original"))
 
-    linked = Lookup(originals, "payload_digest").join_onto(records, "record_id", "left")
+    linked = SparseLookup(originals, "payload_digest").join_onto(records, "record_id", "left")
     resolved = {
         "payload": F.coalesce("payload", "original.payload"),
         "payload_bytes": F.coalesce("payload_bytes", "original.payload_bytes"),

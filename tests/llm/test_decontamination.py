@@ -18,8 +18,10 @@ def benchmark(spark, items):
     return with_clashes(frame(spark, "item_id long, text string", items))
 
 
-@pytest.mark.parametrize("several_scans", [False, True])
-def test_random_and_odd_texts(spark, request, several_scans):
+@pytest.mark.parametrize(
+    "limits, hashes_per_scan", [(None, 1000), ("filters_only", 1000), ("no_broadcast", 12)]
+)
+def test_random_and_odd_texts(spark, request, limits, hashes_per_scan):
     def text(words: int) -> str:
         return "".join(rng.choice("aAbÉé") + rng.choice([" ", "_", ", "]) for _ in range(words))
 
@@ -28,10 +30,9 @@ def test_random_and_odd_texts(spark, request, several_scans):
     items += [(20, None), (21, "?!"), (None, "An ID"), (22, "same row"), (22, "same row")]
     items += [(23, "w5 w6 w7 w8 w9 w10"), (24, "οδος"), (25, "NUL byte")]
     docs = [(n, text(rng.randrange(60))) for n in range(150)] + ODD_DOCS
-    if several_scans:
-        request.getfixturevalue("no_broadcast")
+    if limits:
+        request.getfixturevalue(limits)
 
-    hashes_per_scan = 12 if several_scans else 1000
     marked = mark_contamination(documents(spark, docs), benchmark(spark, items), 5, hashes_per_scan)
     expected = brute_force.contamination(docs, items, window=5)
     assert_same_rows(marked.select(*FINDINGS, "salt"), [(*row, "extra") for row in expected])

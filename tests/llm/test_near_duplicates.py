@@ -14,7 +14,7 @@ from fundmood.llm.minhash import Similarity
 from fundmood.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.llm import brute_force
 from tests.llm.support import ODD_DOCS, VERY_LONG, documents, edited, prose
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 
 def numbered(prefix: str, start: int, end: int) -> str:
@@ -69,6 +69,15 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id", "text"), expected)
 
 
+def test_filtered_joins_keep_the_same_rows(spark, filters_only):
+    rng = random.Random(17)
+    texts = [prose(rng, 100) for _ in range(60)]
+    rows = list(enumerate(texts + texts[:10] + [edited(rng, text, 1) for text in texts[5:25]]))
+    kept = drop_near_duplicates(documents(spark, rows + rows[40:50] + [(None, None)]))
+    assert "filter_cell" in physical_plan(kept)
+    assert_same_rows(kept.select("doc_id", "text"), rows[:60] + [(None, None)])
+
+
 def test_empty_table(spark):
     assert find_near_duplicates(documents(spark, [])).isEmpty()
 

@@ -59,6 +59,14 @@ def test_every_payload_comes_back_and_large_ones_are_stored_once(spark, tmp_path
     assert_same_rows(read_back, [record(*case) for case in cases])
 
 
+def test_round_trip_when_only_a_filter_of_the_digests_is_broadcast(spark, tmp_path, filters_only):
+    pages = [(n, f"http://h/{n}", f"{n % 80:0100}") for n in range(100)]
+    write(spark, tmp_path / "out", pages)
+    expected = [(n, html.encode(), n - 80 if n >= 80 else None) for n, _, html in pages]
+    read_back = resolved(spark, tmp_path / "out").select("page_id", "payload", "refers_to")
+    assert_same_rows(read_back, expected)
+
+
 def test_files_follow_the_format(spark, tmp_path):
     write(spark, tmp_path / "out", [(1, "http://a", "y" * 100), (2, "http://b c", "y" * 100)])
     text = "".join(gzip.decompress(f.read_bytes()).decode() for f in tmp_path.glob("out/*.gz"))
