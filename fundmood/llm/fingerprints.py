@@ -4,7 +4,8 @@ After Chowdhury and others (2002) and Kolcz, Chowdhury and Alspector (2004). The
 terms in a band of inverse document frequency: commoner ones say little about a text, and rarer
 ones are mostly noise. A signature is the hash of a text's sorted distinct terms within the lexicon
 or within one random subset of it. An edit spoils only the signatures whose subset it touches.
-Everything is a Spark expression.
+The terms that a large group of near copies shares are too common for the lexicon, so a signature
+that finds no lexicon term covers the text's other terms. Everything is a Spark expression.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundmood.functions.text import or_empty
-from fundmood.llm.columns import bind
+from fundmood.llm.columns import bind, join_by_key
 from fundmood.operators.lookup import Lookup
+from fundmood.sources.scratch import checkpoint_and_sum
 
 # Terms found in between about one document in 20 and one in 22,000.
 IDF_BAND = (3.0, 10.0)
@@ -29,6 +31,9 @@ SUBSET_HALVINGS = tuple(halvings for halvings in range(1, 13) for _ in range(4))
 # Unrelated texts could agree on fewer lexicon terms than this by chance.
 MIN_TERMS = 5
 
+# Unrelated texts often share a single common term, so that alone makes no signature.
+_MIN_OTHER_TERMS = 2
+
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _SEPARATOR = ":"
 
@@ -36,11 +41,18 @@ _SEPARATOR = ":"
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
     """The hash, ``term``, and the ``idf`` of every term whose ln(N / df) lies in the band.
 
-    Terms are lower-cased runs of letters and digits. Every row counts as a document, repeated
-    and null ones too. The upper end of the band keeps the lexicon from growing with the corpus.
+    Terms are lower-cased runs of letters and digits. Texts with the same set of terms count as one
+    document. The upper end of the band keeps the lexicon from growing with the corpus.
     """
-    frequencies = docs.select(F.explode(_terms()).alias("term")).groupBy("term").count()
-    idf = F.log(F.lit(docs.count()) / F.col("count"))
+    texts = docs.select(_term_set())
+    copies = texts.groupBy("all_terms").count().toDF("key", "copies")
+    copies, different = checkpoint_and_sum(copies, F.lit(1))
+    # Copies share one vote, which spares shuffling the term sets to drop all but one of them.
+    voters = join_by_key(texts, F.col("all_terms"), copies.where(F.col("copies") > 1))
+    vote = 1 / F.coalesce("copies", F.lit(1))
+    votes = voters.select(F.explode("terms").alias("term"), vote.alias("vote"))
+    frequencies = votes.groupBy("term").agg(F.rint(F.sum("vote")).alias("count"))
+    idf = F.log(F.lit(different) / F.col("count"))
     return frequencies.select("term", idf.alias("idf")).where(F.col("idf").between(*idf_band))
 
 
@@ -55,31 +67,32 @@ def fingerprint(
 
     The first signature covers the whole lexicon, and texts that share it are I-Match duplicates.
     With fewer than ``MIN_TERMS`` lexicon terms it covers all terms of the text instead, so null,
-    empty and other texts without terms share one fingerprint. The others are empty where a text
-    has no term of their subset. Rows equal in keys and terms give one row; keys may be null.
+    empty and other texts without terms share one fingerprint. Each further signature covers the
+    text's lexicon terms in one subset, or else its other terms there, and is empty if those are
+    fewer than two. So texts that agree within a subset share its signature, however many copies
+    the corpus holds. Rows equal in keys and terms give one row; keys may be null.
     """
     places = [f"key_{place}" for place in range(len(keys))]
-
-    def with_hash(terms: Column) -> Column:
-        return F.array(F.struct(terms.alias("terms"), F.xxhash64(terms).alias("all_terms")))
-
-    texts = docs.select(*keys, F.inline(bind(F.sort_array(_terms()), with_hash)))
-    texts = texts.toDF(*places, "terms", "all_terms")
-    terms = texts.select(*places, "all_terms", F.posexplode_outer("terms").alias("place", "term"))
+    texts = docs.select(*keys, _term_set()).toDF(*places, "terms", "all_terms")
+    # Only a text's first row carries its whole set. That row exists even without a term.
+    terms = texts.select(*places, "all_terms", F.inline(F.arrays_zip("terms", F.array("terms"))))
+    terms = terms.toDF(*places, "all_terms", "term", "whole")
     known = Lookup(lexicon.select("term", "idf"), "term")
     terms = known.join_onto(terms, spread_by="all_terms", how="left")
 
     in_lexicon = F.col("idf").isNotNull()
-    stands_for_text = F.zeroifnull("place") == 0
     gathered = (
-        terms.where(in_lexicon | stands_for_text)
+        terms.where(in_lexicon | F.col("whole").isNotNull())
         .groupBy("all_terms", *places)
-        .agg(F.sort_array(F.collect_set(F.when(in_lexicon, F.col("term")))).alias("terms"))
+        .agg(
+            F.sort_array(F.collect_set(F.when(in_lexicon, F.col("term")))).alias("terms"),
+            F.first("whole", ignorenulls=True).alias("whole"),
+        )
     )
 
     draws = random.Random(seed)
     primary = F.coalesce(F.when(F.size("terms") >= MIN_TERMS, F.xxhash64("terms")), "all_terms")
-    extra = [_subset_signature(F.col("terms"), halvings, draws) for halvings in subset_halvings]
+    extra = [_subset_signature("terms", "whole", halvings, draws) for halvings in subset_halvings]
     signatures = F.lower(F.concat_ws(_SEPARATOR, F.hex(primary), *extra))
     return gathered.select(*places, signatures).toDF(*keys, "fingerprint")
 
@@ -103,9 +116,22 @@ def _terms() -> Column:
     return F.array_distinct(F.transform(terms, lambda term: F.xxhash64(term)))
 
 
-def _subset_signature(terms: Column, halvings: int, draws: random.Random) -> Column:
+def _term_set() -> Column:
+    """Two columns: the sorted ``terms`` of ``text``, and their hash, ``all_terms``."""
+
+    def with_hash(terms: Column) -> Column:
+        return F.array(F.struct(terms.alias("terms"), F.xxhash64(terms).alias("all_terms")))
+
+    return F.inline(bind(F.sort_array(_terms()), with_hash))
+
+
+def _subset_signature(in_lexicon: str, whole: str, halvings: int, draws: random.Random) -> Column:
     """A subset is the terms whose hash has given values in some of its bits."""
     mask = sum(1 << bit for bit in draws.sample(range(63), halvings))
     pattern = draws.getrandbits(63) & mask
-    subset = F.filter(terms, lambda term: term.bitwiseAND(mask) == pattern)
-    return bind(subset, lambda own: F.when(F.size(own) > 0, F.hex(F.xxhash64(own))).otherwise(""))
+
+    def signature(terms: str, fewest: int) -> Column:
+        subset = F.filter(terms, lambda term: term.bitwiseAND(mask) == pattern)
+        return bind(subset, lambda own: F.when(F.size(own) >= fewest, F.hex(F.xxhash64(own))))
+
+    return F.coalesce(signature(in_lexicon, 1), signature(whole, _MIN_OTHER_TERMS), F.lit(""))
