@@ -6,7 +6,7 @@ there to the body is the threshold: neighbouring parts of the article must reach
 links inside the article that fall short of it go.
 
 Density cannot tell prose in a notice or a reader's comment from prose in an article, so whatever
-a page itself declares to be such is taken out first, and prose under the headline is preferred.
+a page itself declares to be such is taken out first, and prose under the headline counts extra.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -56,10 +57,11 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # An element is headed if a headline lies in it, or no more than a byline before it. The density
-# of its own paragraphs counts extra, and with a story's worth of them only its like can beat it.
+# of its own paragraphs counts extra, and a story's worth of them, or an article tag, doubles it all.
 _BYLINE_CHARS = 100
 _HEADED_BONUS = 3
 _STORY_CHARS = 250
+_STORY_BONUS = 2
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -95,7 +97,7 @@ def main_text(html: str) -> str:
         return own.density < threshold and own.is_mostly_links and element.tag in _LINK_HOLDERS
 
     parts = [core] if articles else _with_neighbours(core, measures, threshold)
-    return _render(parts, set(filter(is_link_list, measures)))
+    return _render(_with_lead_or_body(parts, measures, threshold), set(filter(is_link_list, measures)))
 
 
 @dataclass
@@ -240,23 +242,32 @@ def _has_boilerplate_heading(element: Element) -> bool:
 
 
 def _densest(body: Element, measures: dict[Element, Measures]) -> Element:
-    """The element with the largest density sum, preferring those that are headed."""
+    """The element with the largest density sum, of which a headed one gets a bounded multiple."""
     elements = body.subtree()
     headed = _headed(elements, measures)
 
-    def merit(element: Element) -> tuple[bool, float]:
+    def merit(element: Element) -> float:
         own = measures[element]
         if element not in headed:
-            return False, own.density_sum
-        boxes = [measures[child] for child in element.elements() if child.tag in _NO_PARAGRAPHS]
-        prose_chars = own.plain_chars - sum(box.plain_chars for box in boxes)
-        prose_density = own.density_sum - sum(box.density for box in boxes)
-        is_story = prose_chars >= _STORY_CHARS or element.tag == "article"
-        return is_story, own.density_sum + _HEADED_BONUS * prose_density
+            return own.density_sum
+        prose = _prose(element, measures)
+        is_story = prose.chars >= _STORY_CHARS or element.tag == "article"
+        factor = _STORY_BONUS if is_story else 1
+        return factor * (own.density_sum + _HEADED_BONUS * prose.density_sum)
 
     return max(elements, key=merit)
 
 
+def _prose(element: Element, measures: dict[Element, Measures]) -> Measures:
+    """The plain characters and the density sum of an element's own paragraphs."""
+    own = measures[element]
+    boxes = [measures[child] for child in element.elements() if child.tag in _NO_PARAGRAPHS]
+    return Measures(
+        chars=own.plain_chars - sum(box.plain_chars for box in boxes),
+        density_sum=own.density_sum - sum(box.density for box in boxes),
+    )
+
+
 def _headed(elements: list[Element], measures: dict[Element, Measures]) -> set[Element]:
     """The containers that hold a headline or begin just after one."""
     starts = {elements[0]: 0}
@@ -288,8 +299,7 @@ def _with_neighbours(
     These are dense elements of the same class and, where the headline stands outside the core,
     the headline and the paragraphs after it.
     """
-    while core.parent and measures[core.parent].chars == measures[core].chars:
-        core = core.parent
+    core = _outermost(core, measures)
     if not core.parent:
         return [core]
 
@@ -309,6 +319,57 @@ def _with_neighbours(
     return parts
 
 
+def _with_lead_or_body(
+    parts: list[Element], measures: dict[Element, Measures], threshold: float
+) -> list[Element]:
+    """Complete an article whose headline and lead stand in one box, and its body in the next.
+
+    Either may be the densest, and a byline may lie between them. A box after the lead is its body
+    if most of it is one run of paragraphs, a story's worth and longer than the lead.
+    """
+    first, last = _outermost(parts[0], measures), _outermost(parts[-1], measures)
+    if not first.parent:
+        return parts
+
+    def has_headline(box: Element) -> bool:
+        return any(e.tag == "h1" and measures[e].plain_chars for e in box.subtree())
+
+    def prose_chars(box: Element) -> int:
+        inner = (e for e in box.subtree() if e.tag in _CONTAINERS)
+        longest = max((_prose(e, measures).chars for e in inner), default=0)
+        return longest if 2 * longest > measures[box].chars else 0
+
+    def up_to(is_wanted: Callable[[Element], bool], boxes: list[Element]) -> list[Element]:
+        passed, chars = [], 0
+        for box in boxes:
+            if measures[box].chars and not measures[box].is_mostly_links:
+                passed.append(box)
+                if is_wanted(box):
+                    return passed
+                chars += measures[box].chars
+                if chars > _BYLINE_CHARS:
+                    break
+        return []
+
+    siblings = first.parent.elements()
+    if not any(map(has_headline, parts)):
+        before = siblings[: siblings.index(first)][::-1]
+        return up_to(has_headline, before)[::-1] + parts
+
+    fewest = max(_STORY_CHARS, sum(measures[part].plain_chars for part in parts))
+    after = up_to(lambda box: prose_chars(box) >= fewest, siblings[siblings.index(last) + 1 :])
+    rest = _with_neighbours(after[-1], measures, threshold) if after else []
+    kept = {first, *parts, *after, *rest}
+    return [sibling for sibling in siblings if sibling in kept] if after else parts
+
+
+def _outermost(element: Element, measures: dict[Element, Measures]) -> Element:
+    """The largest subtree that has no other text than the element."""
+    while element.parent and measures[element.parent].chars == measures[element].chars:
+        element = element.parent
+    return element
+
+
 def _render(parts: list[Element], skipped: set[Element]) -> str:
     """The text in page order, with one line for each block."""
     blocks: list[list[str]] = [[]]
