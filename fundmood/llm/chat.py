@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundmood.functions.text import enclose, or_empty
 from fundmood.llm.columns import join_by_key
+from fundmood.sources.scratch import checkpoint, checkpoint_and_sum
 
 TURNS_PER_PART = 512
 
@@ -70,6 +71,7 @@ def format_chats(
     template: ChatTemplate = DEFAULT_TEMPLATE,
     trained_roles: Sequence[str] = ("assistant",),
     turns_per_part: int = TURNS_PER_PART,
+    standalone: bool = True,
 ) -> DataFrame:
     """Turn rows of ``conv_id, turn, role, text`` into ``messages, formatted, loss_spans``.
 
@@ -80,25 +82,45 @@ def format_chats(
     is null, unless a flood of repeated numbers makes it necessary to cut a part further.
     ``is_whole`` says that a row holds its entire conversation.
 
+    A ``standalone`` row opens and closes all its messages, and so can be trained on by itself.
+    Otherwise a message runs on across a cut where the role stays the same, and the rows of a
+    conversation concatenate to exactly its uncut text.
+
     A null role or text is empty. Null turns come last, in a null part, and rows without a
-    ``conv_id`` are one conversation. Repeated rows all stay, and ties within a shard are ordered
-    by role and text. Other columns are ignored, and no rows give no rows.
+    ``conv_id`` are one conversation. Repeated rows all stay, and ties are ordered by role and
+    text. Other columns are ignored, and no rows give no rows.
     """
-    turn = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    messages = _merge_roles(F.sort_array(F.collect_list(turn))).alias("messages")
     placed = _in_parts(turns, turns_per_part)
+    said = F.sort_array(F.collect_list(F.struct("turn", "role", "text", "copies")))
+    repeated = F.flatten(F.transform(said, lambda turn: F.array_repeat(turn, turn["copies"])))
+    messages = _merge_roles(repeated).alias("messages")
     chats = placed.groupBy("conv_id", "part", "shard", "is_whole").agg(messages)
 
     pieces = F.transform("messages", lambda message: _pieces(message, template, trained_roles))
-    return chats.withColumn("pieces", F.flatten(pieces)).select(
+    in_pieces = chats.withColumn("pieces", F.flatten(pieces))
+    if not standalone:
+        in_pieces = _continue_messages(in_pieces, placed, template)
+    return in_pieces.select(
         *chats.columns,
         F.array_join(F.col("pieces")["text"], "").alias("formatted"),
         _trained_spans(F.col("pieces")).alias("loss_spans"),
     )
 
 
-def parse_turns(formatted: Column | str, template: ChatTemplate = DEFAULT_TEMPLATE) -> Column:
-    """The ``role`` and ``text`` of every turn that went into a formatted text."""
+def parse_turns(
+    formatted: Column | str,
+    template: ChatTemplate = DEFAULT_TEMPLATE,
+    first_role: Column | None = None,
+) -> Column:
+    """The ``role`` and ``text`` of every turn that went into a formatted text.
+
+    A text that may begin inside a message needs that message's role as ``first_role``.
+    """
+    if first_role is not None:
+        header = enclose(template.message_start, template.escape(first_role), template.body_start)
+        reopened = F.concat(header, F.substr(formatted, F.lit(len(template.turn_break) + 1)))
+        runs_on = F.startswith(formatted, F.lit(template.turn_break))
+        formatted = F.coalesce(F.when(runs_on, reopened), formatted)
 
     def turns_of(message: Column) -> Column:
         header = F.substring_index(message, template.body_start, 1)
@@ -125,18 +147,71 @@ def trained_text(
 
 
 def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``part``, ``shard`` and ``is_whole``. The input partition spreads even exact copies."""
-    rows = turns.select("conv_id", "turn", "role", "text")
+    """Add ``part``, ``shard``, ``is_whole`` and the number of ``copies`` that a row stands for."""
+    rows = turns.select("conv_id", "turn", *(or_empty(c).alias(c) for c in ("role", "text")))
     rows = rows.withColumn("part", F.floor(F.col("turn") / turns_per_part))
-    key = F.struct("conv_id", "part")
-    needed = F.ceil(F.count("*") / (turns_per_part * _ROWS_PER_TURN_NUMBER)).alias("shards")
-    parts = rows.groupBy(key.alias("key")).agg(needed)
+    key, shard_rows = F.struct("conv_id", "part"), turns_per_part * _ROWS_PER_TURN_NUMBER
+    parts = rows.groupBy(key.alias("key")).agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
     in_all = F.sum("shards").over(Window.partitionBy("key.conv_id"))
     cut = parts.withColumn("in_all", in_all).where(F.col("in_all") > 1).drop("in_all")
+    is_flooded = F.zeroifnull("shards") > 1
+    cut, floods = checkpoint_and_sum(cut, is_flooded.cast("int"))
+
+    rows = join_by_key(rows, key, cut).withColumn("is_whole", F.isnull("shards"))
+    plain = rows.where(~is_flooded).drop("shards")
+    plain = plain.withColumns({"shard": F.lit(None).cast("long"), "copies": F.lit(1)})
+    return plain.unionByName(_in_shards(rows.where(is_flooded), shard_rows)) if floods else plain
+
+
+def _in_shards(rows: DataFrame, shard_rows: int) -> DataFrame:
+    """Cut each part after every ``shard_rows`` rows, in the order of turn, role and text.
+
+    Rows are counted off within ranges of that order, so that no task gets a whole part. The
+    resulting ranks are exact, wherever the ranges happen to end.
+    """
+    order = ["turn", "role", "text"]
+    distinct = rows.groupBy("conv_id", "part", *order).count()
+    ranged = distinct.repartitionByRange("conv_id", "part", *order)
+    ranged = checkpoint(ranged.withColumn("range", F.spark_partition_id()))
+
+    def rows_before(window: WindowSpec) -> Column:
+        return F.sum("count").over(window) - F.col("count")
+
+    key = F.struct("conv_id", "part", "range")
+    sizes = ranged.groupBy(key.alias("key")).agg(F.sum("count").alias("count"))
+    offset = rows_before(Window.partitionBy("key.conv_id", "key.part").orderBy("key.range"))
+    ranked = ranged.withColumn("rank", rows_before(Window.partitionBy(key).orderBy(*order)))
+    ranked = join_by_key(ranked, key, sizes.select("key", offset.alias("offset")), sparse=False)
+
+    start, shard = F.col("offset") + F.col("rank"), F.col("shard")
+    end = start + F.col("count")
+    shards = F.sequence(F.floor(start / shard_rows), F.floor((end - 1) / shard_rows))
+    copies = F.least(end, (shard + 1) * shard_rows) - F.greatest(start, shard * shard_rows)
+    return (
+        ranked.withColumn("shard", F.explode(shards))
+        .withColumns({"copies": copies.cast("int"), "is_whole": F.lit(False)})
+        .select("conv_id", "part", "shard", "is_whole", "copies", *order)
+    )
+
+
+def _continue_messages(chats: DataFrame, placed: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Where one role speaks on both sides of a cut, put a turn break for the end and the header."""
+    key, speaker = F.struct("conv_id", "part", "shard"), F.struct("turn", "role")
+    edges = placed.where(~F.col("is_whole")).groupBy(key.alias("key"))
+    edges = edges.agg(F.min(speaker)["role"].alias("first"), F.max(speaker)["role"].alias("last"))
+    in_order = Window.partitionBy("key.conv_id").orderBy(F.asc_nulls_last("key.part"), "key.shard")
+    seams = edges.select(
+        "key",
+        (F.lag("last").over(in_order) == F.col("first")).alias("runs_in"),
+        (F.lead("first").over(in_order) == F.col("last")).alias("runs_out"),
+    )
+
+    def mended(piece: Column, place: Column) -> Column:
+        text = F.when(F.col("runs_in") & (place == 0), template.turn_break)
+        text = text.when(F.col("runs_out") & (place == F.size("pieces") - 1), "")
+        return piece.withField("text", text.otherwise(piece["text"]))
 
-    number = F.pmod(F.xxhash64("role", "text", F.spark_partition_id()), "shards")
-    shard = F.when(F.col("shards") > 1, F.struct("turn", number.alias("number")))
-    return join_by_key(rows, key, cut).withColumns({"shard": shard, "is_whole": F.isnull("shards")})
+    return join_by_key(chats, key, seams).withColumn("pieces", F.transform("pieces", mended))
 
 
 def _literal(text: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,29 @@ def test_flood_of_rows_with_few_turn_numbers_is_cut_into_ordered_shards(spark):
     assert [turn["role"] for turn in said] == ["role0"] * 1_000 + ["role1"] * 1_000
 
 
+@pytest.mark.parametrize("splits", [1, 5])
+def test_cut_conversation_concatenates_to_its_uncut_text(spark, splits):
+    rng = random.Random(6)
+    rows = [(1, 0, rng.choice("ab"), str(rng.randrange(40))) for _ in range(100)]
+    rows += [(1, 0, "b", "same")] * 100 + [(1, n, "ab"[n // 20 % 2], "x") for n in range(1, 35)]
+    rows = [*sorted(rows), (1, None, "b", "last")]
+    table = turns(spark, rng.sample(rows, len(rows))).repartition(splits)
+    chats = format_chats(table, trained_roles=["b"], turns_per_part=10, standalone=False)
+    read_back = chats.orderBy(F.asc_nulls_last("part"), "shard").select(
+        "formatted",
+        trained_text("formatted", "loss_spans"),
+        parse_turns("formatted", first_role=F.col("messages")[0]["role"]),
+    )
+    formatted, trained, said = zip(*rows_of(read_back))
+    assert "".join(formatted) == "".join(
+        f"<s>{role}<|body|>{'<|more|>'.join(row[3] for row in run)}</s>"
+        for role, run in groupby(rows, lambda row: row[2])
+    )
+    assert "".join(trained) == "".join(text for _, _, role, text in rows if role == "b")
+    assert [(turn["role"], turn["text"]) for turn in sum(said, [])] == [row[2:] for row in rows]
+    assert list(map(len, said)) == [40] * 5 + [9, 10, 10, 5, 1]
+
+
 def test_empty_table(spark):
     assert format_chats(turns(spark, [])).isEmpty()
 
