@@ -214,7 +214,11 @@ def _phase_limits(tokens: int, first_phase: int) -> list[int]:
 
 
 def _train_phase(docs: DataFrame, start: Network, copies: int, lanes: int, window: int) -> Network:
-    """Train copies of a network on random shares of the documents, and average them by tokens."""
+    """Train copies of a network on random shares of the documents, and average them by tokens.
+
+    Every task with documents sends on a whole network. They are therefore dealt by the number of
+    their copy, which fills at most ``copies`` tasks however many partitions the shuffle has.
+    """
     units, parameters = start.units, start.flat
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,7 +239,9 @@ def _train_phase(docs: DataFrame, start: Network, copies: int, lanes: int, windo
         mean = np.average(values, axis=0, weights=chunks["tokens"].to_numpy())
         return pa.table({"offset": chunks["offset"][:1], "values": [mean]})
 
-    dealt = docs.repartition(copies, "draw").sortWithinPartitions("draw")
+    # Hashing the numbers would put some copies together. With ranges to spare, each gets its own.
+    numbered = docs.withColumn("copy", F.pmod(F.hash("draw"), F.lit(copies)))
+    dealt = numbered.repartitionByRange(2 * copies - 1, "copy").sortWithinPartitions("draw")
     trained = dealt.mapInArrow(train, "offset long, tokens long, values array<float>")
     means = trained.groupBy("offset").applyInArrow(average, "offset long, values array<double>")
     flat = pc.list_flatten(means.toArrow().sort_by("offset")["values"]).to_numpy()

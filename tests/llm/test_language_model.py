@@ -101,6 +101,19 @@ def test_probabilities_of_all_texts_add_up_to_one(spark):
     assert chances == pytest.approx([n / 15 for n in range(1, 6)], abs=0.05)
 
 
+def test_wider_shuffle_trains_no_more_copies_of_the_network(spark, monkeypatch):
+    def widened(deal):
+        return lambda rows, partitions, *keys: deal(rows, max(partitions, 23), *keys)
+
+    rng = random.Random(14)
+    training = documents(spark, [(n, prose(rng, 40)) for n in range(100)])
+    expected = fit_language_model(training, tokens_per_copy=1_200).parameters
+    for name in ("repartition", "repartitionByRange"):
+        monkeypatch.setattr(type(training), name, widened(getattr(type(training), name)))
+    actual = fit_language_model(training, tokens_per_copy=1_200).parameters
+    assert np.abs(actual - expected).max() < 1e-6
+
+
 def test_empty_table(spark):
     model = fit_language_model(documents(spark, []))
     assert model.tokens == 0 and score_documents(documents(spark, []), model).isEmpty()
