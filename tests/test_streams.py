@@ -19,8 +19,10 @@ from fundmood.plans.news_sql import USABLE_HEADLINES
 from fundmood.schemas import LANDED_TYPES
 from fundmood.sources.landing import read_headlines, write_headlines
 from fundmood.sources.published import Published
+from fundmood.sources.received import Feed, new_files
+from fundmood.sources.responses import read_responses
 from fundmood.sources.tables import read_sentiment, stream_table
-from fundmood.streaming import bursts, indexes
+from fundmood.streaming import bursts, indexes, runner
 from fundmood.streaming.dashboard import dashboard_tables
 from fundmood.streaming.enrich import stream_enrich
 from fundmood.streaming.funding import read_funding_rollup, stream_funding_rollup
@@ -186,6 +188,29 @@ def test_dashboard_from_raw_files(spark, tmp_path):
     assert rows_of(read_failed_responses(spark, str(tmp_path / "landing")), "body") == [("<html>",)]
 
 
+def test_many_small_files_share_their_tasks(spark, tmp_path):
+    """The received files are made up for the test."""
+
+    def keep(responses, batch_id):
+        seen.extend(rows_of(responses, "fetch_id"))
+
+    cores, folder, seen = spark.sparkContext.defaultParallelism, tmp_path / "responses", []
+    folder.mkdir()
+    for number in range(200 * cores):
+        (folder / f"{number}_at_20240201T000000Z").write_text("{}")
+    settings = spark.conf.getAll
+    feed = Feed(new_files(spark, str(folder)), read_responses)
+    query = runner.start(feed, keep, str(tmp_path / "output"), None)
+    query.awaitTermination()
+    assert sorted(seen) == [(number,) for number in range(200 * cores)]
+    assert feed.files.sparkSession is spark and spark.conf.getAll == settings
+
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert max(tasks) <= 4 * cores
+
+
 def test_late_row_joins_bursts_exactly_a_day_apart_in_a_running_stream(spark, lexicon, tmp_path):
     def deliver(*times):
         rows = [headline("Acme wins", published_at=f"2024-01-{time}Z") for time in times]
