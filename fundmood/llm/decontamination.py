@@ -23,8 +23,9 @@ from fundmood.sources.scratch import checkpoint
 WINDOW_WORDS = 10
 HASHES_PER_SCAN = 2_000_000
 
-# All of ASCII but its letters and digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# All of ASCII but its letters and digits. Java looks listed characters up in one table, whereas
+# it tries ranges one after another, through nested calls, for every character of the text.
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _WORD_WITH_SEPARATORS = f"\\G[{_SEPARATORS}]*+{_WORD}[{_SEPARATORS}]*"
 
@@ -141,9 +142,14 @@ def _windows(texts: DataFrame) -> DataFrame:
     """One row for each ``start`` of ``length`` consecutive ``words``."""
     last_start = F.size("words") - F.col("length") + 1
     starts = F.explode(F.when(last_start >= 1, F.sequence(F.lit(1), last_start)))
-    window = F.slice("words", F.col("start"), F.col("length"))
-    described = {"hash": F.xxhash64(window), "ngram": F.array_join(window, " ")}
-    return texts.withColumn("start", starts).withColumns(described).drop("words")
+    place = F.col("start"), F.col("length")
+    described = {
+        "hash": F.xxhash64(F.slice("word_hashes", *place)),
+        "ngram": F.array_join(F.slice("words", *place), " "),
+    }
+    # A word is hashed once, and not again for each window that it stands in.
+    hashed = texts.withColumn("word_hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    return hashed.withColumn("start", starts).withColumns(described).drop("words", "word_hashes")
 
 
 def _sorted_union(arrays: Column) -> Column:
