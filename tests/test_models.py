@@ -10,9 +10,12 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizer
 
 from fundmood.models import title_classifier
 from fundmood.models.forecast import forecast_sector_index
+from fundmood.models.lda import fit_topics, with_likeliest_topic
 from fundmood.models.outlet_slant import source_adjusted_sentiment
 from fundmood.models.peer_groups import funding_profile_clusters
 from fundmood.models.series_a import predict_series_a, score_new_records
@@ -24,6 +27,7 @@ from fundmood.plans import learned
 from fundmood.plans.inputs import Inputs
 from fundmood.schemas import STAGE_COLUMNS
 from fundmood.sources.published import Published
+from fundmood.sources.scratch import checkpoint
 from tests.support import assert_same_rows, frame, headline, rows_of, utc
 
 BEFORE, AFTER = utc(2024, 3, 31, 23, 59), utc(2024, 4, 1)
@@ -202,6 +206,24 @@ def test_topics_find_a_theme_whose_words_rank_below_thousands_of_others(spark):
     assert (" ".join(rare), 3) in rows_of(result, "top_terms", "headline_count")
 
 
+def test_topics_fitted_in_blocks_equal_those_fitted_text_by_text(spark):
+    rng = random.Random(14)
+    rows = [(n, [rng.randrange(30) for _ in range(rng.randrange(7))]) for n in range(400)]
+    texts = checkpoint(frame(spark, "id long, hashed array<int>", [*rows, (400, [99])]).coalesce(3))
+    spelled = texts.withColumn("terms", texts["hashed"].cast("array<string>"))
+    counter = CountVectorizer(inputCol="terms", outputCol="features", minDF=3).fit(spelled)
+    vectors = counter.transform(spelled)
+    plain = LDA(k=4, seed=5, maxIter=3, subsamplingRate=1.0, learningOffset=0.1).fit(vectors)
+    mixes = plain.transform(vectors).select("id", "topicDistribution").collect()
+
+    model = fit_topics(texts, [int(term) for term in counter.vocabulary], 4, passes=3, seed=5)
+    assert model.prior == pytest.approx(plain.estimatedDocConcentration().toArray(), abs=1e-8)
+    assert_same_rows(
+        with_likeliest_topic(texts, model),
+        [(n, int(mix.argmax()) if mix.any() else None) for n, mix in mixes],
+    )
+
+
 def test_topics_without_common_words(spark):
     result = headline_topics(frame(spark, "headlines", [headline("lonely")]))
     assert rows_of(result) == [(None, None, None, 1, 100.0)]
